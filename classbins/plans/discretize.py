@@ -27,6 +27,11 @@ from classbins.operators.transform import MAX_INLINE_BOUNDARIES, apply_cut_point
 FEATURE_KEY = "feature"
 
 
+def _require_rows(labels: list, what: str) -> None:
+    if not labels:
+        raise ValueError(f"{what}: no rows with both a value and a label to fit")
+
+
 def fit_cut_points(
     df: DataFrame,
     feature: str,
@@ -52,7 +57,8 @@ def fit_cut_points(
         pairs = pairs.withColumn(FEATURE_KEY, F.lit(feature))
         keys = [FEATURE_KEY]
     freq, labels = frequency_table(pairs, keys, max_classes=max_classes)
-    return greedy_fit(freq, keys, max(len(labels), 1), allow_min_cut=allow_min_cut, labels=labels)
+    _require_rows(labels, feature)
+    return greedy_fit(freq, keys, len(labels), allow_min_cut=allow_min_cut, labels=labels)
 
 
 def discretize(
@@ -99,7 +105,8 @@ def fit_columns(
     """Fit several numeric columns against one label, each on its own rows."""
     long = unpivot_columns(df, columns, label, cast_label=cast_label).where(F.col("label").isNotNull())
     freq, labels = frequency_table(long, [FEATURE_KEY], max_classes=max_classes)
-    return greedy_fit(freq, [FEATURE_KEY], max(len(labels), 1), allow_min_cut=allow_min_cut, labels=labels)
+    _require_rows(labels, ", ".join(columns))
+    return greedy_fit(freq, [FEATURE_KEY], len(labels), allow_min_cut=allow_min_cut, labels=labels)
 
 
 def boundaries_by_feature(cut_points: DataFrame, key: str = FEATURE_KEY) -> dict:
@@ -151,7 +158,8 @@ def fit_dense(
     """
     long = unpivot_dense(df, vector, label, drop_nan=True).where(F.col("label").isNotNull())
     freq, labels = frequency_table(long, [FEATURE_KEY], max_classes=max_classes)
-    return greedy_fit(freq, [FEATURE_KEY], max(len(labels), 1), allow_min_cut=allow_min_cut, labels=labels)
+    _require_rows(labels, vector)
+    return greedy_fit(freq, [FEATURE_KEY], len(labels), allow_min_cut=allow_min_cut, labels=labels)
 
 
 def transform_dense(df: DataFrame, boundaries: DataFrame, vector: str = "features", output: str = "bins") -> DataFrame:
@@ -177,8 +185,9 @@ def fit_sparse(
     """Fit every feature ``0..size-1`` of sparse vectors, unstored entries counting as 0.0."""
     rows = df.select(F.col(label).alias("label"), indices, values, size)
     labels = class_labels(rows, "label", max_classes)
+    _require_rows(labels, indices)
     freq = sparse_frequency_table(rows, labels, indices=indices, values=values, size=size)
-    return greedy_fit(freq, [FEATURE_KEY], max(len(labels), 1), allow_min_cut=allow_min_cut, labels=labels)
+    return greedy_fit(freq, [FEATURE_KEY], len(labels), allow_min_cut=allow_min_cut, labels=labels)
 
 
 def _cuts_literal(per_feature: dict) -> Column:
