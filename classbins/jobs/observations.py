@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classbins.functions.time import utc_month
-from classbins.jobs.common import read_table
+from classbins.jobs.common import output_path, read_table
 from classbins.operators import frequencies as freqs
 from classbins.operators import pairs as prs
 from classbins.operators import scoring
@@ -21,6 +21,8 @@ from classbins.operators.fit import GreedyFit, greedy_fit
 from classbins.operators.prefix import running_class_counts
 from classbins.operators.transform import apply_boundary_sets, boundary_list
 from classbins.plans import discretize as plans
+from classbins.sources import cut_points as text
+from classbins.sources import delimited
 
 TABLE = "observations"
 FEATURE = "reading"
@@ -254,3 +256,23 @@ def apply_cut_points_clamped(spark: SparkSession, root: str) -> DataFrame:
 def apply_cut_points_to_null(spark: SparkSession, root: str) -> DataFrame:
     """Every stored set applied to its column; values above the range give NULL."""
     return _apply_sets(spark, root, None, "null")
+
+
+# Columns written to delimited text, in this order.
+TEXT_COLUMNS = ["obs_id", "source_id", "observed_at", "outcome", "outcome_name", "reading", "qty", "price", "volume", "note"]
+
+
+def write_cut_points(spark: SparkSession, root: str) -> DataFrame:
+    """The reading boundaries written as a text file, read back as numbered lines."""
+    fit, _ = _reading_fit(spark, root)
+    path = output_path(spark, "cut-points")
+    text.write_cut_points(fit.cut_points, path)
+    return text.read_cut_point_lines(spark, path)
+
+
+def write_delimited(spark: SparkSession, root: str) -> DataFrame:
+    """The observations written as ';'-delimited files with a header, read back."""
+    df = observations(spark, root).select(*TEXT_COLUMNS)
+    path = output_path(spark, "observations-text")
+    delimited.write_delimited(df, path, ";")
+    return delimited.read_written(spark, path, ";", df.schema)
