@@ -25,3 +25,17 @@ def utc_date(df: DataFrame, name: str) -> Column:
 def utc_month(df: DataFrame, name: str) -> Column:
     """``YYYY-MM`` of timestamp column ``name`` in UTC."""
     return F.date_format(utc_date(df, name), "yyyy-MM")
+
+
+def utc_instant(df: DataFrame, name: str) -> Column:
+    """Timestamp column ``name`` as an instant, reading a wall-clock value as UTC.
+
+    Event-time watermarks need instants; a timestamp without time zone is
+    rebuilt from its parts in UTC so the session time zone plays no part.
+    """
+    if not isinstance(df.schema[name].dataType, T.TimestampNTZType):
+        return F.col(name)
+    c = F.col(name)
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.date_part(F.lit("SECOND"), c), F.lit("UTC")
+    )
