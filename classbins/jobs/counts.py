@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classbins.jobs.common import read_table
+from classbins.jobs.common import output_path, read_table
 from classbins.operators import frequencies as freqs
 from classbins.operators.fit import cut_point_table as number_cut_points
 from classbins.operators.fit import greedy_fit
+from classbins.sources.tables import VersionedTable, fold_batches
 
 
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -38,3 +39,15 @@ def cut_point_table(spark: SparkSession, root: str) -> DataFrame:
     """Every stored set's boundaries re-sorted and numbered from 0, repeats kept."""
     sets = read_table(spark, root, "cut_sets")
     return number_cut_points(sets.select("set_id", "cut_point"), ["set_id"])
+
+
+def upsert_frequency_table(spark: SparkSession, root: str) -> DataFrame:
+    """The upstream count batches folded one at a time into a stored frequency table.
+
+    The fold runs twice over the same input; the second run finds every batch
+    in the log and changes nothing.
+    """
+    store = VersionedTable(spark, output_path(spark, "frequency-store"))
+    updates = value_counts(spark, root)
+    fold_batches(store, updates)
+    return fold_batches(store, updates).select("feature", "value", "counts")
