@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classbins.jobs.common import output_path, read_table
+from classbins.jobs.fit_sql import greedy_fit_sql
 from classbins.operators import frequencies as freqs
 from classbins.operators.fit import cut_point_table as number_cut_points
 from classbins.operators.fit import greedy_fit
@@ -51,3 +52,26 @@ def upsert_frequency_table(spark: SparkSession, root: str) -> DataFrame:
     updates = value_counts(spark, root)
     fold_batches(store, updates)
     return fold_batches(store, updates).select("feature", "value", "counts")
+
+
+# Reference SQL (DuckDB) stating what some of the jobs above return.
+
+MERGE_FREQUENCY_TABLES_SQL = """
+WITH e AS (SELECT feature, value, generate_subscripts(counts, 1) AS i, unnest(counts) AS c FROM value_counts),
+s AS (SELECT feature, value, i, CAST(sum(c) AS BIGINT) AS c FROM e GROUP BY feature, value, i)
+SELECT feature, value, list(c ORDER BY i) AS counts FROM s GROUP BY feature, value
+"""
+
+CUT_POINT_TABLE_SQL = """
+SELECT set_id, cut_point, CAST(row_number() OVER (PARTITION BY set_id ORDER BY cut_point) - 1 AS INTEGER) AS id
+FROM cut_sets
+"""
+
+FIT_FROM_FREQUENCIES_SQL = f"""
+SELECT g AS feature, cut_point, id FROM ({greedy_fit_sql(
+    "SELECT feature AS g, value AS v, i AS y, c AS n FROM ("
+    "SELECT feature, value, generate_subscripts(counts, 1) AS i, unnest(counts) AS c FROM value_counts)",
+    5,
+    classes_sql="SELECT feature AS g, max(len(counts)) AS k FROM value_counts GROUP BY feature",
+)})
+"""

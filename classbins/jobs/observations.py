@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from classbins.functions.time import utc_month
 from classbins.jobs.common import output_path, read_table
+from classbins.jobs.fit_sql import grouped_fit_sql, single_fit_sql
 from classbins.operators import frequencies as freqs
 from classbins.operators import pairs as prs
 from classbins.operators import scoring
@@ -276,3 +277,140 @@ def write_delimited(spark: SparkSession, root: str) -> DataFrame:
     path = output_path(spark, "observations-text")
     delimited.write_delimited(df, path, ";")
     return delimited.read_written(spark, path, ";", df.schema)
+
+
+# Reference SQL (DuckDB) stating what some of the jobs above return, over the
+# tables registered as views under their names.
+
+KEPT_READINGS_SQL = """
+SELECT CASE WHEN reading = 0 THEN 0.0 ELSE reading END AS v, outcome AS y
+FROM observations
+WHERE reading IS NOT NULL AND NOT isnan(reading) AND outcome IS NOT NULL
+"""
+
+FREQUENCY_TABLE_SQL = f"""
+WITH p AS ({KEPT_READINGS_SQL}),
+labels AS (SELECT DISTINCT y FROM p),
+vals AS (SELECT DISTINCT v FROM p),
+g AS (SELECT v, y, count(*) AS n FROM p GROUP BY v, y)
+SELECT vals.v AS value, list(coalesce(g.n, 0) ORDER BY labels.y) AS counts
+FROM vals CROSS JOIN labels LEFT JOIN g ON g.v = vals.v AND g.y = labels.y
+GROUP BY vals.v
+"""
+
+VALUE_RANGE_SQL = f"""
+WITH p AS ({KEPT_READINGS_SQL})
+SELECT min(v) AS min_value, max(v) AS max_value, count(DISTINCT v) AS n_values,
+       CAST(count(DISTINCT y) AS INTEGER) AS n_classes, greatest(count(DISTINCT v) - 2, 0) AS max_cuts
+FROM p
+"""
+
+LABEL_INDEX_SQL = """
+SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS label_index
+FROM (SELECT DISTINCT outcome_name AS label FROM observations WHERE outcome_name IS NOT NULL)
+"""
+
+TRAINING_PAIRS_SQL = """
+SELECT obs_id,
+       CASE WHEN regexp_full_match(trim(reading_text), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+            THEN CAST(trim(reading_text) AS DOUBLE) END + 0.0 AS x,
+       CAST(trunc(grade) AS INTEGER) AS y
+FROM observations
+"""
+
+UNPIVOT_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT obs_id, '{c}' AS feature, CASE WHEN CAST({c} AS DOUBLE) = 0 THEN 0.0 ELSE CAST({c} AS DOUBLE) END AS value,
+       outcome AS label FROM observations WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))"""
+    for c in NUMERIC_COLUMNS
+)
+
+
+def _apply_sets_sql(features: list[str] | None, above: str) -> str:
+    """Every stored set of a feature applied to that column of every row; ``above`` is the id past the range."""
+    names = features or ["duration_ms", "grade", "price", "qty", "reading", "volume"]
+    rows = " UNION ALL ".join(
+        f"SELECT obs_id, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM observations" for c in names
+    )
+    return f"""
+WITH r AS ({rows}),
+s AS (SELECT set_id, feature, max(id) AS last_id, max(cut_point) AS top FROM cut_sets GROUP BY set_id, feature)
+SELECT s.set_id, r.obs_id,
+       CASE WHEN r.value IS NULL OR isnan(r.value) THEN NULL
+            WHEN r.value > s.top THEN {above}
+            ELSE CAST(1 + (SELECT count(*) FROM cut_sets c
+                           WHERE c.set_id = s.set_id AND c.id >= 1 AND c.cut_point < r.value) AS INTEGER)
+       END AS bin_id
+FROM r JOIN s ON r.feature = s.feature
+"""
+
+
+APPLY_CUT_POINTS_SQL = _apply_sets_sql(["qty"], "NULL")
+APPLY_CUT_POINTS_CLAMPED_SQL = _apply_sets_sql(None, "CAST(s.last_id AS INTEGER)")
+APPLY_CUT_POINTS_TO_NULL_SQL = _apply_sets_sql(None, "CAST(NULL AS INTEGER)")
+
+# The fits below as reference SQL; rounds reach the largest class count minus one.
+
+_CLEAN_READING = "CASE WHEN isnan(reading) THEN NULL WHEN reading = 0 THEN 0.0 ELSE reading END"
+_PARSED_TEXT = (
+    "CASE WHEN regexp_full_match(trim(reading_text), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN CAST(trim(reading_text) AS DOUBLE) + 0.0 END"
+)
+
+FIT_CUT_POINTS_SQL = single_fit_sql(KEPT_READINGS_SQL, 3)
+
+FIT_CUT_POINTS_NULLS_AS_ZERO_SQL = single_fit_sql(
+    f"SELECT coalesce({_CLEAN_READING}, 0.0) AS v, coalesce(outcome, 0) AS y FROM observations", 3
+)
+
+FIT_CUT_POINTS_NO_MIN_CUT_SQL = single_fit_sql(
+    "SELECT CAST(qty AS DOUBLE) AS v, outcome AS y FROM observations WHERE qty IS NOT NULL AND outcome IS NOT NULL",
+    3,
+    allow_min_cut=False,
+)
+
+FIT_CUT_POINTS_GRADE_LABEL_SQL = single_fit_sql(
+    f"SELECT {_CLEAN_READING} AS v, CAST(trunc(grade) AS INTEGER) AS y FROM observations "
+    f"WHERE {_CLEAN_READING} IS NOT NULL AND grade IS NOT NULL AND NOT isnan(grade)",
+    6,
+)
+
+FIT_CUT_POINTS_UNCAST_LABEL_SQL = single_fit_sql(
+    f"SELECT {_CLEAN_READING} AS v, grade + 0.0 AS y FROM observations "
+    f"WHERE {_CLEAN_READING} IS NOT NULL AND grade IS NOT NULL AND NOT isnan(grade)",
+    60,
+)
+
+FIT_CUT_POINTS_TEXT_LABEL_SQL = single_fit_sql(
+    f"SELECT {_CLEAN_READING} AS v, outcome_name AS y FROM observations "
+    f"WHERE {_CLEAN_READING} IS NOT NULL AND outcome_name IS NOT NULL",
+    30,
+)
+
+FIT_CUT_POINTS_TEXT_FEATURE_SQL = single_fit_sql(
+    f"SELECT {_PARSED_TEXT} AS v, outcome AS y FROM observations WHERE {_PARSED_TEXT} IS NOT NULL AND outcome IS NOT NULL",
+    3,
+)
+
+FIT_PER_SOURCE_SQL = grouped_fit_sql(
+    f"SELECT source_id AS g, {_CLEAN_READING} AS v, outcome AS y FROM observations "
+    f"WHERE {_CLEAN_READING} IS NOT NULL AND outcome IS NOT NULL",
+    3,
+    "source_id",
+)
+
+FIT_PER_MONTH_SQL = grouped_fit_sql(
+    f"SELECT strftime(observed_at, '%Y-%m') AS g, {_CLEAN_READING} AS v, outcome AS y FROM observations "
+    f"WHERE {_CLEAN_READING} IS NOT NULL AND outcome IS NOT NULL",
+    3,
+    "month",
+)
+
+FIT_EACH_COLUMN_SQL = grouped_fit_sql(
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS g, CASE WHEN CAST({c} AS DOUBLE) = 0 THEN 0.0 ELSE CAST({c} AS DOUBLE) END AS v, outcome AS y "
+        f"FROM observations WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE)) AND outcome IS NOT NULL"
+        for c in FIT_COLUMNS
+    ),
+    3,
+    "feature",
+)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from classbins.functions.scores import SCORE_DECIMALS
 from classbins.jobs.common import read_table
+from classbins.jobs.fit_sql import greedy_fit_sql, grouped_fit_sql
 from classbins.operators import frequencies as freqs
 from classbins.operators import pairs as prs
 from classbins.operators import scoring
@@ -111,3 +112,78 @@ def transform_many_sparse(spark: SparkSession, root: str) -> DataFrame:
     sparse = sparse_points(spark, root)
     cuts = plans.fit_sparse(sparse).cut_points
     return plans.transform_sparse(sparse, cuts).select("point_id", "label", "indices", "bins")
+
+
+# Reference SQL (DuckDB) stating what some of the jobs above return.
+
+CLASS_DISTRIBUTION_SQL = "SELECT label, count(*) AS n FROM dense_points GROUP BY label"
+
+UNPIVOT_DENSE_SQL = """
+SELECT point_id, CAST(i - 1 AS INTEGER) AS feature, features[i] AS value, label
+FROM dense_points, range(1, 17) AS t(i)
+"""
+
+UNPIVOT_SPARSE_SQL = """
+SELECT point_id, CAST(unnest(indices) AS INTEGER) AS feature, unnest("values") AS value, label FROM sparse_points
+"""
+
+SPARSE_ZEROS_SQL = """
+WITH labels AS (SELECT DISTINCT label FROM sparse_points),
+feats AS (SELECT DISTINCT CAST(f AS INTEGER) AS feature FROM sparse_points, range(0, size) AS t(f)),
+totals AS (SELECT label, count(*) AS n FROM sparse_points GROUP BY label),
+stored AS (SELECT CAST(unnest(indices) AS INTEGER) AS feature, label FROM sparse_points),
+stored_n AS (SELECT feature, label, count(*) AS n FROM stored GROUP BY feature, label),
+z AS (
+  SELECT feats.feature, labels.label, totals.n - coalesce(stored_n.n, 0) AS zeros
+  FROM feats CROSS JOIN labels JOIN totals USING (label)
+  LEFT JOIN stored_n ON stored_n.feature = feats.feature AND stored_n.label = labels.label
+)
+SELECT feature, list(zeros ORDER BY label) AS counts FROM z GROUP BY feature
+"""
+
+FILL_IMPLICIT_ZEROS_SQL = f"SELECT * FROM ({SPARSE_ZEROS_SQL}) WHERE list_sum(counts) > 0"
+
+MULTI_FREQUENCY_TABLE_SQL = f"""
+WITH labels AS (SELECT DISTINCT label FROM sparse_points),
+e AS (SELECT CAST(unnest(indices) AS INTEGER) AS feature, unnest("values") AS value, label FROM sparse_points),
+stored AS (SELECT feature, CASE WHEN value = 0 THEN 0.0 ELSE value END AS value, label, count(*) AS n FROM e GROUP BY ALL),
+zeros AS (
+  SELECT z.feature, 0.0 AS value, labels.label, z.counts[CAST(row_number() OVER (PARTITION BY z.feature ORDER BY labels.label) AS INTEGER)] AS n
+  FROM ({SPARSE_ZEROS_SQL}) z CROSS JOIN labels
+),
+allrows AS (SELECT * FROM stored UNION ALL SELECT * FROM zeros),
+keys AS (SELECT DISTINCT feature, value FROM allrows),
+g AS (SELECT feature, value, label, CAST(sum(n) AS BIGINT) AS n FROM allrows GROUP BY ALL)
+SELECT keys.feature, keys.value, list(coalesce(g.n, 0) ORDER BY labels.label) AS counts
+FROM keys CROSS JOIN labels
+LEFT JOIN g ON g.feature = keys.feature AND g.value = keys.value AND g.label = labels.label
+GROUP BY keys.feature, keys.value
+HAVING sum(coalesce(g.n, 0)) > 0
+"""
+
+# The fits below as reference SQL; rounds reach the largest class count minus one.
+
+FIT_MANY_DENSE_SQL = grouped_fit_sql(
+    "SELECT CAST(i - 1 AS INTEGER) AS g, features[i] + 0.0 AS v, label AS y "
+    "FROM dense_points, range(1, 17) AS t(i) WHERE NOT isnan(features[i])",
+    3,
+    "feature",
+)
+
+FIT_MANY_EMBEDDINGS_SQL = grouped_fit_sql(
+    "SELECT CAST(i - 1 AS INTEGER) AS g, CAST(embedding[i] AS DOUBLE) + 0.0 AS v, label AS y "
+    "FROM embeddings, range(1, 65) AS t(i) WHERE embedding[i] IS NOT NULL AND NOT isnan(embedding[i]) AND label IS NOT NULL",
+    9,
+    "feature",
+)
+
+FIT_MANY_SPARSE_SQL = f"""
+SELECT g AS feature, cut_point, id FROM ({greedy_fit_sql(
+    "SELECT feature AS g, value AS v, label AS y, n FROM ("
+    'SELECT CAST(unnest(indices) AS INTEGER) AS feature, unnest("values") + 0.0 AS value, label, 1 AS n FROM sparse_points) '
+    "UNION ALL SELECT z.feature AS g, 0.0 AS v, labels.label AS y, "
+    "z.counts[CAST(row_number() OVER (PARTITION BY z.feature ORDER BY labels.label) AS INTEGER)] AS n "
+    f"FROM ({SPARSE_ZEROS_SQL}) z CROSS JOIN (SELECT DISTINCT label FROM sparse_points) labels",
+    2,
+)})
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classbins.jobs.common import read_table
+from classbins.jobs.fit_sql import single_fit_sql
 from classbins.operators import scoring
 from classbins.operators.transform import boundary_list
 from classbins.plans import discretize as plans
@@ -42,3 +43,24 @@ def fit_doc_length_quality(spark: SparkSession, root: str) -> DataFrame:
     labels = read_table(spark, root, "labels").select("doc_id", "quality")
     joined = documents.join(labels, "doc_id")
     return plans.fit_cut_points(joined, "n_chars", "quality").cut_points.select("cut_point", "id")
+
+
+# The fits above as reference SQL; rounds reach the largest class count minus one.
+
+FIT_EVENT_VALUE_BY_TYPE_SQL = single_fit_sql(
+    "SELECT CASE WHEN value = 0 THEN 0.0 ELSE CAST(value AS DOUBLE) END AS v, event_type AS y FROM events "
+    "WHERE value IS NOT NULL AND NOT isnan(CAST(value AS DOUBLE)) AND event_type IS NOT NULL",
+    4,
+)
+
+FIT_ACCOUNT_BALANCE_BY_SEGMENT_SQL = single_fit_sql(
+    "SELECT CASE WHEN c_acctbal = 0 THEN 0.0 ELSE CAST(c_acctbal AS DOUBLE) END AS v, c_mktsegment AS y FROM customer "
+    "WHERE c_acctbal IS NOT NULL AND NOT isnan(CAST(c_acctbal AS DOUBLE)) AND c_mktsegment IS NOT NULL",
+    4,
+)
+
+FIT_DOC_LENGTH_QUALITY_SQL = single_fit_sql(
+    "SELECT CAST(d.n_chars AS DOUBLE) + 0.0 AS v, l.quality AS y FROM documents d JOIN labels l USING (doc_id) "
+    "WHERE d.n_chars IS NOT NULL AND l.quality IS NOT NULL",
+    1,
+)
