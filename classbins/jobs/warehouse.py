@@ -64,3 +64,20 @@ FIT_DOC_LENGTH_QUALITY_SQL = single_fit_sql(
     "WHERE d.n_chars IS NOT NULL AND l.quality IS NOT NULL",
     1,
 )
+
+
+def fit_extended_price_by_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Boundaries of order-line extended price against the return flag.
+
+    Nearly every line has its own price, so the frequency table is almost as
+    large as the input: the case the range-partitioned running counts exist for.
+    """
+    lineitem = read_table(spark, root, "lineitem")
+    return plans.fit_cut_points(lineitem, "l_extendedprice", "l_returnflag").cut_points.select("cut_point", "id")
+
+
+FIT_EXTENDED_PRICE_BY_FLAG_SQL = single_fit_sql(
+    "SELECT CASE WHEN l_extendedprice = 0 THEN 0.0 ELSE CAST(l_extendedprice AS DOUBLE) END AS v, l_returnflag AS y "
+    "FROM lineitem WHERE l_extendedprice IS NOT NULL AND NOT isnan(CAST(l_extendedprice AS DOUBLE)) AND l_returnflag IS NOT NULL",
+    2,
+)

@@ -239,6 +239,9 @@ def advance(
     keys = counts.keys
     cands = candidate_cuts(counts, state, n_groups=n_groups, allow_min_cut=allow_min_cut)
     best = best_by_score(cands, keys)
+    # One row per group at most, so the winners can always travel to the state.
+    if n_groups <= DEFAULT_MAX_BROADCAST_ROWS:
+        best = F.broadcast(best)
     s = state.join(best, keys, "left")
     ran = F.col("active") & F.col("best").isNotNull()
     accepted = F.coalesce(ran & (score_key(F.col("best.score")) > score_key(F.col("score"))), F.lit(False))

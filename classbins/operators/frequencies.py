@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from classbins.functions.scores import n_present, slot_sum
 
@@ -41,10 +42,16 @@ def class_labels(df: DataFrame, label: str = "label", max_classes: int = DEFAULT
     return [r[0] for r in rows]
 
 
-def label_index(df: DataFrame, label: str = "label") -> DataFrame:
-    """Distinct non-NULL labels with a dense index from 0 in ascending order."""
-    distinct = df.where(F.col(label).isNotNull()).select(F.col(label).alias("label")).distinct()
-    return distinct.select("label", (F.row_number().over(Window.orderBy("label")) - 1).cast("int").alias("label_index"))
+def label_index(df: DataFrame, label: str = "label", max_classes: int = DEFAULT_MAX_CLASSES) -> DataFrame:
+    """Distinct non-NULL labels with a dense index from 0 in ascending order.
+
+    The labels are the classes of a fit, checked against ``max_classes``, so
+    the small index table is built from the collected list.
+    """
+    labels = class_labels(df, label, max_classes)
+    label_type = df.schema[label].dataType
+    schema = T.StructType([T.StructField("label", label_type), T.StructField("label_index", T.IntegerType())])
+    return df.sparkSession.createDataFrame([(lab, i) for i, lab in enumerate(labels)], schema)
 
 
 def class_distribution(df: DataFrame, label: str = "label") -> DataFrame:

@@ -92,11 +92,11 @@ def running_class_counts(
     n_slices = slices.count()
 
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select(
+    offsets = materialize(slices.select(
         *keys,
         "_part",
         F.array(*[F.coalesce(F.sum(f"_t{i}").over(earlier), F.lit(0)).cast("long") for i in range(n_slots)]).alias("_offset"),
-    )
+    ))
     groups = slices.groupBy(*keys).agg(
         F.sum("_n").alias("n_values"),
         F.min("_min").alias("min_value"),
