@@ -80,10 +80,28 @@ def write_delimited(df: DataFrame, path: str, delimiter: str) -> None:
     writer.mode("errorifexists").csv(path)
 
 
+# Stands for a quoted empty field while reading, so that it stays apart from
+# an unquoted empty field, which is NULL.
+EMPTY_TEXT_MARK = "\u0000"
+
+
 def read_written(spark: SparkSession, path: str, delimiter: str, schema: T.StructType) -> DataFrame:
-    """Read back a folder written by ``write_delimited`` with its own schema."""
+    """Read back a folder written by ``write_delimited`` with its own schema.
+
+    An empty string was written as ``""`` and NULL as nothing; both would
+    read as NULL by default, so quoted empty fields are read as a marker and
+    turned back into empty strings.
+    """
     reader = spark.read.options(**TEXT_OPTIONS).option("sep", delimiter).option("header", "true")
-    return reader.option("multiLine", "true").option("mode", "FAILFAST").schema(schema).csv(path)
+    reader = reader.option("multiLine", "true").option("mode", "FAILFAST").option("emptyValue", EMPTY_TEXT_MARK)
+    raw = reader.schema(schema).csv(path)
+    restored = [
+        F.when(F.col(f.name) == EMPTY_TEXT_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*restored)
 
 
 def count_fields(line: Column, delimiter: Column) -> Column:
