@@ -52,8 +52,8 @@ def greedy_fit_sql(freq_sql: str, rounds: int, *, allow_min_cut: bool = True, cl
             f"FROM cand{r} c JOIN cum cv ON cv.g = c.g AND cv.v = c.v "
             f"JOIN cum ch ON ch.g = c.g AND ch.v = c.hi AND ch.y = cv.y "
             f"LEFT JOIN cum cl ON cl.g = c.g AND cl.v = c.lo AND cl.y = cv.y GROUP BY c.g, c.v, c.hi)",
-            f"best{r} AS MATERIALIZED (SELECT g, v, score FROM (SELECT cs.g, cs.v, (cs.lr + t.s - bt.term) / (t.nb + 1) AS score, "
-            f"row_number() OVER (PARTITION BY cs.g ORDER BY round((cs.lr + t.s - bt.term) / (t.nb + 1), 9) DESC, cs.v ASC) AS rn "
+            f"best{r} AS MATERIALIZED (SELECT g, v, score FROM (SELECT cs.g, cs.v, (cs.lr + (t.s - bt.term)) / (t.nb + 1) AS score, "
+            f"row_number() OVER (PARTITION BY cs.g ORDER BY round((cs.lr + (t.s - bt.term)) / (t.nb + 1), 9) DESC, cs.v ASC) AS rn "
             f"FROM cs{r} cs JOIN tot{r} t ON t.g = cs.g JOIN bt{r} bt ON bt.g = cs.g AND bt.hi = cs.hi) WHERE rn = 1)",
             f"acc{r} AS MATERIALIZED (SELECT s.g, b.v, b.score, "
             f"(b.v IS NOT NULL AND round(b.score, 9) > round(s.score, 9)) AS ok "

@@ -67,3 +67,26 @@ def discretize_feed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
         schema=RECORD_SCHEMA,
     )
     return binned, read_cut_point_lines(spark, f"{out}/cut_points")
+
+
+# Reference SQL (DuckDB) for validate_delimited over the landed lines.
+VALIDATE_DELIMITED_SQL = """
+WITH l AS (
+  SELECT file_name, line_no,
+         CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{FEFF}', '')
+              ELSE regexp_replace(line, '\\r$', '') END AS line,
+         CASE split_part(file_name, '/', 1) WHEN 'feed_semicolon' THEN ';' WHEN 'feed_comma' THEN ','
+              WHEN 'feed_pipe' THEN '|' ELSE chr(9) END AS sep
+  FROM landing_lines
+),
+c AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN line = '' THEN 0
+              ELSE len(string_split(regexp_replace(line, '"([^"]|"")*"', '', 'g'), sep)) END AS n_fields
+  FROM l
+),
+h AS (SELECT file_name, n_fields AS header_fields FROM c WHERE line_no = 1)
+SELECT c.file_name, c.line_no, CASE WHEN c.line = '' THEN 'blank' ELSE 'fields' END AS reason, CAST(c.n_fields AS INTEGER) AS n_fields
+FROM c JOIN h USING (file_name)
+WHERE c.line_no > 1 AND (c.line = '' OR c.n_fields <> h.header_fields)
+"""

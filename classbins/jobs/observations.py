@@ -414,3 +414,57 @@ FIT_EACH_COLUMN_SQL = grouped_fit_sql(
     3,
     "feature",
 )
+
+_FIRST_ROUND_SQL = f"""
+WITH p AS ({KEPT_READINGS_SQL}),
+labels AS (SELECT DISTINCT y FROM p),
+vals AS (SELECT DISTINCT v FROM p),
+g AS (SELECT v, y, count(*) AS n FROM p GROUP BY v, y),
+cum AS (
+  SELECT vals.v, labels.y, sum(coalesce(g.n, 0)) OVER (PARTITION BY labels.y ORDER BY vals.v) AS c
+  FROM vals CROSS JOIN labels LEFT JOIN g ON g.v = vals.v AND g.y = labels.y
+),
+tot AS (SELECT y, count(*) AS n FROM p GROUP BY y),
+sides AS (
+  SELECT cum.v, cum.y, CAST(cum.c AS BIGINT) AS l, CAST(tot.n - cum.c AS BIGINT) AS r
+  FROM cum JOIN tot USING (y) WHERE cum.v < (SELECT max(v) FROM p)
+)
+"""
+
+SPLIT_COUNTS_SQL = _FIRST_ROUND_SQL + """
+SELECT v AS value, list(l ORDER BY y) AS "left", list(r ORDER BY y) AS "right" FROM sides GROUP BY v
+"""
+
+CANDIDATE_SCORES_SQL = _FIRST_ROUND_SQL + """
+SELECT v AS value,
+       (CAST(max(l) AS DOUBLE) * max(l) / sum(l) + CAST(max(r) AS DOUBLE) * max(r) / sum(r)) / 2 AS score
+FROM sides GROUP BY v
+"""
+
+VALUES_IN_BIN_SQL = f"""
+WITH cuts AS ({FIT_CUT_POINTS_SQL}), f AS ({FREQUENCY_TABLE_SQL})
+SELECT CAST(1 + (SELECT count(*) FROM cuts WHERE id >= 1 AND cut_point < f.value) AS INTEGER) AS bin_id, f.value, f.counts
+FROM f
+"""
+
+BIN_CLASS_COUNTS_SQL = f"""
+WITH cuts AS ({FIT_CUT_POINTS_SQL}),
+p AS ({KEPT_READINGS_SQL}),
+tagged AS (SELECT CAST(1 + (SELECT count(*) FROM cuts WHERE id >= 1 AND cut_point < p.v) AS INTEGER) AS bin_id, y FROM p),
+bins AS (SELECT id AS bin_id FROM cuts WHERE id >= 1),
+labels AS (SELECT DISTINCT y FROM p)
+SELECT bins.bin_id, labels.y AS label, count(tagged.y) AS n
+FROM bins CROSS JOIN labels LEFT JOIN tagged ON tagged.bin_id = bins.bin_id AND tagged.y = labels.y
+GROUP BY bins.bin_id, labels.y
+"""
+
+DISCRETIZE_SQL = f"""
+WITH cuts AS ({FIT_CUT_POINTS_SQL})
+SELECT obs_id, source_id, observed_at, loaded_at, outcome, outcome_name, grade,
+       CASE WHEN reading IS NULL OR isnan(reading) THEN NULL
+            ELSE CAST(1 + (SELECT count(*) FROM cuts WHERE id >= 1 AND cut_point < reading) AS INTEGER) END AS reading,
+       reading_text, qty, duration_ms, price, volume, flag, calib, site, tags, note
+FROM observations
+"""
+
+STREAM_FREQUENCY_TABLE_SQL = f"SELECT v AS value, y AS label, count(*) AS n FROM ({KEPT_READINGS_SQL}) GROUP BY v, y"

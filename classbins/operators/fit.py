@@ -208,7 +208,9 @@ def candidate_cuts(
         "sum_terms",
     )
     scored = scored.withColumn("left_term", term(F.col("left"), n)).withColumn("right_term", term(F.col("right"), n))
-    binning = (F.col("left_term") + F.col("right_term") + F.col("sum_terms") - F.col("bin_term")) / (F.col("n_bins") + 1)
+    # The other bins' terms are summed apart, so the first round scores exactly (left + right) / 2.
+    others = F.col("sum_terms") - F.col("bin_term")
+    binning = (F.col("left_term") + F.col("right_term") + others) / (F.col("n_bins") + 1)
     return scored.withColumn("score", binning.cast("double"))
 
 

@@ -8,9 +8,9 @@ import os
 import duckdb
 import pytest
 
-from classbins.jobs import counts, observations, vectors
+from classbins.jobs import counts, landing, observations, vectors
 
-TABLES = ["observations", "dense_points", "sparse_points", "value_counts", "cut_sets"]
+TABLES = ["observations", "dense_points", "sparse_points", "value_counts", "cut_sets", "landing_lines"]
 
 CASES = [
     ("frequency_table", observations.frequency_table, observations.FREQUENCY_TABLE_SQL),
@@ -28,6 +28,13 @@ CASES = [
     ("multi_frequency_table", vectors.multi_frequency_table, vectors.MULTI_FREQUENCY_TABLE_SQL),
     ("merge_frequency_tables", counts.merge_frequency_tables, counts.MERGE_FREQUENCY_TABLES_SQL),
     ("cut_point_table", counts.cut_point_table, counts.CUT_POINT_TABLE_SQL),
+    ("split_counts", observations.split_counts, observations.SPLIT_COUNTS_SQL),
+    ("candidate_scores", observations.candidate_scores, observations.CANDIDATE_SCORES_SQL),
+    ("values_in_bin", observations.values_in_bin, observations.VALUES_IN_BIN_SQL),
+    ("bin_class_counts", observations.bin_class_counts, observations.BIN_CLASS_COUNTS_SQL),
+    ("discretize", observations.discretize, observations.DISCRETIZE_SQL),
+    ("validate_delimited", landing.validate_delimited, landing.VALIDATE_DELIMITED_SQL),
+    ("upsert_frequency_table", counts.upsert_frequency_table, counts.MERGE_FREQUENCY_TABLES_SQL),
 ]
 
 
@@ -40,6 +47,10 @@ def normalize(value):
         return tuple(normalize(v) for v in value)
     if hasattr(value, "is_finite") and hasattr(value, "as_tuple"):
         return float(value)
+    if hasattr(value, "asDict"):
+        return tuple(normalize(v) for v in value.asDict().values())
+    if isinstance(value, dict):
+        return tuple(normalize(v) for v in value.values())
     return value
 
 
