@@ -468,3 +468,53 @@ FROM observations
 """
 
 STREAM_FREQUENCY_TABLE_SQL = f"SELECT v AS value, y AS label, count(*) AS n FROM ({KEPT_READINGS_SQL}) GROUP BY v, y"
+
+BEST_CUT_SQL = f"""
+WITH s AS ({CANDIDATE_SCORES_SQL}), r AS ({VALUE_RANGE_SQL})
+SELECT value AS cut, score, (round(score, 9) > 0 AND r.n_classes >= 2 AND r.n_values > 2) AS accepted
+FROM s CROSS JOIN r
+ORDER BY round(score, 9) DESC, value ASC LIMIT 1
+"""
+
+SPLIT_BIN_SQL = _FIRST_ROUND_SQL + f"""
+, scored AS (
+  SELECT v, (CAST(max(l) AS DOUBLE) * max(l) / sum(l) + CAST(max(r) AS DOUBLE) * max(r) / sum(r)) / 2 AS score,
+         CAST(sum(l) AS BIGINT) AS nl, CAST(sum(r) AS BIGINT) AS nr,
+         CAST(max(l) AS DOUBLE) * max(l) / sum(l) AS tl, CAST(max(r) AS DOUBLE) * max(r) / sum(r) AS tr
+  FROM sides GROUP BY v
+),
+top AS (SELECT * FROM scored ORDER BY round(score, 9) DESC, v ASC LIMIT 1),
+rng AS (SELECT min(v) AS lo, max(v) AS hi FROM ({KEPT_READINGS_SQL}))
+SELECT 1 AS bin_id, rng.lo, top.v AS hi, top.nl AS n_rows, top.tl AS term FROM top CROSS JOIN rng
+UNION ALL
+SELECT 2 AS bin_id, top.v AS lo, rng.hi, top.nr AS n_rows, top.tr AS term FROM top CROSS JOIN rng
+"""
+
+DISCRETIZE_COLUMNS_SQL = f"""
+WITH cuts AS ({FIT_EACH_COLUMN_SQL})
+SELECT obs_id, source_id, observed_at, loaded_at, outcome, outcome_name, grade,
+""" + ",\n".join(
+    f"""CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST(1 + (SELECT count(*) FROM cuts
+         WHERE feature = '{c}' AND id >= 1 AND cut_point < CAST({c} AS DOUBLE)) AS INTEGER) END AS {c}"""
+    if c == "reading"
+    else "reading_text"
+    if c == "reading_text"
+    else f"""CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST(1 + (SELECT count(*) FROM cuts
+         WHERE feature = '{c}' AND id >= 1 AND cut_point < CAST({c} AS DOUBLE)) AS INTEGER) END AS {c}"""
+    for c in ["reading", "reading_text", "qty", "duration_ms", "price", "volume", "flag", "calib"]
+) + """,
+       site, tags, note
+FROM observations
+"""
+
+WRITE_DELIMITED_SQL = f"SELECT {', '.join(TEXT_COLUMNS)} FROM observations"
+
+# The boundary lines; the JVM prints infinities as Infinity, and the values
+# of this fit print the same in both engines.
+WRITE_CUT_POINTS_SQL = f"""
+SELECT CAST(id + 1 AS INTEGER) AS line_no,
+       'cutPoint ' || CASE WHEN cut_point = 'infinity'::DOUBLE THEN 'Infinity'
+                           WHEN cut_point = '-infinity'::DOUBLE THEN '-Infinity'
+                           ELSE CAST(cut_point AS VARCHAR) END || ', ID = ' || CAST(id AS VARCHAR) AS line
+FROM ({FIT_CUT_POINTS_SQL})
+"""

@@ -187,3 +187,29 @@ SELECT g AS feature, cut_point, id FROM ({greedy_fit_sql(
     2,
 )})
 """
+
+BIN_INTERVALS_SQL = f"""
+SELECT feature, id AS bin_id, lo, cut_point AS hi FROM (
+  SELECT feature, id, cut_point, lag(cut_point) OVER (PARTITION BY feature ORDER BY id) AS lo FROM ({FIT_MANY_DENSE_SQL})
+) WHERE id >= 1
+"""
+
+TRANSFORM_MANY_DENSE_SQL = f"""
+WITH cuts AS ({FIT_MANY_DENSE_SQL}),
+rows_ AS (SELECT row_number() OVER () AS rid, point_id, label, features FROM dense_points),
+e AS (SELECT rid, point_id, label, i, features[i] AS x FROM rows_, range(1, 17) AS t(i))
+SELECT point_id, label,
+       list(CASE WHEN isnan(x) THEN NULL ELSE CAST(1 + (SELECT count(*) FROM cuts c
+            WHERE c.feature = e.i - 1 AND c.id >= 1 AND c.cut_point < e.x) AS INTEGER) END ORDER BY i) AS bins
+FROM e GROUP BY rid, point_id, label
+"""
+
+SCORE_CUT_SQL = """
+WITH e AS (SELECT CAST(i - 1 AS INTEGER) AS feature, features[i] AS x, label FROM dense_points, range(1, 17) AS t(i)
+           WHERE NOT isnan(features[i])),
+s AS (SELECT feature, label, count(*) FILTER (WHERE x <= 0.0) AS l, count(*) FILTER (WHERE x > 0.0) AS r FROM e GROUP BY feature, label)
+SELECT feature,
+       CASE WHEN sum(l) = 0 THEN NULL ELSE CAST(max(l) AS DOUBLE) * max(l) / sum(l) END AS left_term,
+       CASE WHEN sum(r) = 0 THEN NULL ELSE CAST(max(r) AS DOUBLE) * max(r) / sum(r) END AS right_term
+FROM s GROUP BY feature
+"""

@@ -81,3 +81,16 @@ FIT_EXTENDED_PRICE_BY_FLAG_SQL = single_fit_sql(
     "FROM lineitem WHERE l_extendedprice IS NOT NULL AND NOT isnan(CAST(l_extendedprice AS DOUBLE)) AND l_returnflag IS NOT NULL",
     2,
 )
+
+BIN_CLASS_SUMMARY_SQL = f"""
+WITH p AS (SELECT CAST(l_quantity AS DOUBLE) + 0.0 AS v, l_returnflag AS y FROM lineitem
+           WHERE l_quantity IS NOT NULL AND NOT isnan(CAST(l_quantity AS DOUBLE)) AND l_returnflag IS NOT NULL),
+cuts AS ({single_fit_sql("SELECT v, y FROM p", 2)}),
+bins AS (SELECT id AS bin_id, lag(cut_point) OVER (ORDER BY id) AS lo, cut_point AS hi FROM cuts),
+tagged AS (SELECT CAST(1 + (SELECT count(*) FROM cuts WHERE id >= 1 AND cut_point < p.v) AS INTEGER) AS bin_id, y FROM p),
+flags AS (SELECT DISTINCT y FROM p)
+SELECT CAST(bins.bin_id AS INTEGER) AS bin_id, bins.lo, bins.hi, flags.y AS flag, count(tagged.y) AS n
+FROM bins CROSS JOIN flags LEFT JOIN tagged ON tagged.bin_id = bins.bin_id AND tagged.y = flags.y
+WHERE bins.bin_id >= 1
+GROUP BY bins.bin_id, bins.lo, bins.hi, flags.y
+"""

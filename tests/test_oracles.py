@@ -35,6 +35,14 @@ CASES = [
     ("discretize", observations.discretize, observations.DISCRETIZE_SQL),
     ("validate_delimited", landing.validate_delimited, landing.VALIDATE_DELIMITED_SQL),
     ("upsert_frequency_table", counts.upsert_frequency_table, counts.MERGE_FREQUENCY_TABLES_SQL),
+    ("best_cut", observations.best_cut, observations.BEST_CUT_SQL),
+    ("split_bin", observations.split_bin, observations.SPLIT_BIN_SQL),
+    ("discretize_columns", observations.discretize_columns, observations.DISCRETIZE_COLUMNS_SQL),
+    ("write_delimited", observations.write_delimited, observations.WRITE_DELIMITED_SQL),
+    ("write_cut_points", observations.write_cut_points, observations.WRITE_CUT_POINTS_SQL),
+    ("bin_intervals", vectors.bin_intervals, vectors.BIN_INTERVALS_SQL),
+    ("transform_many_dense", vectors.transform_many_dense, vectors.TRANSFORM_MANY_DENSE_SQL),
+    ("score_cut", vectors.score_cut, vectors.SCORE_CUT_SQL),
 ]
 
 
