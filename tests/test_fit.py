@@ -160,3 +160,35 @@ def test_bins_never_fall_as_values_rise(spark):
     ids = [got[i] for _, i in sorted((x, i) for i, x, _ in rows)]
     assert ids == sorted(ids) and ids[0] == 1
     assert len(set(ids)) == cuts.count() - 1
+
+
+def test_at_most_k_bins_and_none_empty(spark):
+    cases = _random_cases(23, 60)
+    rows = [(c, x, y) for c, xs, ys in cases for x, y in zip(xs, ys) if x is not None]
+    df = spark.createDataFrame(rows, "case int, value double, label int")
+    freq, labels = frequency_table(df, ["case"])
+    fit = greedy_fit(freq, ["case"], len(labels))
+    classes = {c: len(set(y for x, y in zip(xs, ys) if x is not None)) for c, xs, ys in cases}
+    bins: dict = {}
+    for r in fit.bins.collect():
+        bins.setdefault(r.case, []).append(r.n_rows)
+    for case, sizes in bins.items():
+        assert len(sizes) <= max(classes[case], 1)
+        assert all(n > 0 for n in sizes)
+
+
+def test_many_features_fit_like_one_fit_each(spark):
+    rnd = random.Random(17)
+    rows = []
+    for i in range(120):
+        y = rnd.randint(0, 2)
+        rows.append((i, y, float(rnd.randint(0, 9) + y * 3), float(rnd.randint(0, 5)), float(y)))
+    df = spark.createDataFrame(rows, "id int, y int, a double, b double, c double")
+    from classbins import fit_columns
+
+    together = {}
+    for r in fit_columns(df, ["a", "b", "c"], "y").cut_points.collect():
+        together.setdefault(r.feature, []).append((r.id, r.cut_point))
+    for column in ["a", "b", "c"]:
+        alone = sorted((r.id, r.cut_point) for r in fit_cut_points(df, column, "y").cut_points.collect())
+        assert sorted(together[column]) == alone
