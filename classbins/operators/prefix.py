@@ -43,7 +43,8 @@ class RunningCounts:
     @property
     def table(self) -> DataFrame:
         """(keys..., value, counts, below): a map-side join of the slices with their offsets."""
-        offsets = F.broadcast(self.offsets) if self.n_slices <= DEFAULT_MAX_BROADCAST_ROWS else self.offsets
+        offsets = self.offsets.select(*self.keys, "_part", "_offset")
+        offsets = F.broadcast(offsets) if self.n_slices <= DEFAULT_MAX_BROADCAST_ROWS else offsets
         n = self.n_slots
         return self.local.join(offsets, [*self.keys, "_part"]).select(
             *self.keys,
@@ -81,26 +82,32 @@ def running_class_counts(
         )
     )
 
-    slices = materialize(
-        local.groupBy(*keys, "_part").agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min("value").alias("_min"),
-            F.max("value").alias("_max"),
-            *[F.sum(F.col("counts")[i]).alias(f"_t{i}") for i in range(n_slots)],
-        )
+    slices = local.groupBy(*keys, "_part").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("value").alias("_min"),
+        F.max("value").alias("_max"),
+        *[F.sum(F.col("counts")[i]).alias(f"_t{i}") for i in range(n_slots)],
     )
-    n_slices = slices.count()
-
+    # One row per slice: the counts of the group's earlier slices, and the
+    # group's totals repeated on every slice of the group.
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = materialize(slices.select(
-        *keys,
-        "_part",
-        F.array(*[F.coalesce(F.sum(f"_t{i}").over(earlier), F.lit(0)).cast("long") for i in range(n_slots)]).alias("_offset"),
-    ))
-    groups = slices.groupBy(*keys).agg(
-        F.sum("_n").alias("n_values"),
-        F.min("_min").alias("min_value"),
-        F.max("_max").alias("max_value"),
-        F.array(*[F.sum(f"_t{i}").cast("long") for i in range(n_slots)]).alias("total"),
+    whole = Window.partitionBy(*keys)
+    offsets = materialize(
+        slices.select(
+            *keys,
+            "_part",
+            F.array(*[F.coalesce(F.sum(f"_t{i}").over(earlier), F.lit(0)).cast("long") for i in range(n_slots)]).alias("_offset"),
+            F.sum("_n").over(whole).alias("n_values"),
+            F.min("_min").over(whole).alias("min_value"),
+            F.max("_max").over(whole).alias("max_value"),
+            F.array(*[F.sum(f"_t{i}").over(whole).cast("long") for i in range(n_slots)]).alias("total"),
+        )
+    )
+    n_slices = offsets.count()
+    groups = offsets.groupBy(*keys).agg(
+        F.first("n_values").alias("n_values"),
+        F.first("min_value").alias("min_value"),
+        F.first("max_value").alias("max_value"),
+        F.first("total").alias("total"),
     )
     return RunningCounts(keys=keys, local=local, offsets=offsets, groups=groups, n_slots=n_slots, n_slices=n_slices)
