@@ -81,3 +81,24 @@ def grouped_fit_sql(rows_sql: str, rounds: int, key: str, **options) -> str:
     """``(key, cut_point, id)`` for cleaned ``(g, v, y)`` rows fitted per group."""
     freq = f"SELECT g, v, y, count(*) AS n FROM ({rows_sql}) GROUP BY g, v, y"
     return f"SELECT g AS {key}, cut_point, id FROM ({greedy_fit_sql(freq, rounds, **options)})"
+
+
+def fit_summary_sql(rows_sql: str, rounds: int, key: str) -> str:
+    """Per group of cleaned ``(g, v, y)`` rows: rows, values, classes, bins and the final mean term."""
+    cuts = f"SELECT g, cut_point, id FROM ({greedy_fit_sql(f'SELECT g, v, y, count(*) AS n FROM ({rows_sql}) GROUP BY g, v, y', rounds)})"
+    return f"""
+WITH r AS ({rows_sql}),
+cuts AS ({cuts}),
+bins AS (SELECT g, id AS bin_id, lag(cut_point) OVER (PARTITION BY g ORDER BY id) AS lo, cut_point AS hi FROM cuts),
+tagged AS (
+  SELECT r.g, r.y, (SELECT min(b.bin_id) FROM bins b WHERE b.g = r.g AND b.bin_id >= 1 AND r.v <= b.hi) AS bin_id FROM r
+),
+per_class AS (SELECT g, bin_id, y, count(*) AS n FROM tagged GROUP BY g, bin_id, y),
+per_bin AS (SELECT g, bin_id, CAST(max(n) AS DOUBLE) * max(n) / sum(n) AS term FROM per_class GROUP BY g, bin_id),
+fitted AS (SELECT g, count(*) AS n_bins, list_sum(list(term ORDER BY bin_id)) AS terms FROM per_bin GROUP BY g),
+info AS (SELECT g, count(*) AS n_rows, count(DISTINCT v) AS n_values, CAST(count(DISTINCT y) AS INTEGER) AS n_classes FROM r GROUP BY g),
+nb AS (SELECT g, CAST(count(*) AS INTEGER) AS n_bins FROM bins WHERE bin_id >= 1 GROUP BY g)
+SELECT info.g AS {key}, info.n_rows, info.n_values, info.n_classes, nb.n_bins,
+       CASE WHEN nb.n_bins = 1 THEN 0.0 ELSE fitted.terms / nb.n_bins END AS score
+FROM info JOIN nb USING (g) JOIN fitted USING (g)
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from classbins.functions.time import utc_month
 from classbins.jobs.common import output_path, read_table
-from classbins.jobs.fit_sql import grouped_fit_sql, single_fit_sql
+from classbins.jobs.fit_sql import fit_summary_sql, grouped_fit_sql, single_fit_sql
 from classbins.operators import frequencies as freqs
 from classbins.operators import pairs as prs
 from classbins.operators import scoring
@@ -518,3 +518,13 @@ SELECT CAST(id + 1 AS INTEGER) AS line_no,
                            ELSE CAST(cut_point AS VARCHAR) END || ', ID = ' || CAST(id AS VARCHAR) AS line
 FROM ({FIT_CUT_POINTS_SQL})
 """
+
+FIT_SUMMARY_SQL = fit_summary_sql(
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS g, CASE WHEN CAST({c} AS DOUBLE) = 0 THEN 0.0 ELSE CAST({c} AS DOUBLE) END AS v, outcome AS y "
+        f"FROM observations WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE)) AND outcome IS NOT NULL"
+        for c in FIT_COLUMNS
+    ),
+    3,
+    "feature",
+)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from classbins.functions.scores import SCORE_DECIMALS
 from classbins.jobs.common import read_table
-from classbins.jobs.fit_sql import greedy_fit_sql, grouped_fit_sql
+from classbins.jobs.fit_sql import fit_summary_sql, greedy_fit_sql, grouped_fit_sql
 from classbins.operators import frequencies as freqs
 from classbins.operators import pairs as prs
 from classbins.operators import scoring
@@ -213,3 +213,13 @@ SELECT feature,
        CASE WHEN sum(r) = 0 THEN NULL ELSE CAST(max(r) AS DOUBLE) * max(r) / sum(r) END AS right_term
 FROM s GROUP BY feature
 """
+
+RANK_FEATURES_BY_SCORE_SQL = f"""
+SELECT feature, score, n_bins, CAST(rank() OVER (ORDER BY round(score, 9) DESC) AS INTEGER) AS rank
+FROM ({fit_summary_sql(
+    "SELECT CAST(i - 1 AS INTEGER) AS g, features[i] + 0.0 AS v, label AS y "
+    "FROM dense_points, range(1, 17) AS t(i) WHERE NOT isnan(features[i])",
+    3,
+    "feature",
+)})
+"""

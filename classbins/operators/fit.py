@@ -95,14 +95,20 @@ class GreedyFit:
 
     @property
     def summary(self) -> DataFrame:
-        """Per group: rows, distinct values, classes, bins and final score."""
+        """Per group: rows, distinct values, classes, bins and final score.
+
+        The score is the mean term of the final bins, summed in value order;
+        a group with no accepted cut scores 0.
+        """
+        terms = F.aggregate("bins", F.lit(0.0), lambda acc, b: acc + b["term"])
+        score = F.when(F.col("n_cuts") == 0, F.lit(0.0)).otherwise(terms / F.col("n_bins"))
         return self.state.select(
             *self.keys,
             slot_sum(F.col("total"), self.n_slots).cast("long").alias("n_rows"),
             F.col("n_values").cast("long"),
             F.col("k").cast("int").alias("n_classes"),
             F.col("n_bins").cast("int"),
-            F.col("score").cast("double"),
+            score.cast("double").alias("score"),
         )
 
 

@@ -27,9 +27,13 @@ FIT_CASES = [
     ("fit_event_value_by_type", warehouse.fit_event_value_by_type, warehouse.FIT_EVENT_VALUE_BY_TYPE_SQL),
     ("fit_account_balance_by_segment", warehouse.fit_account_balance_by_segment, warehouse.FIT_ACCOUNT_BALANCE_BY_SEGMENT_SQL),
     ("fit_doc_length_quality", warehouse.fit_doc_length_quality, warehouse.FIT_DOC_LENGTH_QUALITY_SQL),
+    ("fit_extended_price_by_flag", warehouse.fit_extended_price_by_flag, warehouse.FIT_EXTENDED_PRICE_BY_FLAG_SQL),
+    ("bin_class_summary", warehouse.bin_class_summary, warehouse.BIN_CLASS_SUMMARY_SQL),
+    ("fit_summary", observations.fit_summary, observations.FIT_SUMMARY_SQL),
+    ("rank_features_by_score", vectors.rank_features_by_score, vectors.RANK_FEATURES_BY_SCORE_SQL),
 ]
 
-SHARED = ["events", "customer", "documents", "labels", "embeddings"]
+SHARED = ["events", "customer", "documents", "labels", "embeddings", "lineitem"]
 
 
 @pytest.mark.parametrize("name,job,sql", FIT_CASES, ids=[c[0] for c in FIT_CASES])
