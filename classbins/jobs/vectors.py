@@ -223,3 +223,16 @@ FROM ({fit_summary_sql(
     "feature",
 )})
 """
+
+TRANSFORM_MANY_SPARSE_SQL = f"""
+WITH cuts AS ({FIT_MANY_SPARSE_SQL}),
+rows_ AS (SELECT row_number() OVER () AS rid, point_id, label, indices, "values" FROM sparse_points),
+e AS (SELECT rid, generate_subscripts(indices, 1) AS pos, unnest(indices) AS f, unnest("values") AS x FROM rows_),
+agg AS (
+  SELECT rid, list(CAST(1 + (SELECT count(*) FROM cuts c WHERE c.feature = e.f AND c.id >= 1 AND c.cut_point < e.x) AS INTEGER)
+                   ORDER BY pos) AS bins
+  FROM e GROUP BY rid
+)
+SELECT rows_.point_id, rows_.label, rows_.indices, coalesce(agg.bins, CAST([] AS INTEGER[])) AS bins
+FROM rows_ LEFT JOIN agg USING (rid)
+"""

@@ -191,8 +191,18 @@ def fit_sparse(
 
 
 def _cuts_literal(per_feature: dict) -> Column:
+    """All features' boundaries as one ``array<array<double>>`` literal, indexed by feature.
+
+    It is written as SQL text and parsed once, so a model with thousands of
+    boundaries costs one call instead of one per value; the values are
+    printed with Python's exact round-trip form.
+    """
     width = max(per_feature) + 1 if per_feature else 0
-    return F.array(*[F.array(*[F.lit(c) for c in per_feature.get(j, [])]).cast("array<double>") for j in range(width)])
+    rows = []
+    for j in range(width):
+        values = ", ".join(f"CAST('{float(c)!r}' AS DOUBLE)" for c in per_feature.get(j, []))
+        rows.append(f"CAST(array({values}) AS ARRAY<DOUBLE>)")
+    return F.expr(f"array({', '.join(rows)})")
 
 
 def transform_sparse(

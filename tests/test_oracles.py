@@ -43,6 +43,7 @@ CASES = [
     ("bin_intervals", vectors.bin_intervals, vectors.BIN_INTERVALS_SQL),
     ("transform_many_dense", vectors.transform_many_dense, vectors.TRANSFORM_MANY_DENSE_SQL),
     ("score_cut", vectors.score_cut, vectors.SCORE_CUT_SQL),
+    ("transform_many_sparse", vectors.transform_many_sparse, vectors.TRANSFORM_MANY_SPARSE_SQL),
 ]
 
 
