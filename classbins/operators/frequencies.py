@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from classbins.execution import DEFAULT_MAX_BROADCAST_ROWS
 from classbins.functions.scores import n_present, slot_sum
 
 # Most classes a label may have. Both the width of the count arrays and the
@@ -138,11 +139,45 @@ def _sparse_feature_rows(sparse: DataFrame, size: str) -> DataFrame:
     )
 
 
+def _implicit_zeros(sparse: DataFrame, stored: DataFrame, labels: Sequence, size: str) -> DataFrame:
+    """``(feature, counts)`` of unstored entries, from the aggregated stored counts.
+
+    A feature's implicit zeros per class are the rows that have the feature
+    (size above it) minus the rows storing it, whatever the stored value.
+    Both sides hold one row per feature, so this never touches the vectors.
+    """
+    n = len(labels)
+    having = _sparse_feature_rows(sparse, size).groupBy(F.col("feature").cast("int").alias("feature")).agg(
+        counts_by_label("label", labels, weight="_rows").alias("_having")
+    )
+    stored_totals = stored.groupBy("feature").agg(
+        F.array(*[F.sum(F.col("counts")[i]).cast("long") for i in range(n)]).alias("_stored")
+    )
+    joined = having.join(stored_totals, "feature", "left")
+    counts = F.array(
+        *[(F.col("_having")[i] - F.coalesce(F.col("_stored")[i], F.lit(0))).cast("long") for i in range(n)]
+    )
+    return joined.select("feature", counts.alias("counts"))
+
+
+def _stored_counts(sparse: DataFrame, labels: Sequence, indices: str, values: str) -> DataFrame:
+    from classbins.operators.pairs import unpivot_sparse
+
+    entries = unpivot_sparse(sparse, indices, values, "label").select(
+        "feature",
+        F.when(F.col("value") == 0.0, F.lit(0.0)).otherwise(F.col("value")).alias("value"),
+        "label",
+    )
+    stored, _ = frequency_table(entries, ["feature"], labels)
+    return stored
+
+
 def fill_implicit_zeros(
     sparse: DataFrame,
     labels: Sequence,
     *,
     indices: str = "indices",
+    values: str = "values",
     size: str = "size",
 ) -> DataFrame:
     """Per feature, the rows of each class that do not store it: its implicit zeros.
@@ -152,19 +187,9 @@ def fill_implicit_zeros(
     every row give no row. The work is bounded by features times classes, not
     by the number of vectors.
     """
-    having = _sparse_feature_rows(sparse, size)
-    stored = (
-        sparse.select(F.explode(indices).alias("feature"), "label")
-        .groupBy("feature", "label")
-        .agg(F.count(F.lit(1)).alias("_stored"))
-    )
-    zeros = having.join(stored, ["feature", "label"], "left").select(
-        "feature", "label", (F.col("_rows") - F.coalesce(F.col("_stored"), F.lit(0))).alias("_zeros")
-    )
-    table = zeros.groupBy(F.col("feature").cast("int").alias("feature")).agg(
-        counts_by_label("label", labels, weight="_zeros").alias("counts")
-    )
-    return table.where(slot_sum(F.col("counts"), len(labels)) > 0)
+    stored = _stored_counts(sparse, labels, indices, values)
+    zeros = _implicit_zeros(sparse, stored, labels, size)
+    return zeros.where(slot_sum(F.col("counts"), len(labels)) > 0)
 
 
 def sparse_frequency_table(
@@ -177,22 +202,27 @@ def sparse_frequency_table(
 ) -> DataFrame:
     """Counts per (feature, value) over sparse vectors, implicit zeros included.
 
-    Stored entries are counted directly; every feature's unstored entries are
-    added at value 0.0, where they merge with stored zeros. A feature that is
+    Stored entries are counted in one aggregation; each feature's unstored
+    entries are then added at value 0.0, where they merge with stored zeros.
+    The zero rows (one per feature) are joined to the stored counts as a
+    broadcast, so the stored counts are not shuffled again. A feature that is
     never stored gets a single row at 0.0 holding the class totals.
     """
-    from classbins.operators.pairs import unpivot_sparse
-
     n = len(labels)
-    entries = unpivot_sparse(sparse, indices, values, "label").select(
+    stored = _stored_counts(sparse, labels, indices, values)
+    zeros = _implicit_zeros(sparse, stored, labels, size)
+    zeros = zeros.where(slot_sum(F.col("counts"), n) > 0).select(
+        "feature", F.lit(0.0).alias("value"), F.col("counts").alias("_zeros")
+    )
+    n_features = zeros.count()
+    small = F.broadcast(zeros) if n_features <= DEFAULT_MAX_BROADCAST_ROWS else zeros
+    merged = stored.join(small, ["feature", "value"], "left").select(
         "feature",
-        F.when(F.col("value") == 0.0, F.lit(0.0)).otherwise(F.col("value")).alias("value"),
-        "label",
+        "value",
+        F.array(*[(F.col("counts")[i] + F.coalesce(F.col("_zeros")[i], F.lit(0))).cast("long") for i in range(n)]).alias("counts"),
     )
-    stored, _ = frequency_table(entries, ["feature"], labels)
-    implicit = fill_implicit_zeros(sparse, labels, indices=indices, size=size).select(
-        "feature", F.lit(0.0).alias("value"), "counts"
+    stored_zero = stored.where(F.col("value") == 0.0).select("feature", "value")
+    unmatched = zeros.join(stored_zero, ["feature", "value"], "left_anti").select(
+        "feature", "value", F.col("_zeros").alias("counts")
     )
-    both = stored.unionByName(implicit)
-    sums = F.array(*[F.sum(F.col("counts")[i]) for i in range(n)])
-    return both.groupBy("feature", "value").agg(sums.cast("array<bigint>").alias("counts"))
+    return merged.unionByName(unmatched)
