@@ -186,7 +186,8 @@ def fit_sparse(
     rows = df.select(F.col(label).alias("label"), indices, values, size)
     labels = class_labels(rows, "label", max_classes)
     _require_rows(labels, indices)
-    freq = sparse_frequency_table(rows, labels, indices=indices, values=values, size=size)
+    # A stored NaN still counts as stored, so it is dropped only after the zeros are counted.
+    freq = sparse_frequency_table(rows, labels, indices=indices, values=values, size=size).where(~F.isnan("value"))
     return greedy_fit(freq, [FEATURE_KEY], len(labels), allow_min_cut=allow_min_cut, labels=labels)
 
 
