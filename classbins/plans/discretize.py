@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classbins.execution import broadcast_if_small
 from classbins.functions.binning import bin_id, bin_id_from_array
 from classbins.operators.fit import GreedyFit, greedy_fit
 from classbins.operators.frequencies import (
@@ -162,9 +163,60 @@ def fit_dense(
     return greedy_fit(freq, [FEATURE_KEY], len(labels), allow_min_cut=allow_min_cut, labels=labels)
 
 
-def transform_dense(df: DataFrame, boundaries: DataFrame, vector: str = "features", output: str = "bins") -> DataFrame:
-    """Add ``output``: the bin id of every vector element under its feature's boundaries."""
-    per_feature = boundaries_by_feature(boundaries)
+def _inline_model(boundaries: DataFrame, limit: int) -> dict | None:
+    """Per-feature boundary lists when the whole model fits into a plan, else None."""
+    rows = boundaries.select(FEATURE_KEY, "cut_point", "id").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    grouped: dict = defaultdict(list)
+    for r in rows:
+        grouped[r[FEATURE_KEY]].append((r.id, float(r.cut_point)))
+    return {k: [c for _, c in sorted(v)] for k, v in grouped.items()}
+
+
+def _transform_by_join(df: DataFrame, boundaries: DataFrame, entries: Column, vector: str, output: str) -> DataFrame:
+    """Bin ids of vector entries through a join on the feature, for models too large to inline.
+
+    ``entries`` is an array of ``(feature, value)`` structs per row. The
+    entries are exploded with their position, joined to one boundary array
+    per feature, binned, and gathered back in position order under a row id.
+    """
+    model = boundaries.groupBy(F.col(FEATURE_KEY).alias("_feature")).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("id", "cut_point"))), lambda e: e["cut_point"]).alias("_cuts")
+    )
+    with_id = df.withColumn("_row", F.monotonically_increasing_id())
+    exploded = with_id.select("_row", F.posexplode(entries).alias("_pos", "_e")).select(
+        "_row", "_pos", F.col("_e.feature").alias("_feature"), F.col("_e.value").alias("_value")
+    )
+    binned = exploded.join(broadcast_if_small(model), "_feature", "left").select(
+        "_row", "_pos", bin_id_from_array(F.col("_value"), F.col("_cuts")).alias("_bin")
+    )
+    gathered = binned.groupBy("_row").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("_pos", "_bin"))), lambda e: e["_bin"]).alias("_bins")
+    )
+    joined = with_id.join(gathered, "_row", "left")
+    empty = F.array().cast("array<int>")
+    bins = F.when(F.col(vector).isNotNull(), F.coalesce(F.col("_bins"), empty))
+    return joined.withColumn(output, bins).drop("_row", "_bins")
+
+
+def transform_dense(
+    df: DataFrame,
+    boundaries: DataFrame,
+    vector: str = "features",
+    output: str = "bins",
+    *,
+    max_inline_boundaries: int = MAX_INLINE_BOUNDARIES,
+) -> DataFrame:
+    """Add ``output``: the bin id of every vector element under its feature's boundaries.
+
+    A model of at most ``max_inline_boundaries`` boundaries is written into
+    the plan as comparison chains; a larger one is applied through a join.
+    """
+    per_feature = _inline_model(boundaries, max_inline_boundaries)
+    if per_feature is None:
+        entries = F.transform(F.col(vector), lambda x, i: F.struct(i.alias("feature"), x.cast("double").alias("value")))
+        return _transform_by_join(df, boundaries, entries, vector, output)
     width = max(per_feature) + 1 if per_feature else 0
     elements = [
         bin_id(F.col(vector)[j], per_feature[j]) if j in per_feature else F.lit(None).cast("int") for j in range(width)
@@ -213,9 +265,18 @@ def transform_sparse(
     indices: str = "indices",
     values: str = "values",
     output: str = "bins",
+    max_inline_boundaries: int = MAX_INLINE_BOUNDARIES,
 ) -> DataFrame:
-    """Add ``output``: bin ids aligned with ``indices`` for the stored entries."""
-    cuts = _cuts_literal(boundaries_by_feature(boundaries))
+    """Add ``output``: bin ids aligned with ``indices`` for the stored entries.
+
+    A model of at most ``max_inline_boundaries`` boundaries is one literal
+    looked up by feature; a larger one is applied through a join.
+    """
+    per_feature = _inline_model(boundaries, max_inline_boundaries)
     entries = F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v"))
+    if per_feature is None:
+        pairs = F.transform(entries, lambda e: F.struct(e["i"].alias("feature"), e["v"].alias("value")))
+        return _transform_by_join(df, boundaries, pairs, indices, output)
+    cuts = _cuts_literal(per_feature)
     bins = F.transform(entries, lambda e: bin_id_from_array(e["v"], F.element_at(cuts, e["i"] + 1)))
     return df.withColumn(output, bins)

@@ -113,3 +113,19 @@ def test_ml_estimator_fits_and_transforms(spark):
     model = SupervisedDiscretizer(inputCol="x", labelCol="label", outputCol="bin").fit(df)
     assert model.boundaries == [1.0, 3.0, 6.0]
     assert [r.bin for r in model.transform(df).orderBy("x").collect()] == [1, 1, 1, 2, 2, 2]
+
+
+def test_large_models_are_applied_through_a_join(spark):
+    from classbins.plans.discretize import transform_dense, transform_sparse
+
+    sparse = sparse_frame(spark).withColumn("row", F.monotonically_increasing_id())
+    cuts = fit_sparse(sparse).cut_points
+    inline = {r.row: list(r.bins) for r in transform_sparse(sparse, cuts).collect()}
+    joined = {r.row: list(r.bins) for r in transform_sparse(sparse, cuts, max_inline_boundaries=0).collect()}
+    assert inline == joined
+    dense = spark.createDataFrame([(0.0, [1.0, -2.0]), (1.0, [3.0, float("nan")]), (1.0, [2.0, 5.0])], "label double, features array<double>")
+    dense = dense.withColumn("row", F.monotonically_increasing_id())
+    dcuts = fit_dense(dense).cut_points
+    a = {r.row: list(r.bins) for r in transform_dense(dense, dcuts).collect()}
+    b = {r.row: list(r.bins) for r in transform_dense(dense, dcuts, max_inline_boundaries=0).collect()}
+    assert a == b
