@@ -67,6 +67,8 @@ def apply_boundary_sets(
     keep: Sequence[str] = (),
     out_of_range: str = "error",
     set_key: str = "set_id",
+    max_inline_boundaries: int = MAX_INLINE_BOUNDARIES,
+    max_broadcast_sets: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Apply every set of a feature to every row of that feature.
 
@@ -77,7 +79,7 @@ def apply_boundary_sets(
     sets = boundary_sets(cut_sets, set_key)
     small = sets.select(F.size("cuts").alias("n")).agg(F.count(F.lit(1)), F.sum("n")).first()
     n_sets, n_boundaries = small[0], small[1] or 0
-    if n_boundaries <= MAX_INLINE_BOUNDARIES:
+    if n_boundaries <= max_inline_boundaries:
         by_feature: dict[str, list] = defaultdict(list)
         for r in sets.collect():
             by_feature[r.feature].append((r[set_key], list(r.cuts)))
@@ -92,7 +94,14 @@ def apply_boundary_sets(
             return rows.where(F.lit(False)).select(F.lit(None).cast("long").alias(set_key), *keep, F.lit(None).cast("int").alias("bin_id"))
         out = rows.select(*keep, F.explode(choices).alias("_s"))
         return out.select(F.col(f"_s.{set_key}").alias(set_key), *keep, F.col("_s.bin_id").alias("bin_id"))
-    if n_sets > DEFAULT_MAX_BROADCAST_ROWS:
-        raise ValueError("too many boundary sets to apply at once")
-    joined = rows.join(F.broadcast(sets), "feature")
+    if n_sets <= max_broadcast_sets:
+        joined = rows.join(F.broadcast(sets), "feature")
+    else:
+        # Every row of a feature meets every set of that feature, so a plain
+        # shuffle join would send a whole feature to one task. Rows are spread
+        # over random buckets and each set is copied into every bucket.
+        buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted_rows = rows.withColumn("_bucket", (F.rand() * buckets).cast("int"))
+        salted_sets = sets.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+        joined = salted_rows.join(salted_sets, ["feature", "_bucket"])
     return joined.select(set_key, *keep, bin_id_from_array(F.col("value"), F.col("cuts"), out_of_range).alias("bin_id"))

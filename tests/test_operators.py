@@ -129,3 +129,21 @@ def test_large_models_are_applied_through_a_join(spark):
     a = {r.row: list(r.bins) for r in transform_dense(dense, dcuts).collect()}
     b = {r.row: list(r.bins) for r in transform_dense(dense, dcuts, max_inline_boundaries=0).collect()}
     assert a == b
+
+
+def test_boundary_sets_give_the_same_bins_inline_broadcast_and_salted(spark):
+    rows = spark.createDataFrame(
+        [(i, "qty", float(i % 60)) for i in range(200)] + [(999, "qty", None)], "obs int, feature string, value double"
+    )
+    sets = spark.createDataFrame(
+        [(10, "qty", 1.0, 0), (10, "qty", 12.0, 1), (10, "qty", 60.0, 2), (11, "qty", 0.0, 0), (11, "qty", 0.0, 1), (11, "qty", 59.0, 2)],
+        "set_id long, feature string, cut_point double, id int",
+    )
+
+    def run(**limits):
+        return sorted(tuple(r) for r in apply_boundary_sets(rows, sets, keep=["obs"], out_of_range="clamp", **limits).collect())
+
+    inline = run()
+    assert len(inline) == 2 * 201
+    assert run(max_inline_boundaries=0) == inline
+    assert run(max_inline_boundaries=0, max_broadcast_sets=0) == inline
