@@ -30,7 +30,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classbins.execution import DEFAULT_MAX_BROADCAST_ROWS, materialize
@@ -335,8 +335,6 @@ def greedy_fit(
 
 def cut_point_table(points: DataFrame, keys: Sequence[str], value: str = "cut_point") -> DataFrame:
     """Sort a multiset of boundaries per group and number them from 0, keeping repeats."""
-    from pyspark.sql import Window
-
     order = Window.partitionBy(*keys).orderBy(F.col(value))
     return points.select(
         *keys,

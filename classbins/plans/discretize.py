@@ -22,7 +22,7 @@ from classbins.operators.frequencies import (
     frequency_table,
     sparse_frequency_table,
 )
-from classbins.operators.pairs import training_pairs, unpivot_columns, unpivot_dense
+from classbins.operators.pairs import feature_expr, training_pairs, unpivot_columns, unpivot_dense
 from classbins.operators.transform import MAX_INLINE_BOUNDARIES, apply_cut_points, boundary_list
 
 FEATURE_KEY = "feature"
@@ -88,8 +88,6 @@ def discretize(
         raise ValueError(f"column {feature!r} has no rows with both a value and a label")
     source = df
     if nulls == "zero":
-        from classbins.operators.pairs import feature_expr
-
         source = df.withColumn(feature, F.coalesce(feature_expr(df, feature), F.lit(0.0)))
     return apply_cut_points(source, feature, values, out_of_range=out_of_range), cuts
 
