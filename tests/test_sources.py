@@ -18,7 +18,7 @@ def write_text(path: str, lines: list[str], ending: str = "\n", bom: bool = Fals
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8", newline="") as handle:
         if bom:
-            handle.write("﻿")
+            handle.write("\ufeff")
         handle.write("".join(line + ending for line in lines))
 
 
@@ -101,7 +101,7 @@ def test_validate_lines_reports_blank_and_short_lines(spark):
     # Made-up landed lines from two files with different delimiters.
     lines = spark.createDataFrame(
         [
-            ("f_semi/a.csv", 1, "﻿a;b;c"),
+            ("f_semi/a.csv", 1, "\ufeffa;b;c"),
             ("f_semi/a.csv", 2, '1;"x;y";3'),
             ("f_semi/a.csv", 3, ""),
             ("f_semi/a.csv", 4, "1;2\r"),
