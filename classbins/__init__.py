@@ -12,6 +12,7 @@ from classbins.operators.fit import GreedyFit, greedy_fit
 from classbins.plans.discretize import (
     discretize,
     discretize_columns,
+    discretize_per_group,
     fit_columns,
     fit_cut_points,
     fit_dense,
@@ -24,6 +25,7 @@ __all__ = [
     "GreedyFit",
     "discretize",
     "discretize_columns",
+    "discretize_per_group",
     "fit_columns",
     "fit_cut_points",
     "fit_dense",

@@ -218,6 +218,16 @@ def fit_per_source(spark: SparkSession, root: str) -> DataFrame:
     return fit.cut_points.select("source_id", "cut_point", "id")
 
 
+def discretize_per_source(spark: SparkSession, root: str) -> DataFrame:
+    """The whole table with reading replaced by its bin id under its own source's boundaries.
+
+    A reading above its source's largest boundary (possible when that row has
+    no outcome and so took no part in the fit) goes to the source's last bin.
+    """
+    table, _ = plans.discretize_per_group(observations(spark, root), FEATURE, LABEL, ["source_id"], out_of_range="clamp")
+    return table
+
+
 def fit_per_month(spark: SparkSession, root: str) -> DataFrame:
     """Separate reading boundaries for every UTC calendar month of observed_at."""
     df = observations(spark, root)
@@ -398,6 +408,18 @@ FIT_PER_SOURCE_SQL = grouped_fit_sql(
     "source_id",
 )
 
+DISCRETIZE_PER_SOURCE_SQL = f"""
+WITH cuts AS ({FIT_PER_SOURCE_SQL}),
+last AS (SELECT source_id, max(id) AS last_id FROM cuts GROUP BY source_id)
+SELECT obs_id, o.source_id, observed_at, loaded_at, outcome, outcome_name, grade,
+       CASE WHEN reading IS NULL OR isnan(reading) OR last.last_id IS NULL THEN NULL
+            ELSE CAST(least(last.last_id, 1 + (SELECT count(*) FROM cuts c
+                 WHERE c.source_id IS NOT DISTINCT FROM o.source_id AND c.id >= 1 AND c.cut_point < o.reading)) AS INTEGER)
+       END AS reading,
+       reading_text, qty, duration_ms, price, volume, flag, calib, site, tags, note
+FROM observations o LEFT JOIN last ON last.source_id IS NOT DISTINCT FROM o.source_id
+"""
+
 FIT_PER_MONTH_SQL = grouped_fit_sql(
     f"SELECT strftime(observed_at, '%Y-%m') AS g, {_CLEAN_READING} AS v, outcome AS y FROM observations "
     f"WHERE {_CLEAN_READING} IS NOT NULL AND outcome IS NOT NULL",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classbins.execution import DEFAULT_MAX_BROADCAST_ROWS
@@ -105,3 +105,80 @@ def apply_boundary_sets(
         salted_sets = sets.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
         joined = salted_rows.join(salted_sets, ["feature", "_bucket"])
     return joined.select(set_key, *keep, bin_id_from_array(F.col("value"), F.col("cuts"), out_of_range).alias("bin_id"))
+
+
+def group_boundaries(cut_points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group: ``(keys..., cuts)`` with the group's boundaries ordered by id."""
+    ordered = F.sort_array(F.collect_list(F.struct("id", "cut_point")))
+    return cut_points.groupBy(*keys).agg(F.transform(ordered, lambda e: e["cut_point"].cast("double")).alias("cuts"))
+
+
+def apply_group_cut_points(
+    df: DataFrame,
+    column: str,
+    cut_points: DataFrame,
+    keys: Sequence[str],
+    *,
+    out_of_range: str = "error",
+    output: str | None = None,
+    max_broadcast_groups: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Replace ``column`` (or add ``output``) with its bin id under its own group's boundaries.
+
+    ``cut_points`` holds ``(keys..., cut_point, id)``, as a grouped fit returns
+    them. Group keys match null-safely; a row whose group has no boundaries
+    gets NULL. Every input row is kept, columns in order.
+
+    Each group's boundaries are a short array. Up to ``max_broadcast_groups``
+    groups the array table is broadcast and no input row moves. Beyond that,
+    the rows are joined on the group key in a shuffle, except for hot groups
+    (more than a partition's fair share of rows, so at most as many groups as
+    shuffle partitions): their arrays are broadcast, and their rows carry a
+    random salt so they spread over all partitions of the shuffle instead of
+    landing in one task.
+    """
+    keys = list(keys)
+    # Group keys get fresh names on the boundary side, so a join with rows the
+    # boundaries were fitted from is never a join of a column with itself.
+    names = [f"_g{i}" for i in range(len(keys))]
+    sets = group_boundaries(cut_points, keys).select(
+        *[F.col(k).alias(n) for k, n in zip(keys, names)], F.col("cuts").alias("_cuts")
+    )
+
+    def same_group(rows: DataFrame, side: DataFrame) -> Column:
+        cond = rows[keys[0]].eqNullSafe(side[names[0]])
+        for k, n in zip(keys[1:], names[1:]):
+            cond = cond & rows[k].eqNullSafe(side[n])
+        return cond
+
+    n_groups = sets.limit(max_broadcast_groups + 1).count()
+    if n_groups <= max_broadcast_groups:
+        joined = df.join(F.broadcast(sets), same_group(df, sets), "left").select(*[df[c] for c in df.columns], "_cuts")
+    else:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sizes = df.groupBy(*keys).count()
+        total = sizes.agg(F.sum("count")).first()[0] or 0
+        hot_keys = sizes.where(F.col("count") > total / buckets).select(
+            *[F.col(k).alias(n) for k, n in zip(keys, names)]
+        )
+        on_names = [sets[n].eqNullSafe(hot_keys[n]) for n in names]
+        hot = sets.join(hot_keys, on_names, "left_semi").withColumnRenamed("_cuts", "_hot")
+        cold = sets.join(hot_keys, on_names, "left_anti").withColumn("_cold_salt", F.lit(0))
+        tagged = df.join(F.broadcast(hot), same_group(df, hot), "left").select(*[df[c] for c in df.columns], "_hot")
+        salted = tagged.withColumn(
+            "_salt", F.when(F.col("_hot").isNotNull(), (F.rand() * buckets).cast("int") + 1).otherwise(F.lit(0))
+        )
+        # Both sides descend from the boundary table, so columns are named, not
+        # taken from a side; every name here exists on one side only.
+        on = F.col("_salt") == F.col("_cold_salt")
+        for k, n in zip(keys, names):
+            on = on & F.col(k).eqNullSafe(F.col(n))
+        joined = salted.join(cold, on, "left").select(
+            *df.columns, F.coalesce(F.col("_hot"), F.col("_cuts")).alias("_cuts")
+        )
+    ids = F.when(F.col("_cuts").isNull(), F.lit(None).cast("int")).otherwise(
+        bin_id_from_array(F.col(column), F.col("_cuts"), out_of_range)
+    )
+    if output is None or output == column:
+        return joined.select(*[ids.alias(c) if c == column else F.col(c) for c in df.columns])
+    return joined.select(*df.columns, ids.alias(output))

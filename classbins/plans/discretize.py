@@ -23,7 +23,12 @@ from classbins.operators.frequencies import (
     sparse_frequency_table,
 )
 from classbins.operators.pairs import feature_expr, training_pairs, unpivot_columns, unpivot_dense
-from classbins.operators.transform import MAX_INLINE_BOUNDARIES, apply_cut_points, boundary_list
+from classbins.operators.transform import (
+    MAX_INLINE_BOUNDARIES,
+    apply_cut_points,
+    apply_group_cut_points,
+    boundary_list,
+)
 
 FEATURE_KEY = "feature"
 
@@ -92,6 +97,34 @@ def discretize(
     return apply_cut_points(source, feature, values, out_of_range=out_of_range), cuts
 
 
+def discretize_per_group(
+    df: DataFrame,
+    feature: str,
+    label: str,
+    by: Sequence[str],
+    *,
+    nulls: str = "skip",
+    cast_label: bool = True,
+    allow_min_cut: bool = True,
+    out_of_range: str = "error",
+    max_classes: int = DEFAULT_MAX_CLASSES,
+) -> tuple[DataFrame, DataFrame]:
+    """Fit ``feature`` within every group of ``by`` and replace it by the bin id of its own group.
+
+    Returns the binned table (every input row, all columns in order) and the
+    boundaries ``(by..., cut_point, id)``. Rows of a group with no fitted
+    boundaries (no row with both a value and a label) get NULL.
+    """
+    fit = fit_cut_points(
+        df, feature, label, by=by, nulls=nulls, cast_label=cast_label, allow_min_cut=allow_min_cut, max_classes=max_classes
+    )
+    cuts = fit.cut_points.select(*by, "cut_point", "id")
+    source = df
+    if nulls == "zero":
+        source = df.withColumn(feature, F.coalesce(feature_expr(df, feature), F.lit(0.0)))
+    return apply_group_cut_points(source, feature, cuts, by, out_of_range=out_of_range), cuts
+
+
 def fit_columns(
     df: DataFrame,
     columns: Sequence[str],

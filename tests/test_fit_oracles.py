@@ -18,6 +18,7 @@ FIT_CASES = [
     ("fit_cut_points_text_label", observations.fit_cut_points_text_label, observations.FIT_CUT_POINTS_TEXT_LABEL_SQL),
     ("fit_cut_points_text_feature", observations.fit_cut_points_text_feature, observations.FIT_CUT_POINTS_TEXT_FEATURE_SQL),
     ("fit_per_source", observations.fit_per_source, observations.FIT_PER_SOURCE_SQL),
+    ("discretize_per_source", observations.discretize_per_source, observations.DISCRETIZE_PER_SOURCE_SQL),
     ("fit_per_month", observations.fit_per_month, observations.FIT_PER_MONTH_SQL),
     ("fit_each_column", observations.fit_each_column, observations.FIT_EACH_COLUMN_SQL),
     ("fit_many_dense", vectors.fit_many_dense, vectors.FIT_MANY_DENSE_SQL),

@@ -11,7 +11,7 @@ from classbins.functions.binning import bin_id, bin_id_from_array
 from classbins.ml import SupervisedDiscretizer
 from classbins.operators.frequencies import fill_implicit_zeros, merge_frequency_tables, sparse_frequency_table
 from classbins.operators.pairs import training_pairs, unpivot_columns
-from classbins.operators.transform import apply_boundary_sets
+from classbins.operators.transform import apply_boundary_sets, apply_group_cut_points
 
 SPARSE_ROWS = [
     (0.0, 3, [1], [-2.0]),
@@ -147,3 +147,33 @@ def test_boundary_sets_give_the_same_bins_inline_broadcast_and_salted(spark):
     assert len(inline) == 2 * 201
     assert run(max_inline_boundaries=0) == inline
     assert run(max_inline_boundaries=0, max_broadcast_sets=0) == inline
+
+
+def test_group_boundaries_give_the_same_bins_broadcast_and_salted(spark):
+    # Group "a" holds most rows (a hot group), NULL is a group of its own,
+    # "c" has no boundaries and one value lies above its group's range.
+    rows = (
+        [(i, "a", float(i % 30)) for i in range(300)]
+        + [(1000 + i, "b", float(i)) for i in range(10)]
+        + [(2000, None, 4.0), (2001, None, 9.0), (2002, "c", 1.0), (2003, "a", None), (2004, "b", 99.0)]
+    )
+    df = spark.createDataFrame(rows, "row int, grp string, value double")
+    cuts = spark.createDataFrame(
+        [("a", 0.0, 0), ("a", 10.0, 1), ("a", 29.0, 2), ("b", 0.0, 0), ("b", 4.0, 1), ("b", 4.0, 2), ("b", 9.0, 3),
+         (None, 1.0, 0), (None, 5.0, 1), (None, 9.0, 2)],
+        "grp string, cut_point double, id int",
+    )
+
+    def run(**limits):
+        out = apply_group_cut_points(df, "value", cuts, ["grp"], out_of_range="clamp", **limits)
+        assert out.columns == ["row", "grp", "value"]
+        return sorted(tuple(r) for r in out.collect())
+
+    broadcast = run()
+    assert len(broadcast) == len(rows)
+    got = {r[0]: r[2] for r in broadcast}
+    assert got[0] == 1 and got[10] == 1 and got[11] == 2 and got[29] == 2
+    assert got[1000] == 1 and got[1004] == 1 and got[1005] == 3 and got[2004] == 3
+    assert got[2000] == 1 and got[2001] == 2
+    assert got[2002] is None and got[2003] is None
+    assert run(max_broadcast_groups=0) == broadcast
