@@ -65,14 +65,29 @@ def fit_many_sparse(spark: SparkSession, root: str) -> DataFrame:
     return plans.fit_sparse(sparse_points(spark, root)).cut_points.select("feature", "cut_point", "id")
 
 
+def _embeddings(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("features"), "label"
+    )
+
+
 def fit_many_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Boundaries of every embedding element against the integer label."""
-    emb = read_table(spark, root, "embeddings").select(
-        F.transform("embedding", lambda x: x.cast("double")).alias("features"), "label"
-    )
+    emb = _embeddings(spark, root).select("features", "label")
     return plans.fit_dense(emb).cut_points.select("feature", "cut_point", "id")
 
 
+def transform_many_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its elements replaced by their bin ids under the fitted element boundaries.
+
+    Rows without a label take no part in the fit but are binned too; an
+    element above its feature's range goes to the last bin.
+    """
+    emb = _embeddings(spark, root)
+    cuts = plans.fit_dense(emb.select("features", "label")).cut_points
+    return plans.transform_dense(emb, cuts, out_of_range="clamp").select("vec_id", "label", "bins")
+
+
 def bin_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Every fitted bin of every dense feature as an interval from lo to hi."""
     cuts = plans.fit_dense(dense_points(spark, root)).cut_points
@@ -177,6 +192,22 @@ FIT_MANY_EMBEDDINGS_SQL = grouped_fit_sql(
     "feature",
 )
 
+TRANSFORM_MANY_EMBEDDINGS_SQL = f"""
+WITH cuts AS ({FIT_MANY_EMBEDDINGS_SQL}),
+last AS (SELECT feature, max(id) AS last_id FROM cuts GROUP BY feature),
+rows_ AS (SELECT row_number() OVER () AS rid, vec_id, label, embedding FROM embeddings),
+e AS (SELECT rid, vec_id, label, i, CAST(embedding[i] AS DOUBLE) AS x FROM rows_, range(1, 65) AS t(i)
+      WHERE embedding IS NOT NULL)
+SELECT vec_id, label,
+       list(CASE WHEN x IS NULL OR isnan(x) THEN NULL
+                 ELSE CAST(least(last.last_id, 1 + (SELECT count(*) FROM cuts c
+                      WHERE c.feature = e.i - 1 AND c.id >= 1 AND c.cut_point < e.x)) AS INTEGER) END ORDER BY i) AS bins
+FROM e LEFT JOIN last ON last.feature = e.i - 1
+GROUP BY rid, vec_id, label
+UNION ALL
+SELECT vec_id, label, CAST(NULL AS INTEGER[]) FROM embeddings WHERE embedding IS NULL
+"""
+
 FIT_MANY_SPARSE_SQL = f"""
 SELECT g AS feature, cut_point, id FROM ({greedy_fit_sql(
     "SELECT feature AS g, value AS v, label AS y, n FROM ("

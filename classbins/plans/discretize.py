@@ -205,7 +205,9 @@ def _inline_model(boundaries: DataFrame, limit: int) -> dict | None:
     return {k: [c for _, c in sorted(v)] for k, v in grouped.items()}
 
 
-def _transform_by_join(df: DataFrame, boundaries: DataFrame, entries: Column, vector: str, output: str) -> DataFrame:
+def _transform_by_join(
+    df: DataFrame, boundaries: DataFrame, entries: Column, vector: str, output: str, out_of_range: str = "error"
+) -> DataFrame:
     """Bin ids of vector entries through a join on the feature, for models too large to inline.
 
     ``entries`` is an array of ``(feature, value)`` structs per row. The
@@ -220,7 +222,7 @@ def _transform_by_join(df: DataFrame, boundaries: DataFrame, entries: Column, ve
         "_row", "_pos", F.col("_e.feature").alias("_feature"), F.col("_e.value").alias("_value")
     )
     binned = exploded.join(broadcast_if_small(model), "_feature", "left").select(
-        "_row", "_pos", bin_id_from_array(F.col("_value"), F.col("_cuts")).alias("_bin")
+        "_row", "_pos", bin_id_from_array(F.col("_value"), F.col("_cuts"), out_of_range).alias("_bin")
     )
     gathered = binned.groupBy("_row").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("_pos", "_bin"))), lambda e: e["_bin"]).alias("_bins")
@@ -237,22 +239,25 @@ def transform_dense(
     vector: str = "features",
     output: str = "bins",
     *,
+    out_of_range: str = "error",
     max_inline_boundaries: int = MAX_INLINE_BOUNDARIES,
 ) -> DataFrame:
     """Add ``output``: the bin id of every vector element under its feature's boundaries.
 
-    A model of at most ``max_inline_boundaries`` boundaries is written into
-    the plan as comparison chains; a larger one is applied through a join.
+    A NULL vector gives NULL. A model of at most ``max_inline_boundaries``
+    boundaries is written into the plan as comparison chains; a larger one is
+    applied through a join.
     """
     per_feature = _inline_model(boundaries, max_inline_boundaries)
     if per_feature is None:
         entries = F.transform(F.col(vector), lambda x, i: F.struct(i.alias("feature"), x.cast("double").alias("value")))
-        return _transform_by_join(df, boundaries, entries, vector, output)
+        return _transform_by_join(df, boundaries, entries, vector, output, out_of_range)
     width = max(per_feature) + 1 if per_feature else 0
     elements = [
-        bin_id(F.col(vector)[j], per_feature[j]) if j in per_feature else F.lit(None).cast("int") for j in range(width)
+        bin_id(F.col(vector)[j], per_feature[j], out_of_range) if j in per_feature else F.lit(None).cast("int")
+        for j in range(width)
     ]
-    return df.withColumn(output, F.array(*elements))
+    return df.withColumn(output, F.when(F.col(vector).isNotNull(), F.array(*elements)))
 
 
 def fit_sparse(

@@ -23,6 +23,7 @@ FIT_CASES = [
     ("fit_each_column", observations.fit_each_column, observations.FIT_EACH_COLUMN_SQL),
     ("fit_many_dense", vectors.fit_many_dense, vectors.FIT_MANY_DENSE_SQL),
     ("fit_many_embeddings", vectors.fit_many_embeddings, vectors.FIT_MANY_EMBEDDINGS_SQL),
+    ("transform_many_embeddings", vectors.transform_many_embeddings, vectors.TRANSFORM_MANY_EMBEDDINGS_SQL),
     ("fit_many_sparse", vectors.fit_many_sparse, vectors.FIT_MANY_SPARSE_SQL),
     ("fit_from_frequencies", counts.fit_from_frequencies, counts.FIT_FROM_FREQUENCIES_SQL),
     ("fit_event_value_by_type", warehouse.fit_event_value_by_type, warehouse.FIT_EVENT_VALUE_BY_TYPE_SQL),
