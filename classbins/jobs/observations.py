@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from classbins.functions.time import utc_month
 from classbins.jobs.common import output_path, read_table
-from classbins.jobs.fit_sql import fit_summary_sql, grouped_fit_sql, single_fit_sql
+from classbins.jobs.fit_sql import fit_summary_sql, greedy_fit_sql, grouped_fit_sql, single_fit_sql
 from classbins.operators import frequencies as freqs
 from classbins.operators import pairs as prs
 from classbins.operators import scoring
@@ -166,6 +166,12 @@ def fit_each_column(spark: SparkSession, root: str) -> DataFrame:
     return fit.cut_points.select("feature", "cut_point", "id")
 
 
+def fit_many_columns_per_source(spark: SparkSession, root: str) -> DataFrame:
+    """Boundaries of every numeric column against outcome within every source, in one keyed fit."""
+    fit = plans.fit_columns(observations(spark, root), FIT_COLUMNS, LABEL, by=["source_id"])
+    return fit.cut_points.select("source_id", "feature", "cut_point", "id")
+
+
 def fit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows used, distinct values, classes, bins and final score of each column's fit."""
     fit = plans.fit_columns(observations(spark, root), FIT_COLUMNS, LABEL)
@@ -437,6 +443,23 @@ FIT_EACH_COLUMN_SQL = grouped_fit_sql(
     "feature",
 )
 
+# The fit SQL keys groups by one value, so (source, column) is joined into
+# one text key and split again afterwards.
+FIT_MANY_COLUMNS_PER_SOURCE_SQL = f"""
+SELECT CAST(NULLIF(split_part(g, '|', 1), '') AS BIGINT) AS source_id, split_part(g, '|', 2) AS feature, cut_point, id
+FROM ({greedy_fit_sql(
+    "SELECT g, v, y, count(*) AS n FROM ("
+    + " UNION ALL ".join(
+        f"SELECT coalesce(CAST(source_id AS VARCHAR), '') || '|{c}' AS g, "
+        f"CASE WHEN CAST({c} AS DOUBLE) = 0 THEN 0.0 ELSE CAST({c} AS DOUBLE) END AS v, outcome AS y "
+        f"FROM observations WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE)) AND outcome IS NOT NULL"
+        for c in FIT_COLUMNS
+    )
+    + ") GROUP BY g, v, y",
+    3,
+)})
+"""
+
 _FIRST_ROUND_SQL = f"""
 WITH p AS ({KEPT_READINGS_SQL}),
 labels AS (SELECT DISTINCT y FROM p),

@@ -130,15 +130,23 @@ def fit_columns(
     columns: Sequence[str],
     label: str,
     *,
+    by: Sequence[str] = (),
     cast_label: bool = True,
     allow_min_cut: bool = True,
     max_classes: int = DEFAULT_MAX_CLASSES,
 ) -> GreedyFit:
-    """Fit several numeric columns against one label, each on its own rows."""
-    long = unpivot_columns(df, columns, label, cast_label=cast_label).where(F.col("label").isNotNull())
-    freq, labels = frequency_table(long, [FEATURE_KEY], max_classes=max_classes)
+    """Fit several numeric columns against one label, each on its own rows.
+
+    With ``by`` columns, every column is fitted within every group on its
+    own: the fit is keyed by ``(by..., feature)``, so all groups and columns
+    advance in the same rounds.
+    """
+    keep = list(by)
+    long = unpivot_columns(df, columns, label, keep=keep, cast_label=cast_label).where(F.col("label").isNotNull())
+    keys = [*keep, FEATURE_KEY]
+    freq, labels = frequency_table(long, keys, max_classes=max_classes)
     _require_rows(labels, ", ".join(columns))
-    return greedy_fit(freq, [FEATURE_KEY], len(labels), allow_min_cut=allow_min_cut, labels=labels)
+    return greedy_fit(freq, keys, len(labels), allow_min_cut=allow_min_cut, labels=labels)
 
 
 def boundaries_by_feature(cut_points: DataFrame, key: str = FEATURE_KEY) -> dict:

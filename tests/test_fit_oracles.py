@@ -21,6 +21,7 @@ FIT_CASES = [
     ("discretize_per_source", observations.discretize_per_source, observations.DISCRETIZE_PER_SOURCE_SQL),
     ("fit_per_month", observations.fit_per_month, observations.FIT_PER_MONTH_SQL),
     ("fit_each_column", observations.fit_each_column, observations.FIT_EACH_COLUMN_SQL),
+    ("fit_many_columns_per_source", observations.fit_many_columns_per_source, observations.FIT_MANY_COLUMNS_PER_SOURCE_SQL),
     ("fit_many_dense", vectors.fit_many_dense, vectors.FIT_MANY_DENSE_SQL),
     ("fit_many_embeddings", vectors.fit_many_embeddings, vectors.FIT_MANY_EMBEDDINGS_SQL),
     ("transform_many_embeddings", vectors.transform_many_embeddings, vectors.TRANSFORM_MANY_EMBEDDINGS_SQL),
