@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classbins.execution import DEFAULT_MAX_BROADCAST_ROWS
+from classbins.execution import DEFAULT_MAX_BROADCAST_ROWS, materialize
 from classbins.functions.binning import bin_id, bin_id_from_array
 
 # Most boundaries written into one plan as literals; a larger set table is
@@ -156,24 +156,28 @@ def apply_group_cut_points(
         joined = df.join(F.broadcast(sets), same_group(df, sets), "left").select(*[df[c] for c in df.columns], "_cuts")
     else:
         buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sizes = df.groupBy(*keys).count()
+        # Rows per group, written once: one scan of the input for the sizes.
+        sizes = materialize(df.groupBy(*keys).count())
         total = sizes.agg(F.sum("count")).first()[0] or 0
-        hot_keys = sizes.where(F.col("count") > total / buckets).select(
-            *[F.col(k).alias(n) for k, n in zip(keys, names)]
+        # Each hot group holds more than 1/buckets of the rows, so there are
+        # fewer than `buckets` of them and their table is safe to broadcast.
+        hot_keys = F.broadcast(
+            sizes.where(F.col("count") > total / buckets).select(*[F.col(k).alias(n) for k, n in zip(keys, names)])
         )
         on_names = [sets[n].eqNullSafe(hot_keys[n]) for n in names]
         hot = sets.join(hot_keys, on_names, "left_semi").withColumnRenamed("_cuts", "_hot")
-        cold = sets.join(hot_keys, on_names, "left_anti").withColumn("_cold_salt", F.lit(0))
         tagged = df.join(F.broadcast(hot), same_group(df, hot), "left").select(*[df[c] for c in df.columns], "_hot")
-        salted = tagged.withColumn(
-            "_salt", F.when(F.col("_hot").isNotNull(), (F.rand() * buckets).cast("int") + 1).otherwise(F.lit(0))
+        salt = F.when(F.col("_hot").isNotNull(), (F.rand() * buckets).cast("int") + 1).otherwise(F.lit(0))
+        # The group keys and the salt form one struct key. Compared field by
+        # field, the constant salt of the boundary side would be folded into
+        # a filter and the shuffle would partition on the group keys alone,
+        # sending a hot group's rows to one task. Struct fields that are NULL
+        # on both sides compare equal.
+        salted = tagged.withColumn("_row_key", F.struct(*[F.col(k).alias(n) for k, n in zip(keys, names)], salt.alias("_salt")))
+        cold = sets.join(hot_keys, on_names, "left_anti").select(
+            F.struct(*[F.col(n) for n in names], F.lit(0).alias("_salt")).alias("_set_key"), "_cuts"
         )
-        # Both sides descend from the boundary table, so columns are named, not
-        # taken from a side; every name here exists on one side only.
-        on = F.col("_salt") == F.col("_cold_salt")
-        for k, n in zip(keys, names):
-            on = on & F.col(k).eqNullSafe(F.col(n))
-        joined = salted.join(cold, on, "left").select(
+        joined = salted.join(cold, F.col("_row_key") == F.col("_set_key"), "left").select(
             *df.columns, F.coalesce(F.col("_hot"), F.col("_cuts")).alias("_cuts")
         )
     ids = F.when(F.col("_cuts").isNull(), F.lit(None).cast("int")).otherwise(
