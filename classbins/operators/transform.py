@@ -20,6 +20,8 @@ from classbins.functions.binning import bin_id, bin_id_from_array
 # Most boundaries written into one plan as literals; a larger set table is
 # joined as data instead.
 MAX_INLINE_BOUNDARIES = 10_000
+# Most boundaries in a per-group table that is broadcast (about 16 MB of doubles).
+MAX_BROADCAST_BOUNDARIES = 2_000_000
 
 
 def boundary_list(boundaries: DataFrame | Sequence[float]) -> list[float]:
@@ -122,6 +124,7 @@ def apply_group_cut_points(
     out_of_range: str = "error",
     output: str | None = None,
     max_broadcast_groups: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_boundaries: int = MAX_BROADCAST_BOUNDARIES,
 ) -> DataFrame:
     """Replace ``column`` (or add ``output``) with its bin id under its own group's boundaries.
 
@@ -130,7 +133,8 @@ def apply_group_cut_points(
     gets NULL. Every input row is kept, columns in order.
 
     Each group's boundaries are a short array. Up to ``max_broadcast_groups``
-    groups the array table is broadcast and no input row moves. Beyond that,
+    groups holding at most ``max_broadcast_boundaries`` boundaries in all, the
+    array table is broadcast and no input row moves. Beyond that,
     the rows are joined on the group key in a shuffle, except for hot groups
     (more than a partition's fair share of rows, so at most as many groups as
     shuffle partitions): their arrays are broadcast, and their rows carry a
@@ -151,8 +155,9 @@ def apply_group_cut_points(
             cond = cond & rows[k].eqNullSafe(side[n])
         return cond
 
-    n_groups = sets.limit(max_broadcast_groups + 1).count()
-    if n_groups <= max_broadcast_groups:
+    size = sets.agg(F.count(F.lit(1)), F.sum(F.size("_cuts"))).first()
+    n_groups, n_boundaries = size[0], size[1] or 0
+    if n_groups <= max_broadcast_groups and n_boundaries <= max_broadcast_boundaries:
         joined = df.join(F.broadcast(sets), same_group(df, sets), "left").select(*[df[c] for c in df.columns], "_cuts")
     else:
         buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -177,6 +177,7 @@ def test_group_boundaries_give_the_same_bins_broadcast_and_salted(spark):
     assert got[2000] == 1 and got[2001] == 2
     assert got[2002] is None and got[2003] is None
     assert run(max_broadcast_groups=0) == broadcast
+    assert run(max_broadcast_boundaries=5) == broadcast
     # The salt must stay part of the shuffle key, or a hot group meets one task.
     salted = apply_group_cut_points(df, "value", cuts, ["grp"], out_of_range="clamp", max_broadcast_groups=0)
     assert "hashpartitioning(_row_key" in salted._jdf.queryExecution().executedPlan().toString()
