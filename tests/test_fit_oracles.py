@@ -47,3 +47,21 @@ def test_fit_matches_sql(spark, data_root, name, job, sql):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     expected = con.execute(sql).fetchall()
     assert rows_of(job(spark, folder).collect()) == rows_of(expected)
+
+
+# Per-group and vector transforms on the tables with NULL groups, NULL
+# vectors, unlabelled rows and repeated keys.
+ODD_CASES = [
+    ("discretize_per_source", observations.discretize_per_source, observations.DISCRETIZE_PER_SOURCE_SQL),
+    ("fit_many_columns_per_source", observations.fit_many_columns_per_source, observations.FIT_MANY_COLUMNS_PER_SOURCE_SQL),
+    ("transform_many_embeddings", vectors.transform_many_embeddings, vectors.TRANSFORM_MANY_EMBEDDINGS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_transform_matches_sql_on_odd_tables(spark, data_root, name, job, sql):
+    folder = os.path.join(data_root, "odd")
+    con = duck(folder)
+    con.execute(f"CREATE VIEW embeddings AS SELECT * FROM read_parquet('{folder}/embeddings.parquet')")
+    expected = con.execute(sql).fetchall()
+    assert rows_of(job(spark, folder).collect()) == rows_of(expected)
