@@ -87,7 +87,6 @@ def upsert_cut_sets(store: VersionedTable, new_cuts: DataFrame, created_at) -> D
     gives the same table. Returns the stored table after the commit.
     """
     current = store.read()
-    refitted = [r.feature for r in new_cuts.select("feature").distinct().collect()]
     fresh = new_cuts.select(
         F.xxhash64(F.lit("fitted"), F.col("feature")).alias("set_id"),
         "feature",
@@ -95,7 +94,10 @@ def upsert_cut_sets(store: VersionedTable, new_cuts: DataFrame, created_at) -> D
         F.col("id").cast("int"),
         F.lit(created_at).cast(current.schema["created_at"].dataType if current is not None else "timestamp").alias("created_at"),
     )
-    kept = current.where(~F.col("feature").isin(refitted)) if current is not None else None
+    # The refitted features stay in Spark: an anti join drops their old sets
+    # however many features were refitted.
+    refitted = new_cuts.select("feature").distinct()
+    kept = current.join(refitted, "feature", "left_anti") if current is not None else None
     merged = fresh if kept is None else kept.select(*fresh.columns).unionByName(fresh)
     store.commit(merged)
     return store.read()
