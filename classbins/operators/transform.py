@@ -142,6 +142,8 @@ def apply_group_cut_points(
     landing in one task.
     """
     keys = list(keys)
+    if not keys:
+        raise ValueError("per-group boundaries need at least one group key; use apply_cut_points for one feature")
     # Group keys get fresh names on the boundary side, so a join with rows the
     # boundaries were fitted from is never a join of a column with itself.
     names = [f"_g{i}" for i in range(len(keys))]
