@@ -128,11 +128,12 @@ def nearest_neighbours(
     stored = distinct.mapInArrow(lambda b: _placed(b, tree, 0), schema).select("key", "vector", F.col("leaves")[0].alias("leaf"))
     stored = materialize(stored)
     sizes = stored.groupBy("leaf").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices"))
-    stored = stored.join(F.broadcast(sizes), "leaf").withColumn("slice", F.pmod(F.xxhash64("key"), F.col("slices")).cast("int"))
+    stored = stored.join(F.broadcast(sizes), "leaf").withColumn("slice", F.pmod(F.xxhash64("key"), F.col("slices")).cast("int")).select("key", "vector", "leaf", "slice")
     asked = rows.where(is_query).select("vector", F.col("vec_id").alias("query_id")).join(distinct, "vector").select("key", "query_id")
     wanted = distinct.join(asked.select("key").distinct(), "key").select("vector", "key").mapInArrow(lambda b: _placed(b, tree, visits), schema)
     wanted = wanted.select("key", "vector", F.explode("leaves").alias("leaf")).join(F.broadcast(sizes), "leaf")
     wanted = wanted.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    wanted = wanted.select(*[F.col(c).alias(c) for c in ("key", "vector", "leaf", "slice")])  # columns apart from those of stored
     found = wanted.groupBy("leaf", "slice").cogroup(stored.groupBy("leaf", "slice")).applyInArrow(
         lambda key, a, b: _nearest(key, a, b, k), "query long, key long, score double"
     )
