@@ -74,6 +74,8 @@ def best_bins(tree: Node, query: np.ndarray, visits: int) -> list[int]:
 def fit_tree(vectors: np.ndarray, k: int, recall: float) -> tuple[Node, int]:
     """The tree, and the number of leaves to visit for the wanted recall on the sample."""
     leaves: list[int] = []
+    if len(vectors) == 0:
+        return Node(leaf=0), 1
     tree = grow(vectors, np.random.default_rng(0), leaves)
     own = np.array([leaf_of(tree, v) for v in vectors])
     ranks = []
@@ -123,7 +125,7 @@ def nearest_neighbours(
     rows = materialize(rows.where(F.col("vec_id").isNotNull() & sound).withColumn("vector", F.transform("vector", lambda x: x + F.lit(0.0))))
     distinct = materialize(rows.groupBy("vector").agg(F.min("vec_id").alias("key")))
     sample = distinct.orderBy(F.xxhash64("key")).limit(SAMPLE).select("vector").toPandas()["vector"]
-    tree, visits = fit_tree(np.array(sample.tolist(), float).reshape(len(sample), -1), k, recall)
+    tree, visits = fit_tree(np.array(sample.tolist(), float), k, recall)
     schema = "vector array<double>, key long, leaves array<int>"
     stored = distinct.mapInArrow(lambda b: _placed(b, tree, 0), schema).select("key", "vector", F.col("leaves")[0].alias("leaf"))
     stored = materialize(stored)
