@@ -25,6 +25,7 @@ LEAST_CONTEXTS = 5
 LEAST_SHARE = 0.03  # contexts of a telling word, per toxic document
 LEAST_RATIO = 8
 MOST_GAIN = 12
+PADDING = bytes(32)  # zstandard stores inputs of a few bytes as they are
 MOST_WINDOWS = 5
 THRESHOLD = 0.5
 _UPPER, _LOWERED = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -58,7 +59,7 @@ class ToxicityModel:
                 known.clear()
             for i, (key, a, b) in enumerate(zip(distinct.tolist(), starts[at].tolist(), ends[at].tolist(), strict=True)):
                 if key not in known:
-                    window = b" %b " % data[a:b].tobytes()
+                    window = PADDING + b" %b " % data[a:b].tobytes()
                     known[key] = len(ordinary.compress(window)) - len(toxic.compress(window))
                 saved[i] = known[key]
             saved = np.clip(saved, 0, MOST_GAIN)[which]
@@ -71,11 +72,12 @@ class ToxicityModel:
 
 
 def _dictionaries(rows: DataFrame) -> ToxicityModel:
-    """Count contexts (the next word), not rows, so that copies of one text weigh no more than one."""
+    """A word counts by its documents or its contexts (next words), whichever are fewer, so neither copies nor one repetitive text weigh much."""
     words = F.split(F.translate("text", _UPPER, _LOWERED), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    pairs = rows.select("label", F.explode(F.arrays_zip(words.alias("word"), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))).alias("next"))).alias("pair"))
-    pairs = pairs.select("label", "pair.word", F.coalesce("pair.next", F.lit("")).alias("next")).where("word != ''").distinct()
-    counts = pairs.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
+    pairs = rows.select("doc_id", "label", F.explode(F.arrays_zip(words.alias("word"), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))).alias("next"))).alias("pair"))
+    pairs = pairs.select("doc_id", "label", "pair.word", F.coalesce("pair.next", F.lit("")).alias("next")).where("word != ''").distinct()
+    uses = [F.least(*[F.count_distinct(F.when(F.col("label") == c, F.col(x))) for x in ("doc_id", "next")]) for c in (1, 0)]
+    counts = pairs.groupBy("word").agg(uses[0].alias("toxic"), uses[1].alias("ordinary"))
     size = rows.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     ratio = (F.col("toxic") / max(size[0] or 0, 1)) / ((F.col("ordinary") + 0.5) / max(size[1] or 0, 1))
     telling = counts.where((F.col("toxic") >= max(LEAST_CONTEXTS, LEAST_SHARE * (size[0] or 0))) & (ratio >= LEAST_RATIO)).orderBy(F.desc("toxic"), "word").limit(DICTIONARY_WORDS)
