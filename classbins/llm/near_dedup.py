@@ -35,7 +35,7 @@ BATCH = 32
 MISS = 1e-6
 LEADER_PASSES = 2
 SLICE = 500
-_SEEDS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+_SEEDS = (mixed(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -54,12 +54,11 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each hash function over the set, in 32 bits."""
-    lowest = np.full(HASHES, 0xFFFFFFFFFFFFFFFF, np.uint64)
-    for at in range(0, len(shingles), 4096):
-        part = shingles[at : at + 4096]
-        for i in range(HASHES):
-            lowest[i] = min(lowest[i], (part * _SEEDS[i]).min())
-    return (mixed(lowest) >> np.uint64(32)).astype(np.uint32)
+    short = (mixed(shingles) >> np.uint64(32)).astype(np.uint32)
+    lowest = np.full(HASHES, 0xFFFFFFFF, np.uint32)
+    for at in range(0, len(short), 512):
+        np.minimum(lowest, (_SEEDS[:, None] * short[at : at + 512]).min(1), out=lowest)
+    return lowest
 
 
 def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
