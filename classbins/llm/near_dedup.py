@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classbins.execution import broadcast_if_small, materialize
+from classbins.execution import materialize
 from classbins.llm.components import components
 from classbins.llm.rows import keyed
 from classbins.llm.words import LOWER, SPACED, mixed, run_hashes, text_blocks, word_hashes, word_spans
@@ -141,7 +141,7 @@ def _compared(pairs: DataFrame, contents: DataFrame, percent: int, exact: bool)
     copies = leaders.select("a", F.lit(None).cast("long").alias("b"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
     wanted = members.select(F.col("b").alias("node"), "a", "b", "slice").unionAll(copies.select(F.col("a").alias("node"), "a", "b", "slice"))
     return (
-        contents.join(broadcast_if_small(wanted), "node")
+        contents.join(wanted, "node")
         .select("a", "b", "slice", "content")
         .repartition("a", "slice")
         .sortWithinPartitions("a", "slice", F.col("b").asc_nulls_first())
@@ -186,7 +186,7 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     signatures = nodes.select(F.col("doc_key").alias("node"), F.col("signature").alias("content"))
     texts = rows.select(F.col("doc_key").alias("node"), F.col("text").cast("binary").alias("content"))
     for round_ in range(LEADER_PASSES + 1):
-        likely = materialize(_compared(_candidates(buckets, round_), signatures, percent, exact=False))
+        likely = materialize(_compared(materialize(_candidates(buckets, round_)), signatures, percent, exact=False))
         found = found.unionAll(materialize(_compared(likely, texts, percent, exact=True)))
         groups = components(found)
         if round_ == LEADER_PASSES:
