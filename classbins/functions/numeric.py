@@ -34,7 +34,7 @@ def parse_decimal_text(col: Column) -> Column:
     forms the JVM parser would accept beyond plain decimals (``Infinity``,
     ``NaN``, hexadecimal or a trailing ``d``).
     """
-    s = F.trim(col.cast("string"))
+    s = F.btrim(col.cast("string"), F.lit(" \t\n\r\f\v"))
     parsed = F.when(s.rlike(DECIMAL_TEXT_PATTERN), s.try_cast("double"))
     return F.when(parsed == 0.0, F.lit(0.0)).otherwise(parsed)
 

@@ -33,7 +33,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classbins.execution import DEFAULT_MAX_BROADCAST_ROWS, materialize
+from classbins.execution import DEFAULT_MAX_BROADCAST_ROWS, join_groups, materialize
 from classbins.functions.scores import n_present, score_key, slot_diff, slot_sum, term, zeros
 from classbins.operators.prefix import RunningCounts, running_class_counts
 
@@ -132,7 +132,7 @@ def initial_state(counts: RunningCounts, classes: DataFrame | None = None) -> Da
     n = counts.n_slots
     groups = counts.groups
     if classes is not None:
-        groups = groups.join(classes.select(*keys, F.col("n_classes").alias("_k")), keys, "left")
+        groups = join_groups(groups, classes.select(*keys, F.col("n_classes").alias("_k")), keys, "left")
         k = F.coalesce(F.col("_k"), n_present(F.col("total"), n))
     else:
         k = n_present(F.col("total"), n)
@@ -193,7 +193,7 @@ def candidate_cuts(
     if n_groups * n <= DEFAULT_MAX_BROADCAST_ROWS:
         bins = F.broadcast(bins)
     value = F.col("value")
-    on = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_b_{k}") for k in keys])
+    on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys])
     inside = (F.col("bin_lo").isNull() | (value > F.col("bin_lo"))) & (value < F.col("bin_hi"))
     if not allow_min_cut:
         inside = inside & (value != F.col("min_value"))
@@ -248,9 +248,7 @@ def advance(
     cands = candidate_cuts(counts, state, n_groups=n_groups, allow_min_cut=allow_min_cut)
     best = best_by_score(cands, keys)
     # One row per group at most, so the winners can always travel to the state.
-    if n_groups <= DEFAULT_MAX_BROADCAST_ROWS:
-        best = F.broadcast(best)
-    s = state.join(best, keys, "left")
+    s = join_groups(state, best, keys, "left", broadcast=n_groups <= DEFAULT_MAX_BROADCAST_ROWS)
     ran = F.col("active") & F.col("best").isNotNull()
     accepted = F.coalesce(ran & (score_key(F.col("best.score")) > score_key(F.col("score"))), F.lit(False))
     s = s.withColumn("_ran", ran).withColumn("_accepted", accepted)

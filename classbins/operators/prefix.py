@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from classbins.execution import DEFAULT_MAX_BROADCAST_ROWS, materialize
+from classbins.execution import DEFAULT_MAX_BROADCAST_ROWS, join_groups, materialize
 
 
 @dataclass
@@ -44,9 +44,8 @@ class RunningCounts:
     def table(self) -> DataFrame:
         """(keys..., value, counts, below): a map-side join of the slices with their offsets."""
         offsets = self.offsets.select(*self.keys, "_part", "_offset")
-        offsets = F.broadcast(offsets) if self.n_slices <= DEFAULT_MAX_BROADCAST_ROWS else offsets
         n = self.n_slots
-        return self.local.join(offsets, [*self.keys, "_part"]).select(
+        return join_groups(self.local, offsets, [*self.keys, "_part"], broadcast=self.n_slices <= DEFAULT_MAX_BROADCAST_ROWS).select(
             *self.keys,
             "value",
             "counts",

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from classbins.execution import join_groups
 from classbins.functions.binning import bin_id
 from classbins.functions.scores import n_present, score_key, slot_sum, term
 from classbins.operators.fit import GreedyFit, best_by_score, candidate_cuts, initial_state
@@ -80,7 +81,7 @@ def best_cut(counts: RunningCounts, keys: Sequence[str], cands: DataFrame) -> Da
     best = best_by_score(cands, keys)
     groups = counts.groups.select(*keys, "n_values", "total")
     n = counts.n_slots
-    joined = best.join(groups, list(keys))
+    joined = join_groups(best, groups, keys)
     accepted = (
         (score_key(F.col("best.score")) > F.lit(0.0))
         & (n_present(F.col("total"), n) >= 2)
@@ -96,7 +97,7 @@ def split_bin(counts: RunningCounts, keys: Sequence[str], cands: DataFrame) -> D
         "_rank",
         F.row_number().over(Window.partitionBy(*keys).orderBy(score_key(F.col("score")).desc(), F.col("value").asc())),
     )
-    top = ranked.where(F.col("_rank") == 1).join(counts.groups.select(*keys, "min_value", "max_value"), list(keys))
+    top = join_groups(ranked.where(F.col("_rank") == 1), counts.groups.select(*keys, "min_value", "max_value"), keys)
     lower = top.select(
         *keys,
         F.lit(1).alias("bin_id"),

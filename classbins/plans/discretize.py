@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classbins.execution import broadcast_if_small
+from classbins.execution import broadcast_if_small, materialize
 from classbins.functions.binning import bin_id, bin_id_from_array
 from classbins.operators.fit import GreedyFit, greedy_fit
 from classbins.operators.frequencies import (
@@ -225,12 +225,13 @@ def _transform_by_join(
     model = boundaries.groupBy(F.col(FEATURE_KEY).alias("_feature")).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("id", "cut_point"))), lambda e: e["cut_point"]).alias("_cuts")
     )
-    with_id = df.withColumn("_row", F.monotonically_increasing_id())
+    # the row ids are written once, as both sides of the regrouping read them
+    with_id = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
     exploded = with_id.select("_row", F.posexplode(entries).alias("_pos", "_e")).select(
         "_row", "_pos", F.col("_e.feature").alias("_feature"), F.col("_e.value").alias("_value")
     )
     binned = exploded.join(broadcast_if_small(model), "_feature", "left").select(
-        "_row", "_pos", bin_id_from_array(F.col("_value"), F.col("_cuts"), out_of_range).alias("_bin")
+        "_row", "_pos", F.when(F.col("_cuts").isNotNull(), bin_id_from_array(F.col("_value"), F.col("_cuts"), out_of_range)).alias("_bin")
     )
     gathered = binned.groupBy("_row").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("_pos", "_bin"))), lambda e: e["_bin"]).alias("_bins")
@@ -252,7 +253,8 @@ def transform_dense(
 ) -> DataFrame:
     """Add ``output``: the bin id of every vector element under its feature's boundaries.
 
-    A NULL vector gives NULL. A model of at most ``max_inline_boundaries``
+    A NULL vector gives NULL, and so does an element without boundaries;
+    vectors may differ in length. A model of at most ``max_inline_boundaries``
     boundaries is written into the plan as comparison chains; a larger one is
     applied through a join.
     """
@@ -262,10 +264,13 @@ def transform_dense(
         return _transform_by_join(df, boundaries, entries, vector, output, out_of_range)
     width = max(per_feature) + 1 if per_feature else 0
     elements = [
-        bin_id(F.col(vector)[j], per_feature[j], out_of_range) if j in per_feature else F.lit(None).cast("int")
+        bin_id(F.get(F.col(vector), F.lit(j)), per_feature[j], out_of_range) if j in per_feature else F.lit(None).cast("int")
         for j in range(width)
     ]
-    return df.withColumn(output, F.when(F.col(vector).isNotNull(), F.array(*elements)))
+    size = F.size(F.col(vector))
+    beyond = F.array_repeat(F.lit(None).cast("int"), F.greatest(size - width, F.lit(0)))
+    bins = F.slice(F.concat(F.array(*elements).cast("array<int>"), beyond), F.lit(1), F.greatest(size, F.lit(0)))
+    return df.withColumn(output, F.when(F.col(vector).isNotNull(), bins))
 
 
 def fit_sparse(
@@ -322,5 +327,5 @@ def transform_sparse(
         pairs = F.transform(entries, lambda e: F.struct(e["i"].alias("feature"), e["v"].alias("value")))
         return _transform_by_join(df, boundaries, pairs, indices, output)
     cuts = _cuts_literal(per_feature)
-    bins = F.transform(entries, lambda e: bin_id_from_array(e["v"], F.element_at(cuts, e["i"] + 1)))
+    bins = F.transform(entries, lambda e: F.when(F.size(F.get(cuts, e["i"])) > 0, bin_id_from_array(e["v"], F.get(cuts, e["i"]))))
     return df.withColumn(output, bins)

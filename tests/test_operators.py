@@ -131,6 +131,28 @@ def test_large_models_are_applied_through_a_join(spark):
     assert a == b
 
 
+def test_vector_transforms_agree_on_shuffled_rows_of_any_length(spark):
+    from classbins.plans.discretize import transform_dense
+
+    vectors = F.transform(F.sequence(F.lit(0), (F.col("id") % 4).cast("int")), lambda j: (F.col("id") * 7 % 100 + j).cast("double"))
+    rows = spark.range(4000).repartition(16).select("id", vectors.alias("features"))
+    cuts = spark.createDataFrame([(f, float(c), i) for f in (0, 2) for i, c in enumerate((0, 30, 60, 110))], "feature int, cut_point double, id int")
+    inline = {r.id: r.bins for r in transform_dense(rows, cuts).collect()}
+    assert inline == {r.id: r.bins for r in transform_dense(rows, cuts, max_inline_boundaries=0).collect()}
+    assert inline[0] == [1] and inline[7] == [2, None, 2, None]
+
+
+def test_a_null_group_is_split_like_any_other(spark):
+    from classbins import fit_cut_points
+
+    values = [(float(v), label) for v, label in ((1, 0), (2, 0), (3, 0), (4, 1), (5, 1), (6, 1))]
+    rows = spark.createDataFrame([(g, *v) for g in ("a", None) for v in values], "g string, x double, y int")
+    found: dict = {}
+    for r in fit_cut_points(rows, "x", "y", by=["g"]).cut_points.orderBy("id").collect():
+        found.setdefault(r.g, []).append(r.cut_point)
+    assert found == {"a": [1.0, 3.0, 6.0], None: [1.0, 3.0, 6.0]}
+
+
 def test_boundary_sets_give_the_same_bins_inline_broadcast_and_salted(spark):
     rows = spark.createDataFrame(
         [(i, "qty", float(i % 60)) for i in range(200)] + [(999, "qty", None)], "obs int, feature string, value double"
