@@ -9,8 +9,9 @@ template and are no main text, nor is anything in menus, forms, adverts and the
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from difflib import SequenceMatcher
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -21,7 +22,6 @@ from classbins.execution import materialize
 
 SAMPLE_PAGES = 8
 LEAST_PAGES = 4
-WRAPPER_BLOCKS = 400
 # elements that hold no main text, and words that name such places in class and id attributes
 ASIDE = {"head", "title", "nav", "footer", "aside", "form", "button", "select", "textarea", "script", "style", "noscript", "template", "svg", "iframe", "dialog"}
 NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu nav navbar newsletter notice popup promo related share sidebar social sponsored subscribe".split())
@@ -85,18 +85,53 @@ def page_blocks(html: str | None) -> list[Block]:
     return parser.blocks
 
 
-def generalised(wrapper: Wrapper, page: Wrapper) -> Wrapper:
-    """The wrapper that also matches ``page``: (path, text or None for a slot, optional)."""
-    out: Wrapper = []
-    matcher = SequenceMatcher(None, [w[0] for w in wrapper], [p[0] for p in page], autojunk=False)
-    for kind, a, b, c, d in matcher.get_opcodes():
-        if kind == "equal":
-            out += [(w[0], w[1] if w[1] == p[1] else None, w[2]) for w, p in zip(wrapper[a:b], page[c:d], strict=True)]
-        else:
-            out += [(path, text, True) for path, text, _ in wrapper[a:b] + page[c:d]]
+def _numbered(keys: list) -> list:
+    """Each key with the number of equal keys before it."""
+    seen: Counter = Counter()
+    out = []
+    for key in keys:
+        out.append((key, seen[key]))
+        seen[key] += 1
     return out
 
 
+def _matched(left: list, right: list, unique: bool) -> list[tuple[int, int]]:
+    """The longest rising sequence of places with equal keys; the n-th of equal keys meets the n-th."""
+    if unique:
+        once = {k for k, n in Counter(left).items() if n == 1} & {k for k, n in Counter(right).items() if n == 1}
+    places = {key: j for j, key in enumerate(_numbered(right)) if not unique or key[0] in once}
+    pairs = [(i, places[key]) for i, key in enumerate(_numbered(left)) if key in places]
+    ends, heads, before = [], [], []  # last place and pair of the best sequence of each length
+    for n, (_, j) in enumerate(pairs):
+        length = bisect_left(ends, j)
+        before.append(heads[length - 1] if length else -1)
+        ends[length:length + 1], heads[length:length + 1] = [j], [n]
+    out, n = [], heads[-1] if heads else -1
+    while n >= 0:
+        out.append(pairs[n])
+        n = before[n]
+    return out[::-1]
+
+
+def generalised(wrapper: Wrapper, page: Wrapper, step: int = 0) -> Wrapper:
+    """The wrapper that also matches ``page``: (path, text or None for a slot, optional).
+
+    Equal blocks that are unique on both sides are matched first, then other equal blocks between
+    them, then blocks with one path, so the cost hardly exceeds the length of the pages.
+    """
+    if step == 3 or not wrapper or not page:
+        return [(path, text, True) for path, text, _ in wrapper + page]
+    width = 1 if step == 2 else 2
+    out: Wrapper = []
+    i = j = 0
+    for a, b in _matched([w[:width] for w in wrapper], [p[:width] for p in page], step == 0):
+        path, text, optional = wrapper[a]
+        out += generalised(wrapper[i:a], page[j:b], step + 1)
+        out.append((path, text if text == page[b][1] else None, optional))
+        i, j = a + 1, b + 1
+    return out + generalised(wrapper[i:], page[j:], step + 1)
+
+
 def folded(blocks: list[Block]) -> Wrapper:
     """A page as a wrapper; differing neighbours with one path become a repeated group with a slot."""
     out: Wrapper = []
@@ -105,14 +140,14 @@ def folded(blocks: list[Block]) -> Wrapper:
             out[-1] = (path, text if out[-1][1] == text else None, False)
         else:
             out.append((path, text, False))
-    return out[:WRAPPER_BLOCKS]
+    return out
 
 
 def _infer(key: tuple, pages: pa.Table) -> pa.Table:
     wrapper: Wrapper | None = None
     for html in pages["html"].to_pylist():
         page = folded(page_blocks(html))
-        wrapper = page if wrapper is None else generalised(wrapper, page)[: 2 * WRAPPER_BLOCKS]
+        wrapper = page if wrapper is None else generalised(wrapper, page)
     fixed = sorted({f"{path}\n{text}" for path, text, optional in wrapper or [] if text is not None and not optional})
     return pa.table({"host": pa.array([key[0].as_py()], pa.string()), "fixed": pa.array([fixed], pa.list_(pa.string()))})
 

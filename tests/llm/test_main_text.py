@@ -17,3 +17,16 @@ def test_articles_without_template(spark):
     assert got[3] == "Head 3 & more\nFirst 3\nSecond 3"
     assert got[10] == "Head 10 & more\nFirst 10\nSecond 10\nAll rights reserved"
     assert (got[11], got[12], got[13], len(got)) == ("", "", "plain <text", 10)
+
+
+def _texts(spark, pages):
+    rows = [(i, f"https://{host}.example.com/{i}", f"<body><div>{html}</div></body>") for i, (host, html) in enumerate(pages)]
+    return [r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_closing_notice_below_a_long_page(spark):
+    sizes = [2, 3, 600, 2, 4, 3]
+    pages = ["".join(f"<h3>Head {i} {n}</h3><p>Text {i} {n}</p>" for n in range(size)) + "<h4>All rights reserved</h4>" for i, size in enumerate(sizes)]
+    got = _texts(spark, [("a", page) for page in pages])
+    assert [text.count("\n") + 1 for text in got] == [2 * size for size in sizes]
+    assert "reserved" not in "".join(got)
