@@ -1,9 +1,9 @@
 """Extracts the main text of web pages with wrappers inferred from pages of one host.
 
 A wrapper is a union-free expression over a page's blocks: aligning the block streams of two pages
-of a host turns blocks that only one has into optional ones, runs of equal blocks into repeated
-groups, and differing texts into slots. Texts that stay the same on all pages belong to the
-template and are no main text, nor is anything in menus, forms, adverts and the like.
+of a host turns blocks that only one has into optional ones, and differing texts into slots. Texts
+that stay the same on all pages belong to the template and are no main text, nor is anything in
+menus, forms, adverts and the like.
 """
 
 from __future__ import annotations
@@ -132,21 +132,10 @@ def generalised(wrapper: Wrapper, page: Wrapper, step: int = 0) -> Wrapper:
     return out + generalised(wrapper[i:], page[j:], step + 1)
 
 
-def folded(blocks: list[Block]) -> Wrapper:
-    """A page as a wrapper; differing neighbours with one path become a repeated group with a slot."""
-    out: Wrapper = []
-    for path, text, _, _ in blocks:
-        if out and out[-1][0] == path:
-            out[-1] = (path, text if out[-1][1] == text else None, False)
-        else:
-            out.append((path, text, False))
-    return out
-
-
 def _infer(key: tuple, pages: pa.Table) -> pa.Table:
     wrapper: Wrapper | None = None
     for html in pages["html"].to_pylist():
-        page = folded(page_blocks(html))
+        page = [(path, text, False) for path, text, _, _ in page_blocks(html)]
         wrapper = page if wrapper is None else generalised(wrapper, page)
     fixed = sorted({f"{path}\n{text}" for path, text, optional in wrapper or [] if text is not None and not optional})
     return pa.table({"host": pa.array([key[0].as_py()], pa.string()), "fixed": pa.array([fixed], pa.list_(pa.string()))})

@@ -30,3 +30,8 @@ def test_closing_notice_below_a_long_page(spark):
     got = _texts(spark, [("a", page) for page in pages])
     assert [text.count("\n") + 1 for text in got] == [2 * size for size in sizes]
     assert "reserved" not in "".join(got)
+
+
+def test_constant_items_side_by_side_are_template(spark):
+    page = "<ul><li>Home</li><li>About</li><li>Contact</li></ul><p>First {0}</p><p>Second {0}</p><p>Write to us</p><p>Call us</p>"
+    assert _texts(spark, [("a", page.format(i)) for i in range(6)]) == [f"First {i}\nSecond {i}" for i in range(6)]
