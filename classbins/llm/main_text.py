@@ -2,8 +2,9 @@
 
 A wrapper is a union-free expression over a page's blocks: aligning the block streams of two pages
 of a host turns blocks that only one has into optional ones, and differing texts into slots. Texts
-that stay the same on all pages belong to the template and are no main text, nor is anything in
-menus, forms, adverts and the like.
+that stay the same on all these pages are then looked for on every other page of the host. Those
+that hardly any page lacks belong to the template and are no main text, nor is anything in menus,
+forms, adverts and the like.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from classbins.execution import materialize
+from classbins.execution import broadcast_if_small, materialize
 
 SAMPLE_PAGES = 8
 LEAST_PAGES = 4
+MOST_WITHOUT = 0.01  # share of a host's pages, such as error pages, that may lack a template text
 # elements that hold no main text, and words that name such places in class and id attributes
 ASIDE = {"head", "title", "nav", "footer", "aside", "form", "button", "select", "textarea", "script", "style", "noscript", "template", "svg", "iframe", "dialog"}
 NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu nav navbar newsletter notice popup promo related share sidebar social sponsored subscribe".split())
@@ -141,22 +143,28 @@ def _infer(key: tuple, pages: pa.Table) -> pa.Table:
     return pa.table({"host": pa.array([key[0].as_py()], pa.string()), "fixed": pa.array([fixed], pa.list_(pa.string()))})
 
 
-def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The main text of each page in parts, the place in ``fixed`` of parts that may be template (else -1), and the places the page lacks."""
     for batch in batches:
-        texts = []
+        parts, items, lacking = [], [], []
         for html, fixed in zip(batch["html"], batch["fixed"], strict=True):
-            template = set(fixed.as_py() or ())
-            blocks = [b for b in page_blocks(html.as_py()) if not b[2]]
+            places = {key: n for n, key in enumerate(fixed.as_py() or ())}
+            blocks = page_blocks(html.as_py())
+            lacking.append(sorted(set(places.values()) - {places.get(f"{path}\n{text}") for path, text, _, _ in blocks}))
+            blocks = [b for b in blocks if not b[2]]
             if any(b[3] for b in blocks):
                 blocks = [b for b in blocks if b[3]]
-            texts.append("\n".join(text for path, text, _, _ in blocks if f"{path}\n{text}" not in template))
-        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
+            parts.append([text for _, text, _, _ in blocks])
+            items.append([places.get(f"{path}\n{text}", -1) for path, text, _, _ in blocks])
+        found = [pa.array(parts, pa.list_(pa.string())), pa.array(items, pa.list_(pa.int32())), pa.array(lacking, pa.list_(pa.int32()))]
+        yield pa.RecordBatch.from_arrays([*[batch[c] for c in ("page_id", "url", "host", "content")], *found], ["page_id", "url", "host", "content", "parts", "items", "lacking"])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every page; NULL and empty pages have an empty text.
 
-    A host's wrapper is inferred from ``SAMPLE_PAGES`` different pages, drawn by a hash. Hosts with
+    A host's wrapper is inferred from ``SAMPLE_PAGES`` different pages, drawn by a hash. Its fixed
+    texts are removed unless more than ``MOST_WITHOUT`` of all different pages lack them. Hosts with
     fewer than ``LEAST_PAGES``, and pages without a host, are read without a template.
     """
     rows = pages.select("page_id", "url", "html", F.lower(F.regexp_extract("url", r"^[A-Za-z]+://([^/?#]+)", 1)).alias("host"))
@@ -166,7 +174,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     enough = drawn.groupBy("host").agg(F.collect_list("content").alias("contents")).where(F.size("contents") >= LEAST_PAGES)
     sample = rows.join(enough, "host").where(F.array_contains("contents", F.xxhash64("html"))).select("host", "html").distinct()
     wrappers = materialize(sample.groupBy("host").applyInArrow(_infer, "host string, fixed array<string>")).where(F.size("fixed") > 0)
-    return rows.join(wrappers, "host", "left").select("page_id", "url", "html", "fixed").mapInArrow(_extract, "page_id long, url string, text string")
+    content = F.when(F.col("html") != "", F.xxhash64("html")).alias("content")
+    pages = rows.join(wrappers, "host", "left").select("page_id", "url", "host", content, "html", "fixed")
+    pages = materialize(pages.mapInArrow(_read, "page_id long, url string, host string, content long, parts array<string>, items array<int>, lacking array<int>"))
+    known = pages.where("content is not null")
+    sizes = known.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    without = known.select("host", "content", F.explode("lacking").alias("item")).distinct().groupBy("host", "item").agg(F.count("*").alias("without"))
+    refuted = without.join(sizes, "host").where(F.col("without") > MOST_WITHOUT * F.col("pages")).groupBy("host").agg(F.collect_set("item").alias("refuted"))
+    kept = F.zip_with("parts", "items", lambda part, item: F.when((item < 0) | F.coalesce(F.array_contains("refuted", item), F.lit(False)), part))
+    return pages.join(broadcast_if_small(refuted), "host", "left").select("page_id", "url", F.array_join(kept, "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,3 +35,9 @@ def test_closing_notice_below_a_long_page(spark):
 def test_constant_items_side_by_side_are_template(spark):
     page = "<ul><li>Home</li><li>About</li><li>Contact</li></ul><p>First {0}</p><p>Second {0}</p><p>Write to us</p><p>Call us</p>"
     assert _texts(spark, [("a", page.format(i)) for i in range(6)]) == [f"First {i}\nSecond {i}" for i in range(6)]
+
+
+def test_common_headings_stay(spark):
+    """One page in twenty lacks the heading, which many samples of a host's pages do not show."""
+    pages = [(f"h{host}", f"<h2>Site {host}</h2>{'<h3>Summary</h3>' if i else ''}<p>Text {host} {i}</p>") for host in range(30) for i in range(20)]
+    assert _texts(spark, pages) == [("Summary\n" if i else "") + f"Text {host} {i}" for host in range(30) for i in range(20)]
