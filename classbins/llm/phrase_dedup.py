@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
@@ -125,12 +126,21 @@ def _held_earlier(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
         seen_in, last = first[own][at_first], phrases[-1]
 
 
+def _cuts(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes from the first to the last word of each run; the white space around a run is not part of it."""
+    if len(starts) == 0:
+        return starts, ends
+    spans = np.array([word.span() for word in re.finditer(rb"\S+", text)], np.int64)
+    return spans[starts, 0], spans[ends - 1, 1]
+
+
 def _kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch["text"].fill_null("").cast(pa.large_binary())
-        counts, kept, firsts, lasts = [], [], [], []
+        counts, kept, firsts, lasts, cuts = [], [], [], [], []
         for i in range(batch.num_rows):
-            words, spans = texts[i].as_py().split(), batch["spans"][i]
+            text, spans = texts[i].as_py(), batch["spans"][i]
+            words = text.split()
             starts, ends = merged(spans.values.to_numpy() if spans.is_valid else None)
             at, parts = 0, []
             for a, b in zip(starts.tolist(), ends.tolist(), strict=True):
@@ -140,14 +150,21 @@ def _kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(b" ".join(parts + words[at:]))
             firsts.append(starts)
             lasts.append(ends)
+            cuts.append(_cuts(text, starts, ends))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_key"], batch["doc_id"], pa.array(counts, pa.int64()), pa.array(firsts, pa.list_(pa.int64())), pa.array(lasts, pa.list_(pa.int64())), pa.array(kept, pa.binary()).cast(pa.string())],
-            ["doc_key", "doc_id", "n_words", "starts", "ends", "kept"],
+            [
+                batch["doc_key"],
+                batch["doc_id"],
+                pa.array(counts, pa.int64()),
+                *[pa.array(places, pa.list_(pa.int64())) for places in (firsts, lasts, [c[0] for c in cuts], [c[1] for c in cuts])],
+                pa.array(kept, pa.binary()).cast(pa.string()),
+            ],
+            ["doc_key", "doc_id", "n_words", "starts", "ends", "byte_starts", "byte_ends", "kept"],
         )
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW) -> DataFrame:
-    """Per row: doc_key, doc_id, n_words, starts and ends (in words) of the removed runs, and kept, the remaining words.
+    """Per row: doc_key, doc_id, n_words, starts and ends of the removed runs in words and in bytes, and kept, the remaining words.
 
     Words are separated by ASCII white space. A word is removed if ``window`` consecutive words
     around it also occur in a text with a smaller id; passages are judged on the input. NULL and
@@ -170,7 +187,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         .mapInArrow(lambda b: _held_earlier(b, window), "doc_key long, first long, last long")
     )
     return with_spans(rows, gone).select("doc_key", "doc_id", "text", "spans").mapInArrow(
-        _kept, "doc_key long, doc_id long, n_words long, starts array<long>, ends array<long>, kept string"
+        _kept, "doc_key long, doc_id long, n_words long, starts array<long>, ends array<long>, byte_starts array<long>, byte_ends array<long>, kept string"
     )
 
 

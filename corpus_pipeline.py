@@ -32,10 +32,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without passages that an earlier one holds; texts that lose nothing stay as they are."""
-    changed = remove_repeated_passages(docs).where(F.size("starts") > 0).select("doc_key", "kept").dropDuplicates(["doc_key"])
-    text = F.coalesce("kept", "text")
-    rows = _keyed_rows(docs).join(changed, "doc_key", "left").withColumn("text", text).where("kept is null or kept != ''")
+    """The documents without passages that an earlier one holds; all other text stays as it is, line breaks included."""
+    found = remove_repeated_passages(docs).where(F.size("starts") > 0)
+    changed = found.select("doc_key", "byte_starts", "byte_ends", (F.col("kept") == "").alias("emptied")).dropDuplicates(["doc_key"])
+    edges = F.concat(F.array(F.lit(0).cast("long")), "byte_ends"), F.concat("byte_starts", F.array(F.octet_length("text").cast("long")))
+    parts = F.zip_with(*edges, lambda a, b: F.substring(F.col("text").cast("binary"), (a + 1).cast("int"), (b - a).cast("int")).cast("string"))
+    text = F.when(F.col("emptied").isNull(), F.col("text")).otherwise(F.array_join(parts, ""))
+    rows = _keyed_rows(docs).join(changed, "doc_key", "left").where("emptied is null or not emptied").withColumn("text", text)
     return rows.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

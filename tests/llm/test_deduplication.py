@@ -9,6 +9,7 @@ import pytest
 
 from classbins.llm.phrase_dedup import remove_repeated_passages
 from classbins.llm.suffix_dedup import remove_repeated_strings
+from corpus_pipeline import without_repeated_passages
 from tests.llm.rows import documents, random_docs
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -61,3 +62,12 @@ def test_repeated_passages_match_brute_force(spark, seed):
 def test_empty_tables_give_no_rows(spark):
     assert remove_repeated_strings(documents(spark, [])).count() == 0
     assert remove_repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_text_around_a_removed_passage_keeps_its_layout(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    texts = [passage, f"Élan:\n\n  first  line\n\n{passage}\n\n\tlast\nline\n", f"\n{passage} ", "two\n lines"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in without_repeated_passages(spark, docs, "").collect()}
+    left = texts[1].replace(passage, "")
+    assert got == {0: (passage, len(passage)), 1: (left, len(left)), 3: (texts[3], len(texts[3]))}
