@@ -14,8 +14,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scores are ranked and compared after rounding to this many decimals, so that
-# mathematically equal scores that differ in the last bits tie.
+# Scores are ranked and compared after rounding to this many decimals.
 SCORE_DECIMALS = 9
 
 
@@ -52,9 +51,39 @@ def term(arr: Column, n: int) -> Column:
     return F.when(total > 0, top * top / total.cast("double"))
 
 
-def score_key(score: Column) -> Column:
-    """The rounded score used for ranking candidates and for the accept test."""
-    return F.round(score, SCORE_DECIMALS)
+# Exact scores are whole numbers of this many parts of 1, as decimals: doubles
+# cannot hold nine decimals of a large count.
+PARTS = 10**15
+
+
+def _floor_ratio(a: Column, b: Column) -> Column:
+    """The whole part of ``a / b`` for whole decimals; the quotient of a multiple is exact."""
+    return ((a - a % b) / b).cast("decimal(28,0)")
+
+
+def exact_term(top: Column, total: Column) -> Column:
+    """``top^2 / total`` in parts of 1, cut below the last part; counts up to 2^63."""
+    top, total = top.cast("decimal(19,0)"), total.cast("decimal(19,0)")
+    square = top * top
+    whole, rest = _floor_ratio(square, total).cast("decimal(19,0)"), (square % total).cast("decimal(19,0)")
+    return (whole * F.lit(PARTS).cast("decimal(16,0)") + _floor_ratio(rest * F.lit(PARTS).cast("decimal(16,0)"), total)).cast("decimal(38,0)")
+
+
+def score_key(terms: Column, n_bins: Column) -> Column:
+    """The mean of ``n_bins`` exact terms, given their sum, as a whole number of 10^-9 parts rounded half up.
+
+    Candidates are ranked and accepted by this number, so mathematically equal
+    scores tie whatever the size of the counts. Every term may lack up to one
+    part, which adding ``n_bins`` parts makes good.
+    """
+    unit = (n_bins.cast("decimal(10,0)") * F.lit(PARTS // 10**SCORE_DECIMALS).cast("decimal(7,0)")).cast("decimal(18,0)")
+    shifted = (terms + F.floor(unit / 2).cast("decimal(18,0)") + n_bins.cast("decimal(10,0)")).cast("decimal(38,0)")
+    return _floor_ratio(shifted, unit)
+
+
+def mean_term(terms: Column, n_bins: Column) -> Column:
+    """The score itself, as a double."""
+    return terms.cast("double") / F.lit(float(PARTS)) / n_bins
 
 
 def n_present(arr: Column, n: int) -> Column:

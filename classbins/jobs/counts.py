@@ -28,12 +28,11 @@ def fit_from_frequencies(spark: SparkSession, root: str) -> DataFrame:
     Each feature's class count is the length of its count arrays; values whose
     summed counts are all zero do not exist.
     """
-    merged = freqs.merge_frequency_tables(value_counts(spark, root), ["feature"])
-    widths = merged.groupBy("feature").agg(F.max(F.size("counts")).cast("int").alias("n_classes"))
-    n_slots = merged.agg(F.max(F.size("counts"))).first()[0] or 1
-    freq = freqs.pad_counts(merged, n_slots)
-    fit = greedy_fit(freq, ["feature"], n_slots, classes=widths)
-    return fit.cut_points.select("feature", "cut_point", "id")
+    partial = value_counts(spark, root)
+    widths = partial.groupBy("feature").agg(F.max(F.size("counts")).alias("n_classes"))
+    slots = partial.select("feature", "value", F.posexplode("counts").alias("label", "n")).where("n > 0")
+    counts = slots.groupBy("feature", "value", "label").agg(F.sum("n").alias("n"))
+    return greedy_fit(counts, ["feature"], classes=widths).cut_points.select("feature", "cut_point", "id")
 
 
 def cut_point_table(spark: SparkSession, root: str) -> DataFrame:

@@ -47,9 +47,8 @@ def _reading_frequencies(spark: SparkSession, root: str) -> tuple[DataFrame, lis
     return freqs.frequency_table(_reading_pairs(spark, root), [KEY])
 
 
-def _reading_fit(spark: SparkSession, root: str, max_rounds: int | None = None) -> tuple[GreedyFit, list]:
-    freq, labels = _reading_frequencies(spark, root)
-    return greedy_fit(freq, [KEY], len(labels), max_rounds=max_rounds), labels
+def _reading_fit(spark: SparkSession, root: str, max_rounds: int | None = None) -> GreedyFit:
+    return greedy_fit(freqs.class_counts(_reading_pairs(spark, root), [KEY]), [KEY], max_rounds=max_rounds)
 
 
 def frequency_table(spark: SparkSession, root: str) -> DataFrame:
@@ -89,13 +88,13 @@ def approx_distinct_values(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_cut_points(spark: SparkSession, root: str) -> DataFrame:
     """Boundaries of reading that best separate the outcomes."""
-    fit, _ = _reading_fit(spark, root)
+    fit = _reading_fit(spark, root)
     return fit.cut_points.select("cut_point", "id")
 
 
 def fit_rounds(spark: SparkSession, root: str) -> DataFrame:
     """Every round of the reading fit: chosen cut, score and whether it was accepted."""
-    fit, _ = _reading_fit(spark, root)
+    fit = _reading_fit(spark, root)
     return fit.rounds.select(F.col("round").cast("int"), "cut", "score", "accepted")
 
 
@@ -107,20 +106,21 @@ def discretize(spark: SparkSession, root: str) -> DataFrame:
 
 def values_in_bin(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct reading with its class counts and the fitted bin holding it."""
-    fit, _ = _reading_fit(spark, root)
-    return scoring.values_in_bin(fit.counts.local, boundary_list(fit.cut_points))
+    fit = _reading_fit(spark, root)
+    freq = freqs.count_arrays(fit.class_counts, [], freqs.class_labels(fit.class_counts))
+    return scoring.values_in_bin(freq, boundary_list(fit.cut_points))
 
 
 def bin_class_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each outcome in each fitted bin of reading (the quanta matrix)."""
-    fit, labels = _reading_fit(spark, root)
-    return scoring.bin_class_counts(fit.counts.local, boundary_list(fit.cut_points), labels)
+    fit = _reading_fit(spark, root)
+    return scoring.bin_class_counts(fit.class_counts, boundary_list(fit.cut_points))
 
 
 def bin_scores(spark: SparkSession, root: str) -> DataFrame:
     """Rows, largest class count and term of each fitted bin, with the mean term."""
-    fit, labels = _reading_fit(spark, root)
-    quanta = scoring.bin_class_counts(fit.counts.local, boundary_list(fit.cut_points), labels)
+    fit = _reading_fit(spark, root)
+    quanta = scoring.bin_class_counts(fit.class_counts, boundary_list(fit.cut_points))
     return scoring.bin_scores(quanta)
 
 
@@ -156,7 +156,7 @@ def split_bin(spark: SparkSession, root: str) -> DataFrame:
 
 def best_cut_per_bin(spark: SparkSession, root: str) -> DataFrame:
     """Best candidate inside each bin after the first accepted cut."""
-    fit, _ = _reading_fit(spark, root, max_rounds=1)
+    fit = _reading_fit(spark, root, max_rounds=1)
     return scoring.best_cut_per_bin(fit).select("bin_id", "cut", "score")
 
 
@@ -281,7 +281,7 @@ TEXT_COLUMNS = ["obs_id", "source_id", "observed_at", "outcome", "outcome_name",
 
 def write_cut_points(spark: SparkSession, root: str) -> DataFrame:
     """The reading boundaries written as a text file, read back as numbered lines."""
-    fit, _ = _reading_fit(spark, root)
+    fit = _reading_fit(spark, root)
     path = output_path(spark, "cut-points")
     text.write_cut_points(fit.cut_points, path)
     return text.read_cut_point_lines(spark, path)

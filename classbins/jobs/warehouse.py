@@ -20,7 +20,7 @@ def bin_class_summary(spark: SparkSession, root: str) -> DataFrame:
     """
     lineitem = read_table(spark, root, "lineitem")
     fit = plans.fit_cut_points(lineitem, "l_quantity", "l_returnflag")
-    quanta = scoring.bin_class_counts(fit.counts.local, boundary_list(fit.cut_points), fit.labels)
+    quanta = scoring.bin_class_counts(fit.class_counts, boundary_list(fit.cut_points))
     bins = fit.bins.select("bin_id", "lo", "hi")
     return quanta.join(F.broadcast(bins), "bin_id").select("bin_id", "lo", "hi", F.col("label").alias("flag"), "n")
 

@@ -16,12 +16,17 @@ Rules (per group):
   and numbered from 0 with repeats kept (a cut at the minimum gives the
   minimum twice).
 
-Execution: the running class counts are computed once (see ``prefix``). Each
-round is one scan of that table joined to the current bins of the groups still
-running, and one ``max_by`` aggregation per group. The per-group state, bins
-included as a short array, is checkpointed after every round, so the plan does
-not grow with the rounds. All groups advance together: fitting a thousand
-features takes as many rounds as the feature with the most classes.
+Execution: the input is one row per value and class, so the number of classes
+does not matter. It is dealt into slices by range of (group, value). Left of a
+cut, the largest class count is a running maximum: a class's count only grows
+at its own rows. So one pass over a slice scores all its candidates, given what
+lies before and after the slice, which is a row per slice and class.
+
+A bin that is not split keeps its best candidates, so after the first round
+only the two bins made by the last cut are read. Their state, bins included as
+a short array, is checkpointed after every round, so the plan does not grow.
+All groups advance together: a thousand features take as many rounds as the
+feature with the most classes.
 """
 
 from __future__ import annotations
@@ -33,302 +38,291 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classbins.execution import DEFAULT_MAX_BROADCAST_ROWS, join_groups, materialize
-from classbins.functions.scores import n_present, score_key, slot_diff, slot_sum, term, zeros
-from classbins.operators.prefix import RunningCounts, running_class_counts
-
-STATE_COLUMNS = [
-    "n_values",
-    "min_value",
-    "max_value",
-    "total",
-    "k",
-    "n_bins",
-    "n_cuts",
-    "score",
-    "sum_terms",
-    "active",
-    "bins",
-]
+from classbins.execution import DEFAULT_MAX_BROADCAST_ROWS, materialize
+from classbins.functions.scores import PARTS, SCORE_DECIMALS, exact_term, mean_term, score_key
 
+# Relative room for the rounding of doubles when candidates are preselected.
+ROUNDING = 1e-13
 
-@dataclass
-class GreedyFit:
-    """Result of a fit: final per-group state, the running counts and the round trace."""
+# All rows ahead of the current one. What comes after a row is taken in descending
+# order, as Spark reads a frame that grows from the start only once.
+EARLIER = (Window.unboundedPreceding, -1)
 
-    keys: list[str]
-    counts: RunningCounts
-    state: DataFrame
-    n_groups: int
-    round_tables: list[DataFrame] = field(default_factory=list)
-    labels: list | None = None
+CUTS = "array<struct<gain: decimal(38,0), cut: double, left_n: bigint, left_top: bigint, right_n: bigint, right_top: bigint>>"
 
-    @property
-    def n_slots(self) -> int:
-        return self.counts.n_slots
 
-    @property
-    def cut_points(self) -> DataFrame:
-        """Boundaries ``(keys..., cut_point, id)``, sorted, ids from 0, repeats kept."""
-        points = F.concat(F.array(F.col("min_value")), F.transform("bins", lambda b: b["hi"]))
-        return self.state.select(*self.keys, F.posexplode(points).alias("id", "cut_point")).select(
-            *self.keys, F.col("cut_point").cast("double"), F.col("id").cast("int")
-        )
+@dataclass
+class SlicedCounts:
+    """Counts ``(group, slice, value, label, n, upto)``: ``upto`` counts the class up to this value within the slice.
 
-    @property
-    def rounds(self) -> DataFrame:
-        """One row per round that ran per group: ``round, cut, score, accepted``."""
-        if not self.round_tables:
-            return self.state.where(F.lit(False)).select(
-                *self.keys,
-                F.lit(0).alias("round"),
-                F.lit(None).cast("double").alias("cut"),
-                F.lit(None).cast("double").alias("score"),
-                F.lit(None).cast("boolean").alias("accepted"),
-            )
-        return reduce(DataFrame.unionByName, self.round_tables)
+    ``group`` is a struct of the group keys, in which NULL equals NULL. ``n_slices``
+    and ``n_pieces`` are the numbers of (group, slice) and (group, slice, label).
+    """
 
-    @property
-    def bins(self) -> DataFrame:
-        """Final bins ``(keys..., bin_id, lo, hi, counts, n_rows, term)``; bin 1's ``lo`` is the minimum."""
-        return numbered_bins(self.state, self.keys, self.n_slots)
+    rows: DataFrame
+    n_groups: int
+    n_slices: int
+    n_pieces: int
 
-    @property
-    def summary(self) -> DataFrame:
-        """Per group: rows, distinct values, classes, bins and final score.
 
-        The score is the mean term of the final bins, summed in value order;
-        a group with no accepted cut scores 0.
-        """
-        terms = F.aggregate("bins", F.lit(0.0), lambda acc, b: acc + b["term"])
-        score = F.when(F.col("n_cuts") == 0, F.lit(0.0)).otherwise(terms / F.col("n_bins"))
-        return self.state.select(
-            *self.keys,
-            slot_sum(F.col("total"), self.n_slots).cast("long").alias("n_rows"),
-            F.col("n_values").cast("long"),
-            F.col("k").cast("int").alias("n_classes"),
-            F.col("n_bins").cast("int"),
-            score.cast("double").alias("score"),
-        )
+def sliced_counts(counts: DataFrame, keys: Sequence[str], n_partitions: int | None = None) -> SlicedCounts:
+    """Deal ``(keys..., value, label, n)`` into slices by range of (group, value), so no group is sorted in one task."""
+    rows = counts.select(F.struct(*keys).alias("group"), "value", "label", "n")
+    ranged = rows.repartitionByRange(*([n_partitions] if n_partitions else []), "group", "value")
+    own = Window.partitionBy("group", "slice", "label").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    # the slice number comes from the partitioning, so it is written before anything reads it
+    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()).withColumn("upto", F.sum("n").over(own)))
+    sizes = sliced.select("group", "slice", "label").distinct().groupBy("group").agg(F.count_distinct("slice").alias("slices"), F.count("*").alias("pieces"))
+    return SlicedCounts(sliced, *sizes.agg(F.count("*"), F.coalesce(F.sum("slices"), F.lit(0)), F.coalesce(F.sum("pieces"), F.lit(0))).first())
 
 
-def _bin(lo: Column, hi: Column, p_lo: Column, p_hi: Column, bin_term: Column) -> Column:
+def _bin(lo: Column, hi: Column, n: Column, top: Column) -> Column:
+    """A bin whose candidates are not known yet (``cuts`` is NULL)."""
     return F.struct(
-        lo.cast("double").alias("lo"),
-        hi.cast("double").alias("hi"),
-        p_lo.alias("p_lo"),
-        p_hi.alias("p_hi"),
-        bin_term.cast("double").alias("term"),
+        lo.cast("double").alias("lo"), hi.cast("double").alias("hi"), n.alias("n"), top.alias("top"), F.lit(None).cast(CUTS).alias("cuts")
     )
 
 
-def initial_state(counts: RunningCounts, classes: DataFrame | None = None) -> DataFrame:
+def initial_state(counts: SlicedCounts, keys: Sequence[str], classes: DataFrame | None = None) -> DataFrame:
     """One bin ``[min, max]`` per group at score 0.
 
-    ``k`` is the number of classes present in the group, or ``n_classes`` from
+    ``k`` is the number of classes with rows in the group, or ``n_classes`` of
     ``classes`` (keys..., n_classes) when given.
     """
-    keys = counts.keys
-    n = counts.n_slots
-    groups = counts.groups
+    per_class = counts.rows.groupBy("group", "label").agg(F.sum("n").alias("n"))
+    totals = per_class.groupBy("group").agg(F.sum("n").alias("n"), F.max("n").alias("top"), F.count("*").alias("k"))
+    values = counts.rows.groupBy("group").agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.count_distinct("value").alias("n_values"))
+    state = totals.join(values, "group")
     if classes is not None:
-        groups = join_groups(groups, classes.select(*keys, F.col("n_classes").alias("_k")), keys, "left")
-        k = F.coalesce(F.col("_k"), n_present(F.col("total"), n))
-    else:
-        k = n_present(F.col("total"), n)
-    whole = term(F.col("total"), n)
-    state = groups.select(
-        *keys,
-        "n_values",
-        "min_value",
-        "max_value",
-        "total",
-        k.cast("int").alias("k"),
-        F.lit(1).alias("n_bins"),
-        F.lit(0).alias("n_cuts"),
-        F.lit(0.0).alias("score"),
-        whole.alias("sum_terms"),
-        F.array(_bin(F.lit(None), F.col("max_value"), zeros(n), F.col("total"), whole)).alias("bins"),
-    ).withColumn("active", (F.col("n_bins") < F.col("k")) & (F.col("n_cuts") < F.col("n_values") - 2))
-    return materialize(state.select(*keys, *STATE_COLUMNS))
-
-
-def current_bins(state: DataFrame, keys: Sequence[str], only_active: bool = True) -> DataFrame:
-    """One row per group and bin, with the group's bin count and term sum."""
-    s = state.where("active") if only_active else state
-    exploded = s.select(*keys, "n_bins", "sum_terms", "min_value", F.posexplode("bins").alias("_pos", "_b"))
-    return exploded.select(
-        *keys,
-        (F.col("_pos") + 1).cast("int").alias("bin_id"),
-        F.col("_b.lo").alias("bin_lo"),
-        F.col("_b.hi").alias("bin_hi"),
-        F.col("_b.p_lo").alias("p_lo"),
-        F.col("_b.p_hi").alias("p_hi"),
-        F.col("_b.term").alias("bin_term"),
-        "n_bins",
-        "sum_terms",
-        "min_value",
+        given = classes.select(F.struct(*keys).alias("group"), F.col("n_classes").alias("given"))
+        state = state.join(given, "group", "left").withColumn("k", F.coalesce("given", "k"))
+    state = state.select(
+        "group", "n_values", "min_value", F.col("k").cast("int").alias("k"), F.lit(0).alias("n_cuts"), F.lit(0).cast("decimal(28,0)").alias("score"),
+        F.array(_bin(F.lit(None), F.col("max_value"), F.col("n"), F.col("top"))).alias("bins"),
     )
+    return materialize(state.withColumn("active", _may_split()))
 
 
-def candidate_cuts(
-    counts: RunningCounts,
-    state: DataFrame,
-    *,
-    n_groups: int,
-    allow_min_cut: bool = True,
-    only_active: bool = True,
-) -> DataFrame:
-    """Every candidate of every bin with its split counts and binning score.
-
-    Columns: keys..., bin_id, bin_lo, bin_hi, value, below, left, right,
-    left_term, right_term, bin_term, score. A group has at most as many bins
-    as count slots, so the bins table is broadcast when groups times slots
-    fits the broadcast limit; otherwise it is a shuffle join on the keys.
+def _may_split() -> Column:
+    return (F.size("bins") < F.col("k")) & (F.col("n_cuts") < F.col("n_values") - 2)
+
+
+def candidates(counts: SlicedCounts, new_bins: DataFrame) -> DataFrame:
+    """Every candidate of ``new_bins`` (group, lo, hi, bin_n, ...) with the rows and largest class count on either side.
+
+    Columns: group, hi, slice, value, left_n, left_top, right_n, right_top and the other columns of ``new_bins``.
     """
-    keys = counts.keys
-    n = counts.n_slots
-    bins = current_bins(state, keys, only_active)
-    bins = bins.select(*[F.col(k).alias(f"_b_{k}") for k in keys], *[c for c in bins.columns if c not in keys])
-    if n_groups * n <= DEFAULT_MAX_BROADCAST_ROWS:
-        bins = F.broadcast(bins)
-    value = F.col("value")
-    on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys])
-    inside = (F.col("bin_lo").isNull() | (value > F.col("bin_lo"))) & (value < F.col("bin_hi"))
-    if not allow_min_cut:
-        inside = inside & (value != F.col("min_value"))
-    joined = counts.table.join(bins, on & inside)
-    left = slot_diff(F.col("below"), F.col("p_lo"), n)
-    right = slot_diff(F.col("p_hi"), F.col("below"), n)
-    scored = joined.select(
-        *keys,
-        "bin_id",
-        "bin_lo",
-        "bin_hi",
-        "value",
-        "below",
-        left.alias("left"),
-        right.alias("right"),
-        "bin_term",
-        "n_bins",
-        "sum_terms",
+    columns = [c for c in new_bins.columns if c not in ("group", "hi")]
+    inside = (F.col("lo").isNull() | (F.col("value") > F.col("lo"))) & (F.col("value") <= F.col("hi"))
+    if counts.n_slices <= DEFAULT_MAX_BROADCAST_ROWS:  # at most two new bins a group, and every group has a slice
+        rows = counts.rows.join(F.broadcast(new_bins), "group").where(inside)
+    else:
+        # joined by slice as well, so that no group meets its bins in one task
+        spans = counts.rows.groupBy("group", "slice").agg(F.min("value").alias("from"), F.max("value").alias("to"))
+        parts = spans.join(new_bins, "group").where((F.col("lo").isNull() | (F.col("to") > F.col("lo"))) & (F.col("from") <= F.col("hi"))).drop("from", "to")
+        rows = counts.rows.join(parts, ["group", "slice"]).where(inside)
+
+    # One shuffle puts every slice in order; all windows and sums below keep to it.
+    rows = rows.repartition("group", "hi", "slice")
+    own = Window.partitionBy("group", "hi", "slice", "label")
+    rows = rows.withColumn("first", F.min(F.col("upto") - F.col("n")).over(own)).withColumn("last", F.max("upto").over(own))
+    edges = None
+    if counts.n_slices > counts.n_groups:  # else no group goes on in another slice
+        pieces, edges = _around_slices(rows)
+        if 2 * counts.n_pieces <= DEFAULT_MAX_BROADCAST_ROWS:
+            pieces, edges = F.broadcast(pieces), F.broadcast(edges)
+        rows = rows.join(pieces, ["group", "hi", "slice", "label"])
+    else:
+        rows = rows.withColumn("before", F.lit(0)).withColumn("after", F.lit(0))
+    by_value = rows.groupBy("group", "hi", "slice", "value").agg(
+        F.sum("n").alias("own"),
+        F.max(F.col("before") + F.col("upto") - F.col("first")).alias("left"),
+        F.max(F.col("after") + F.col("last") - F.col("upto") + F.col("n")).alias("right"),
+        *[F.first(c).alias(c) for c in columns],
     )
-    scored = scored.withColumn("left_term", term(F.col("left"), n)).withColumn("right_term", term(F.col("right"), n))
-    # The other bins' terms are summed apart, so the first round scores exactly (left + right) / 2.
-    others = F.col("sum_terms") - F.col("bin_term")
-    binning = (F.col("left_term") + F.col("right_term") + others) / (F.col("n_bins") + 1)
-    return scored.withColumn("score", binning.cast("double"))
-
-
-def best_by_score(cands: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The winning candidate per ``by`` group: highest rounded score, then smallest value."""
-    payload = F.struct(
-        F.col("value").alias("cut"),
-        "score",
-        "left_term",
-        "right_term",
-        "bin_term",
-        "below",
-        "bin_hi",
+    if edges is None:
+        by_value = by_value.withColumns({c: F.lit(0) for c in ("n_before", "top_before", "top_after")})
+    else:
+        by_value = by_value.join(edges, ["group", "hi", "slice"])
+    order = Window.partitionBy("group", "hi", "slice")
+    upto, beyond = order.orderBy("value").rowsBetween(Window.unboundedPreceding, 0), order.orderBy(F.desc("value")).rowsBetween(*EARLIER)
+    left_n = F.col("n_before") + F.sum("own").over(upto)
+    sides = by_value.select(
+        "group", "hi", "slice", "value", *columns, left_n.alias("left_n"), F.greatest("top_before", F.max("left").over(upto)).alias("left_top"),
+        (F.col("bin_n") - left_n).alias("right_n"), F.greatest("top_after", F.max("right").over(beyond)).alias("right_top"),
     )
-    rank = F.struct(score_key(F.col("score")), -F.col("value"))
-    return cands.groupBy(*by).agg(F.max_by(payload, rank).alias("best"))
+    return sides.where(F.col("value") < F.col("hi"))
 
 
-def advance(
-    counts: RunningCounts,
-    state: DataFrame,
-    round_no: int,
-    *,
-    n_groups: int,
-    allow_min_cut: bool = True,
-) -> tuple[DataFrame, DataFrame]:
-    """Run one round for every running group; return the new state and its trace rows."""
-    keys = counts.keys
-    cands = candidate_cuts(counts, state, n_groups=n_groups, allow_min_cut=allow_min_cut)
-    best = best_by_score(cands, keys)
-    # One row per group at most, so the winners can always travel to the state.
-    s = join_groups(state, best, keys, "left", broadcast=n_groups <= DEFAULT_MAX_BROADCAST_ROWS)
-    ran = F.col("active") & F.col("best").isNotNull()
-    accepted = F.coalesce(ran & (score_key(F.col("best.score")) > score_key(F.col("score"))), F.lit(False))
-    s = s.withColumn("_ran", ran).withColumn("_accepted", accepted)
+def _around_slices(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What a bin holds outside each of its slices.
+
+    Per class the rows ``before`` and ``after`` the slice, and per slice the
+    rows ``n_before`` it and the largest class counts on either side.
+    """
+    pieces = rows.groupBy("group", "hi", "slice", "label").agg(F.max(F.col("last") - F.col("first")).alias("own"))
+    per_class = Window.partitionBy("group", "hi", "label")
+    before = F.coalesce(F.sum("own").over(per_class.orderBy("slice").rowsBetween(*EARLIER)), F.lit(0))
+    pieces = pieces.withColumn("before", before).withColumn("after", F.sum("own").over(per_class) - F.col("before") - F.col("own"))
+    edges = pieces.groupBy("group", "hi", "slice").agg(F.sum("own").alias("own"), F.max(F.col("before") + F.col("own")).alias("left"), F.max(F.col("after") + F.col("own")).alias("right"))
+    slices = Window.partitionBy("group", "hi")
+    earlier, later = slices.orderBy("slice").rowsBetween(*EARLIER), slices.orderBy(F.desc("slice")).rowsBetween(*EARLIER)
+    around = {"n_before": F.sum("own").over(earlier), "top_before": F.max("left").over(earlier), "top_after": F.max("right").over(later)}
+    return pieces.drop("own"), edges.select("group", "hi", "slice", *[F.coalesce(c, F.lit(0)).alias(name) for name, c in around.items()])
+
+
+def best_in_new_bins(counts: SlicedCounts, state: DataFrame, allow_min_cut: bool = True) -> DataFrame:
+    """``state`` with ``cuts`` filled for the bins that lack them, in groups still running.
+
+    ``cuts`` keeps the candidate with the most gain (left plus right term), and
+    those so close that rounding the score of a whole binning could make them
+    tie with it; of equal gains only the smallest value.
+    """
+    new = state.where("active").select("group", "min_value", "k", F.explode(F.filter("bins", lambda b: b["cuts"].isNull())).alias("b"))
+    found = candidates(counts, new.select("group", "min_value", "k", "b.lo", "b.hi", F.col("b.n").alias("bin_n")))
+    if not allow_min_cut:
+        found = found.where(F.col("value") != F.col("min_value"))
+
+    def term(side: str) -> Column:
+        return F.col(f"{side}_top").cast("double") * F.col(f"{side}_top") / F.col(f"{side}_n")
+
+    # Doubles find the few candidates near the best of a slice, and only those are scored exactly.
+    close = (F.col("k") + 1) / F.lit(10.0**SCORE_DECIMALS)
+    most = F.max("rough").over(Window.partitionBy("group", "hi", "slice"))
+    near = found.withColumn("rough", term("left") + term("right")).withColumn("most", most).where(F.col("rough") >= F.col("most") * (1 - ROUNDING) - close)
+    gain = (exact_term(F.col("left_top"), F.col("left_n")) + exact_term(F.col("right_top"), F.col("right_n"))).cast("decimal(38,0)")
+    sides = F.struct("left_n", "left_top", "right_n", "right_top")
+    distinct = near.withColumn("gain", gain).groupBy("group", "hi", "slice", "gain").agg(F.min("value").alias("cut"), F.min_by(sides, "value").alias("s"))
+    known = distinct.groupBy("group").agg(F.collect_list(F.struct("hi", F.struct("gain", "cut", "s.*").alias("c"))).alias("known"))
+    joined = state.join(F.broadcast(known) if counts.n_groups <= DEFAULT_MAX_BROADCAST_ROWS else known, "group", "left")
+    room = (F.col("k") + 1).cast("decimal(10,0)") * F.lit(PARTS // 10**SCORE_DECIMALS).cast("decimal(7,0)")
+
+    def filled(b: Column) -> Column:
+        own = F.transform(F.filter(F.coalesce("known", F.array()), lambda c: c["hi"] == b["hi"]), lambda c: c["c"]).cast(CUTS)
+        close = F.filter(own, lambda c: c["gain"] >= F.array_max(own)["gain"] - room)
+        return F.when(b["cuts"].isNull() & F.col("active"), b.withField("cuts", close)).otherwise(b)
+
+    return joined.withColumn("bins", F.transform("bins", filled)).drop("known")
+
+
+def scored_cuts(state: DataFrame) -> DataFrame:
+    """``state`` with ``options``: every kept candidate as (rounded score of the whole binning, -cut, bin's hi, sum of terms, candidate)."""
+    terms = F.transform("bins", lambda b: exact_term(b["top"], b["n"]))
+    total = F.aggregate("own", F.lit(0).cast("decimal(38,0)"), lambda total, term: (total + term).cast("decimal(38,0)"))
+
+    def of_bin(b: Column, i: Column) -> Column:
+        def option(c: Column) -> Column:
+            terms = (F.col("total") - F.get("own", i) + c["gain"]).cast("decimal(38,0)")
+            return F.struct(score_key(terms, F.size("bins") + 1).alias("key"), (-c["cut"]).alias("low"), b["hi"].alias("hi"), terms.alias("terms"), c.alias("c"))
+
+        return F.transform(F.coalesce(b["cuts"], F.array().cast(CUTS)), option)
+
+    scored = state.withColumn("own", terms).withColumn("total", total)
+    return scored.withColumn("options", F.flatten(F.transform("bins", of_bin))).drop("own", "total")
+
+
+def advance(state: DataFrame, round_no: int) -> tuple[DataFrame, DataFrame]:
+    """Take the best candidate of every running group; return the new state and its trace rows."""
+    s = scored_cuts(state).withColumn("best", F.when(F.col("active"), F.array_max("options")))
+    accepted = F.coalesce(F.col("best.key") > F.col("score"), F.lit(False))
 
     def split(b: Column) -> Column:
-        lower = _bin(b["lo"], F.col("best.cut"), b["p_lo"], F.col("best.below"), F.col("best.left_term"))
-        upper = _bin(F.col("best.cut"), b["hi"], F.col("best.below"), b["p_hi"], F.col("best.right_term"))
-        return F.when(b["hi"] == F.col("best.bin_hi"), F.array(lower, upper)).otherwise(F.array(b))
+        c, cut = F.col("best.c"), F.col("best.c.cut")
+        lower, upper = _bin(b["lo"], cut, c["left_n"], c["left_top"]), _bin(cut, b["hi"], c["right_n"], c["right_top"])
+        return F.when(F.col("accepted") & (b["hi"] == F.col("best.hi")), F.array(lower, upper)).otherwise(F.array(b))
+
+    s = s.withColumn("accepted", accepted).select(
+        "group", "n_values", "min_value", "k", (F.col("n_cuts") + F.col("accepted").cast("int")).alias("n_cuts"),
+        F.when(F.col("accepted"), F.col("best.key")).otherwise(F.col("score")).alias("score"),
+        F.flatten(F.transform("bins", split)).alias("bins"), F.col("best.c.cut").alias("cut"),
+        mean_term(F.col("best.terms"), F.size("bins") + 1).alias("cut_score"), "accepted",
+    )
+    s = materialize(s.withColumn("active", F.col("accepted") & _may_split()))
+    trace = s.where("cut IS NOT NULL").select("group", F.lit(round_no).alias("round"), "cut", F.col("cut_score").alias("score"), "accepted")
+    return s.drop("cut", "cut_score", "accepted"), trace
 
-    step = F.col("_accepted").cast("int")
-    s = s.select(
-        *keys,
-        "n_values",
-        "min_value",
-        "max_value",
-        "total",
-        "k",
-        (F.col("n_bins") + step).alias("n_bins"),
-        (F.col("n_cuts") + step).alias("n_cuts"),
-        F.when(F.col("_accepted"), F.col("best.score")).otherwise(F.col("score")).alias("score"),
-        F.when(
-            F.col("_accepted"),
-            F.col("sum_terms") - F.col("best.bin_term") + F.col("best.left_term") + F.col("best.right_term"),
+
+@dataclass
+class GreedyFit:
+    """Result of a fit: final per-group state, the counts it was fitted on and the round trace."""
+
+    keys: list[str]
+    counts: SlicedCounts
+    state: DataFrame
+    round_tables: list[DataFrame] = field(default_factory=list)
+
+    @property
+    def _keys(self) -> list[Column]:
+        return [F.col("group")[k].alias(k) for k in self.keys]
+
+    @property
+    def class_counts(self) -> DataFrame:
+        """The fitted rows counted by value and class: ``(keys..., value, label, n)``."""
+        return self.counts.rows.select(*self._keys, "value", "label", "n")
+
+    @property
+    def cut_points(self) -> DataFrame:
+        """Boundaries ``(keys..., cut_point, id)``, sorted, ids from 0, repeats kept."""
+        points = F.concat(F.array(F.col("min_value")), F.transform("bins", lambda b: b["hi"]))
+        exploded = self.state.select("group", F.posexplode(points).alias("id", "cut_point"))
+        return exploded.select(*self._keys, F.col("cut_point").cast("double"), F.col("id").cast("int"))
+
+    @property
+    def rounds(self) -> DataFrame:
+        """One row per round that ran per group: ``round, cut, score, accepted``."""
+        none = self.state.where(F.lit(False)).select("group", F.lit(0).alias("round"), *[F.lit(None).cast(t).alias(n) for n, t in (("cut", "double"), ("score", "double"), ("accepted", "boolean"))])
+        return reduce(DataFrame.unionByName, self.round_tables or [none]).select(*self._keys, "round", "cut", "score", "accepted")
+
+    @property
+    def bins(self) -> DataFrame:
+        """Final bins ``(keys..., bin_id, lo, hi, n_rows, max_count, term)``; bin 1's ``lo`` is the minimum."""
+        exploded = self.state.select("group", "min_value", F.posexplode("bins").alias("at", "b"))
+        term = F.col("b.top").cast("double") * F.col("b.top") / F.col("b.n")
+        return exploded.select(
+            *self._keys, (F.col("at") + 1).cast("int").alias("bin_id"), F.coalesce("b.lo", "min_value").alias("lo"), F.col("b.hi").alias("hi"),
+            F.col("b.n").alias("n_rows"), F.col("b.top").alias("max_count"), term.alias("term"),
+        )
+
+    @property
+    def summary(self) -> DataFrame:
+        """Per group: rows, distinct values, classes, bins and final score.
+
+        The score is the mean term of the final bins, summed in value order;
+        a group with no accepted cut scores 0.
+        """
+        terms = F.aggregate("bins", F.lit(0.0), lambda acc, b: acc + b["top"].cast("double") * b["top"] / b["n"])
+        rows = F.aggregate("bins", F.lit(0).cast("long"), lambda acc, b: acc + b["n"])
+        return self.state.select(
+            *self._keys, rows.alias("n_rows"), F.col("n_values").cast("long"), F.col("k").alias("n_classes"), F.size("bins").alias("n_bins"),
+            F.when(F.col("n_cuts") == 0, F.lit(0.0)).otherwise(terms / F.size("bins")).alias("score"),
         )
-        .otherwise(F.col("sum_terms"))
-        .alias("sum_terms"),
-        F.when(F.col("_accepted"), F.flatten(F.transform("bins", split))).otherwise(F.col("bins")).alias("bins"),
-        "_ran",
-        "_accepted",
-        F.col("best.cut").alias("_cut"),
-        F.col("best.score").alias("_cut_score"),
-    ).withColumn(
-        "active",
-        F.col("_accepted") & (F.col("n_bins") < F.col("k")) & (F.col("n_cuts") < F.col("n_values") - 2),
-    )
-    s = materialize(s)
-    trace = s.where("_ran").select(
-        *keys,
-        F.lit(round_no).alias("round"),
-        F.col("_cut").alias("cut"),
-        F.col("_cut_score").alias("score"),
-        F.col("_accepted").alias("accepted"),
-    )
-    return s.select(*keys, *STATE_COLUMNS), trace
 
 
 def greedy_fit(
-    freq: DataFrame,
+    counts: DataFrame,
     keys: Sequence[str],
-    n_slots: int,
     *,
     classes: DataFrame | None = None,
     allow_min_cut: bool = True,
     max_rounds: int | None = None,
     n_partitions: int | None = None,
-    labels: list | None = None,
 ) -> GreedyFit:
-    """Fit every group of a frequency table ``(keys..., value, counts)``.
+    """Fit every group of value-by-class counts ``(keys..., value, label, n)``, one row per value and class, n above 0.
 
     ``keys`` must name at least one column; a single feature is fitted under a
     constant key. ``max_rounds`` stops early (used to inspect the state after a
     given round); by default the loop runs until no group is active.
-    ``labels`` names the classes behind the count slots, for reporting.
     """
     keys = list(keys)
     if not keys:
         raise ValueError("greedy_fit needs at least one key column")
-    counts = running_class_counts(freq, keys, n_slots, n_partitions=n_partitions)
-    state = initial_state(counts, classes)
-    # Every group owns at least one slice, so the slice count bounds the groups.
-    n_groups = counts.n_slices
+    sliced = sliced_counts(counts, keys, n_partitions)
+    state = initial_state(sliced, keys, classes)
     traces: list[DataFrame] = []
-    round_no = 0
-    while max_rounds is None or round_no < max_rounds:
-        if state.where("active").isEmpty():
-            break
-        round_no += 1
-        state, trace = advance(counts, state, round_no, n_groups=n_groups, allow_min_cut=allow_min_cut)
+    while (max_rounds is None or len(traces) < max_rounds) and not state.where("active").isEmpty():
+        state, trace = advance(best_in_new_bins(sliced, state, allow_min_cut), len(traces) + 1)
         traces.append(trace)
-    return GreedyFit(keys=keys, counts=counts, state=state, n_groups=n_groups, round_tables=traces, labels=labels)
+    return GreedyFit(keys=keys, counts=sliced, state=state, round_tables=traces)
 
 
 def cut_point_table(points: DataFrame, keys: Sequence[str], value: str = "cut_point") -> DataFrame:
@@ -339,18 +333,3 @@ def cut_point_table(points: DataFrame, keys: Sequence[str], value: str = "cut_po
         F.col(value).cast("double").alias("cut_point"),
         (F.row_number().over(order) - 1).cast("int").alias("id"),
     )
-
-
-def numbered_bins(state: DataFrame, keys: Sequence[str], n_slots: int) -> DataFrame:
-    """Bins with ids from 1 in value order; bin 1 shows the minimum as its ``lo``."""
-    exploded = state.select(*keys, "min_value", F.posexplode("bins").alias("_pos", "_b"))
-    counts = slot_diff(F.col("_b.p_hi"), F.col("_b.p_lo"), n_slots)
-    return exploded.select(
-        *keys,
-        (F.col("_pos") + 1).cast("int").alias("bin_id"),
-        F.coalesce(F.col("_b.lo"), F.col("min_value")).alias("lo"),
-        F.col("_b.hi").alias("hi"),
-        counts.alias("counts"),
-        slot_sum(counts, n_slots).cast("long").alias("n_rows"),
-        F.col("_b.term").alias("term"),
-    )

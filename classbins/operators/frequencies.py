@@ -1,59 +1,43 @@
-"""Value-by-class count tables, the input of the fit.
-
-A frequency table has one row per distinct (keys..., value) and a ``counts``
-array with one slot per class, slot ``i`` counting the ``i``-th smallest label.
-Building it is a single hash aggregation with map-side partial aggregation, so
-the fit never looks at raw rows again and a hot key is pre-combined in every
-task before the shuffle.
+"""Value-by-class counts, the input of the fit.
+
+Counts are kept as one row per (keys..., value, label): a single hash
+aggregation with map-side partial aggregation, whatever the number of classes.
+The fit never looks at raw rows again, and a hot key is pre-combined in every
+task before the shuffle. For reports, the rows of a value are gathered into a
+``counts`` array with one slot per class, slot ``i`` counting the ``i``-th
+smallest label.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from classbins.execution import DEFAULT_MAX_BROADCAST_ROWS
-from classbins.functions.scores import n_present, slot_sum
+from classbins.execution import broadcast_if_small
+from classbins.functions.scores import n_present
 from classbins.operators.pairs import unpivot_sparse
 
-# Most classes a label may have. Both the width of the count arrays and the
-# number of fit rounds grow with the class count, so a label with more
-# distinct values than this is rejected instead of being fitted.
-DEFAULT_MAX_CLASSES = 1000
-
 
-def class_labels(df: DataFrame, label: str = "label", max_classes: int = DEFAULT_MAX_CLASSES) -> list:
-    """The distinct non-NULL labels in ascending order, checked against ``max_classes``.
+def class_counts(pairs: DataFrame, keys: Sequence[str] = (), *, value: str = "value", label: str = "label") -> DataFrame:
+    """Rows per value and class: ``(keys..., value, label, n)``; ``pairs`` holds no NULL values or labels."""
+    return pairs.groupBy(*keys, F.col(value).alias("value"), F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n"))
 
-    Only the labels travel to the driver, never the rows, and at most
-    ``max_classes + 1`` of them.
-    """
-    rows = (
-        df.where(F.col(label).isNotNull())
-        .select(label)
-        .distinct()
-        .orderBy(label)
-        .limit(max_classes + 1)
-        .collect()
-    )
-    if len(rows) > max_classes:
-        raise ValueError(f"label {label!r} has more than {max_classes} classes")
-    return [r[0] for r in rows]
 
-
-def label_index(df: DataFrame, label: str = "label", max_classes: int = DEFAULT_MAX_CLASSES) -> DataFrame:
+def label_index(df: DataFrame, label: str = "label") -> DataFrame:
     """Distinct non-NULL labels with a dense index from 0 in ascending order.
 
-    The labels are the classes of a fit, checked against ``max_classes``, so
-    the small index table is built from the collected list.
+    Labels are reduced to distinct ones in every task before they are
+    numbered, so the one sort sees each class once.
     """
-    labels = class_labels(df, label, max_classes)
-    label_type = df.schema[label].dataType
-    schema = T.StructType([T.StructField("label", label_type), T.StructField("label_index", T.IntegerType())])
-    return df.sparkSession.createDataFrame([(lab, i) for i, lab in enumerate(labels)], schema)
+    labels = df.where(F.col(label).isNotNull()).select(F.col(label).alias("label")).distinct()
+    return labels.select("label", (F.row_number().over(Window.orderBy("label")) - 1).cast("int").alias("label_index"))
+
+
+def class_labels(df: DataFrame, label: str = "label") -> list:
+    """The distinct non-NULL labels in ascending order, for tables with one slot or column per class."""
+    return [r.label for r in label_index(df, label).orderBy("label_index").collect()]
 
 
 def class_distribution(df: DataFrame, label: str = "label") -> DataFrame:
@@ -61,33 +45,31 @@ def class_distribution(df: DataFrame, label: str = "label") -> DataFrame:
     return df.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def counts_by_label(label_col: str, labels: Sequence, weight: str | None = None):
-    """Aggregate expression building the per-class count array."""
-    if weight is None:
-        parts = [F.count(F.when(F.col(label_col) == F.lit(lab), True)) for lab in labels]
-    else:
-        parts = [F.sum(F.when(F.col(label_col) == F.lit(lab), F.col(weight)).otherwise(0)) for lab in labels]
-    return F.array(*[p.cast("long") for p in parts])
-
-
-def frequency_table(
-    pairs: DataFrame,
-    keys: Sequence[str] = (),
-    labels: Sequence | None = None,
-    *,
-    value: str = "value",
-    label: str = "label",
-    max_classes: int = DEFAULT_MAX_CLASSES,
-) -> tuple[DataFrame, list]:
+def count_arrays(counts: DataFrame, keys: Sequence[str], labels: Sequence) -> DataFrame:
+    """``(keys..., value, counts)`` from ``(keys..., value, label, n)``: one slot per label, 0 where a value lacks it."""
+    spark = counts.sparkSession
+    schema = f"label {counts.schema['label'].dataType.simpleString()}, slot int"
+    slots = spark.createDataFrame([(lab, i) for i, lab in enumerate(labels)], schema)
+    present = F.sort_array(F.collect_list(F.struct("slot", "n")))
+    rows = counts.join(broadcast_if_small(slots), "label").groupBy(*keys, "value").agg(present.alias("present"))
+
+    def with_gap(entry, i):  # the empty slots since the last class that occurs, then its count
+        last = F.when(i > 0, F.get(F.col("present"), i - 1)["slot"]).otherwise(-1)
+        return F.concat(F.array_repeat(F.lit(0).cast("long"), entry["slot"] - last - 1), F.array(entry["n"].cast("long")))
+
+    rest = F.array_repeat(F.lit(0).cast("long"), F.lit(len(labels) - 1) - F.element_at("present", -1)["slot"])
+    return rows.select(*keys, "value", F.concat(F.flatten(F.transform("present", with_gap)), rest).alias("counts"))
+
+
+def frequency_table(pairs: DataFrame, keys: Sequence[str] = (), labels: Sequence | None = None, *, value: str = "value", label: str = "label") -> tuple[DataFrame, list]:
     """Count rows per (keys..., value) and class.
 
     ``pairs`` must already be cleaned (no NULL values or labels). Returns the
     table ``(keys..., value, counts)`` and the label list giving the slots.
     """
     if labels is None:
-        labels = class_labels(pairs, label, max_classes)
-    table = pairs.groupBy(*keys, F.col(value).alias("value")).agg(counts_by_label(label, labels).alias("counts"))
-    return table, list(labels)
+        labels = class_labels(pairs, label)
+    return count_arrays(class_counts(pairs, keys, value=value, label=label), keys, labels), list(labels)
 
 
 def value_range(freq: DataFrame, n_slots: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -123,62 +105,39 @@ def merge_frequency_tables(df: DataFrame, keys: Sequence[str] = ("feature",), ma
     return merged.select(*keys, "value", F.slice("_sums", 1, F.col("_n")).cast("array<bigint>").alias("counts"))
 
 
-def pad_counts(df: DataFrame, n_slots: int) -> DataFrame:
-    """Pad count arrays with zeros to ``n_slots`` and drop rows that count nothing."""
-    padded = F.array(*[F.coalesce(F.get(F.col("counts"), i), F.lit(0)).cast("long") for i in range(n_slots)])
-    out = df.withColumn("counts", padded)
-    return out.where(slot_sum(F.col("counts"), n_slots) > 0)
+def _feature_rows(sizes: DataFrame) -> DataFrame:
+    """``(feature, label, n)``: the rows of ``(size, label, n)`` that have the feature at all, those with size above it."""
+    exploded = sizes.where(F.col("size") > 0).select(F.explode(F.sequence(F.lit(0), F.col("size").cast("int") - 1)).alias("feature"), "label", "n")
+    return exploded.groupBy("feature", "label").agg(F.sum("n").alias("n"))
 
 
-def _sparse_feature_rows(sparse: DataFrame, size: str) -> DataFrame:
-    """Rows per (feature, label) that have the feature at all: one per row with size > feature."""
-    per_size = sparse.where(F.col(size) > 0).groupBy(F.col(size).alias("_size"), "label").agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_size.select(F.explode(F.sequence(F.lit(0), F.col("_size") - 1)).alias("feature"), "label", "_n")
-        .groupBy("feature", "label")
-        .agg(F.sum("_n").alias("_rows"))
-    )
+def implicit_zero_counts(stored: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(feature, label, n)``: the rows that have a feature without storing it, where there are any.
 
+    ``stored`` counts the stored entries as ``(feature, value, label, n)``, and ``sizes`` the vectors as
+    ``(size, label, n)``. Both are aggregated, so the vectors themselves are not read again.
+    """
+    totals = stored.groupBy("feature", "label").agg(F.sum("n").alias("stored"))
+    left = _feature_rows(sizes).join(totals, ["feature", "label"], "left")
+    return left.select("feature", "label", (F.col("n") - F.coalesce("stored", F.lit(0))).alias("n")).where("n > 0")
 
-def _implicit_zeros(sparse: DataFrame, stored: DataFrame, labels: Sequence, size: str) -> DataFrame:
-    """``(feature, counts)`` of unstored entries, from the aggregated stored counts.
 
-    A feature's implicit zeros per class are the rows that have the feature
-    (size above it) minus the rows storing it, whatever the stored value.
-    Both sides hold one row per feature, so this never touches the vectors.
-    """
-    n = len(labels)
-    having = _sparse_feature_rows(sparse, size).groupBy(F.col("feature").cast("int").alias("feature")).agg(
-        counts_by_label("label", labels, weight="_rows").alias("_having")
-    )
-    stored_totals = stored.groupBy("feature").agg(
-        F.array(*[F.sum(F.col("counts")[i]).cast("long") for i in range(n)]).alias("_stored")
-    )
-    joined = having.join(stored_totals, "feature", "left")
-    counts = F.array(
-        *[(F.col("_having")[i] - F.coalesce(F.col("_stored")[i], F.lit(0))).cast("long") for i in range(n)]
-    )
-    return joined.select("feature", counts.alias("counts"))
+def with_implicit_zeros(stored: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The stored counts with every feature's unstored entries counted at value 0.0."""
+    zeros = implicit_zero_counts(stored, sizes).select("feature", F.lit(0.0).alias("value"), "label", "n")
+    return stored.unionByName(zeros).groupBy("feature", "value", "label").agg(F.sum("n").alias("n"))
 
 
-def _stored_counts(sparse: DataFrame, labels: Sequence, indices: str, values: str) -> DataFrame:
-    entries = unpivot_sparse(sparse, indices, values, "label").select(
-        "feature",
-        F.when(F.col("value") == 0.0, F.lit(0.0)).otherwise(F.col("value")).alias("value"),
-        "label",
-    )
-    stored, _ = frequency_table(entries, ["feature"], labels)
-    return stored
-
-
-def fill_implicit_zeros(
-    sparse: DataFrame,
-    labels: Sequence,
-    *,
-    indices: str = "indices",
-    values: str = "values",
-    size: str = "size",
-) -> DataFrame:
+def stored_counts(sparse: DataFrame, *, indices: str = "indices", values: str = "values", size: str = "size") -> tuple[DataFrame, DataFrame]:
+    """Stored entries of sparse vectors as ``(feature, value, label, n)``, and vectors as ``(size, label, n)``; rows without a label left out."""
+    rows = sparse.where(F.col("label").isNotNull())
+    entries = unpivot_sparse(rows, indices, values, "label")
+    value = F.when(F.col("value") == 0.0, F.lit(0.0)).otherwise(F.col("value"))
+    stored = class_counts(entries.withColumn("value", value), ["feature"])
+    return stored, rows.groupBy(F.col(size).alias("size"), "label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def fill_implicit_zeros(sparse: DataFrame, labels: Sequence, *, indices: str = "indices", values: str = "values", size: str = "size") -> DataFrame:
     """Per feature, the rows of each class that do not store it: its implicit zeros.
 
     ``sparse`` has a ``label`` column. The counts are class totals minus rows
@@ -186,42 +145,17 @@ def fill_implicit_zeros(
     every row give no row. The work is bounded by features times classes, not
     by the number of vectors.
     """
-    stored = _stored_counts(sparse, labels, indices, values)
-    zeros = _implicit_zeros(sparse, stored, labels, size)
-    return zeros.where(slot_sum(F.col("counts"), len(labels)) > 0)
-
-
-def sparse_frequency_table(
-    sparse: DataFrame,
-    labels: Sequence,
-    *,
-    indices: str = "indices",
-    values: str = "values",
-    size: str = "size",
-) -> DataFrame:
+    stored, sizes = stored_counts(sparse, indices=indices, values=values, size=size)
+    zeros = implicit_zero_counts(stored, sizes).withColumn("value", F.lit(0.0))
+    return count_arrays(zeros, ["feature"], labels).select("feature", "counts")
+
+
+def sparse_frequency_table(sparse: DataFrame, labels: Sequence, *, indices: str = "indices", values: str = "values", size: str = "size") -> DataFrame:
     """Counts per (feature, value) over sparse vectors, implicit zeros included.
 
     Stored entries are counted in one aggregation; each feature's unstored
     entries are then added at value 0.0, where they merge with stored zeros.
-    The zero rows (one per feature) are joined to the stored counts as a
-    broadcast, so the stored counts are not shuffled again. A feature that is
-    never stored gets a single row at 0.0 holding the class totals.
+    A feature that is never stored gets a single row at 0.0 holding the class
+    totals.
     """
-    n = len(labels)
-    stored = _stored_counts(sparse, labels, indices, values)
-    zeros = _implicit_zeros(sparse, stored, labels, size)
-    zeros = zeros.where(slot_sum(F.col("counts"), n) > 0).select(
-        "feature", F.lit(0.0).alias("value"), F.col("counts").alias("_zeros")
-    )
-    n_features = zeros.count()
-    small = F.broadcast(zeros) if n_features <= DEFAULT_MAX_BROADCAST_ROWS else zeros
-    merged = stored.join(small, ["feature", "value"], "left").select(
-        "feature",
-        "value",
-        F.array(*[(F.col("counts")[i] + F.coalesce(F.col("_zeros")[i], F.lit(0))).cast("long") for i in range(n)]).alias("counts"),
-    )
-    stored_zero = stored.where(F.col("value") == 0.0).select("feature", "value")
-    unmatched = zeros.join(stored_zero, ["feature", "value"], "left_anti").select(
-        "feature", "value", F.col("_zeros").alias("counts")
-    )
-    return merged.unionByName(unmatched)
+    return count_arrays(with_implicit_zeros(*stored_counts(sparse, indices=indices, values=values, size=size)), ["feature"], labels)

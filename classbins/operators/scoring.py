@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from classbins.execution import join_groups
+from classbins.execution import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small, join_groups
 from classbins.functions.binning import bin_id
-from classbins.functions.scores import n_present, score_key, slot_sum, term
-from classbins.operators.fit import GreedyFit, best_by_score, candidate_cuts, initial_state
+from classbins.functions.scores import exact_term, mean_term, n_present, score_key, slot_diff, slot_max, slot_sum, term
+from classbins.operators.fit import GreedyFit, best_in_new_bins, scored_cuts
 from classbins.operators.prefix import RunningCounts
 
 
@@ -29,22 +29,16 @@ def values_in_bin(freq: DataFrame, boundaries: Sequence[float]) -> DataFrame:
     return freq.select(bin_id(F.col("value"), boundaries, "clamp").alias("bin_id"), "value", "counts")
 
 
-def bin_class_counts(freq: DataFrame, boundaries: Sequence[float], labels: Sequence) -> DataFrame:
-    """Rows of each class in each bin, ``(bin_id, label, n)``, zero counts included.
+def bin_class_counts(counts: DataFrame, boundaries: Sequence[float]) -> DataFrame:
+    """Rows of each class in each bin, ``(bin_id, label, n)``, of value-by-class counts ``(value, label, n)``.
 
     Every bin ``1..len(boundaries)-1`` appears with every label, even when no
     value falls into it.
     """
-    n = len(labels)
-    tagged = values_in_bin(freq, boundaries)
-    sums = tagged.groupBy("bin_id").agg(*[F.sum(F.col("counts")[i]).alias(f"_c{i}") for i in range(n)])
-    spark = freq.sparkSession
-    all_bins = spark.range(1, len(boundaries)).select(F.col("id").cast("int").alias("bin_id"))
-    grid = all_bins.join(F.broadcast(sums), "bin_id", "left")
-    pairs = F.array(
-        *[F.struct(F.lit(lab).alias("label"), F.coalesce(F.col(f"_c{i}"), F.lit(0)).cast("long").alias("n")) for i, lab in enumerate(labels)]
-    )
-    return grid.select("bin_id", F.explode(pairs).alias("_p")).select("bin_id", "_p.label", "_p.n")
+    sums = counts.select(bin_id(F.col("value"), boundaries, "clamp").alias("bin_id"), "label", "n").groupBy("bin_id", "label").agg(F.sum("n").alias("n"))
+    bins = F.explode(F.sequence(F.lit(1), F.lit(len(boundaries) - 1))).alias("bin_id")
+    grid = counts.select("label").distinct().select("label", bins)
+    return grid.join(broadcast_if_small(sums), ["bin_id", "label"], "left").select("bin_id", "label", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def bin_scores(quanta: DataFrame) -> DataFrame:
@@ -62,9 +56,25 @@ def bin_scores(quanta: DataFrame) -> DataFrame:
 
 
 def first_round_candidates(counts: RunningCounts, *, allow_min_cut: bool = True) -> DataFrame:
-    """All candidates of the single starting bin ``[min, max]`` of every group."""
-    state = initial_state(counts)
-    return candidate_cuts(counts, state, n_groups=counts.n_slices, allow_min_cut=allow_min_cut, only_active=False)
+    """All candidates of the single starting bin ``[min, max]`` of every group.
+
+    Columns: keys..., value, left, right (counts per class), score and its exact rounded form ``key``.
+    """
+    n = counts.n_slots
+    groups = counts.groups.select(*counts.keys, "min_value", "max_value", "total")
+    rows = join_groups(counts.table, groups, counts.keys, broadcast=counts.n_slices <= DEFAULT_MAX_BROADCAST_ROWS)
+    rows = rows.where(F.col("value") < F.col("max_value"))
+    if not allow_min_cut:
+        rows = rows.where(F.col("value") != F.col("min_value"))
+    sides = rows.select(*counts.keys, "value", F.col("below").alias("left"), slot_diff(F.col("total"), F.col("below"), n).alias("right"))
+    exact = [exact_term(slot_max(F.col(side), n), slot_sum(F.col(side), n)) for side in ("left", "right")]
+    return sides.withColumn("score", (term(F.col("left"), n) + term(F.col("right"), n)) / 2).withColumn("key", score_key((exact[0] + exact[1]).cast("decimal(38,0)"), F.lit(2)))
+
+
+def best_by_score(cands: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The winning candidate per ``by`` group: highest rounded score, then smallest value."""
+    winner = F.struct(F.col("value").alias("cut"), "score", "key", "left", "right")
+    return cands.groupBy(*by).agg(F.max_by(winner, F.struct("key", -F.col("value"))).alias("best"))
 
 
 def split_counts(cands: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -83,7 +93,7 @@ def best_cut(counts: RunningCounts, keys: Sequence[str], cands: DataFrame) -> Da
     n = counts.n_slots
     joined = join_groups(best, groups, keys)
     accepted = (
-        (score_key(F.col("best.score")) > F.lit(0.0))
+        (F.col("best.key") > 0)
         & (n_present(F.col("total"), n) >= 2)
         & (F.col("n_values") > 2)
     )
@@ -93,11 +103,8 @@ def best_cut(counts: RunningCounts, keys: Sequence[str], cands: DataFrame) -> Da
 def split_bin(counts: RunningCounts, keys: Sequence[str], cands: DataFrame) -> DataFrame:
     """The two bins the first-round best cut makes: ``bin_id, lo, hi, n_rows, term``."""
     n = counts.n_slots
-    ranked = cands.withColumn(
-        "_rank",
-        F.row_number().over(Window.partitionBy(*keys).orderBy(score_key(F.col("score")).desc(), F.col("value").asc())),
-    )
-    top = join_groups(ranked.where(F.col("_rank") == 1), counts.groups.select(*keys, "min_value", "max_value"), keys)
+    top = join_groups(best_by_score(cands, keys), counts.groups.select(*keys, "min_value", "max_value"), keys)
+    top = top.select(*keys, "min_value", "max_value", "best.left", "best.right", F.col("best.cut").alias("value"))
     lower = top.select(
         *keys,
         F.lit(1).alias("bin_id"),
@@ -123,10 +130,12 @@ def best_cut_per_bin(fit: GreedyFit) -> DataFrame:
     The score is the mean term of the binning with only that bin split. A bin
     with a single distinct value has no candidate and gives no row.
     """
-    keys = fit.keys
-    cands = candidate_cuts(fit.counts, fit.state, n_groups=fit.n_groups, only_active=False)
-    best = best_by_score(cands, [*keys, "bin_id"])
-    return best.select(*keys, "bin_id", F.col("best.cut").alias("cut"), F.col("best.score").alias("score"))
+    state = scored_cuts(best_in_new_bins(fit.counts, fit.state.withColumn("active", F.lit(True))))
+    per_bin = F.transform("bins", lambda b: F.array_max(F.filter("options", lambda o: o["hi"] == b["hi"])))
+    best = state.select("group", F.size("bins").alias("n_bins"), F.posexplode(per_bin).alias("at", "best")).where("best IS NOT NULL")
+    keys = [F.col("group")[k].alias(k) for k in fit.keys]
+    score = mean_term(F.col("best.terms"), F.col("n_bins") + 1)
+    return best.select(*keys, (F.col("at") + 1).cast("int").alias("bin_id"), F.col("best.c.cut").alias("cut"), score.alias("score"))
 
 
 def score_cut(freq: DataFrame, keys: Sequence[str], n_slots: int, cut: float) -> DataFrame:

@@ -16,12 +16,7 @@ from pyspark.sql import functions as F
 from classbins.execution import broadcast_if_small, materialize
 from classbins.functions.binning import bin_id, bin_id_from_array
 from classbins.operators.fit import GreedyFit, greedy_fit
-from classbins.operators.frequencies import (
-    DEFAULT_MAX_CLASSES,
-    class_labels,
-    frequency_table,
-    sparse_frequency_table,
-)
+from classbins.operators.frequencies import class_counts, stored_counts, with_implicit_zeros
 from classbins.operators.pairs import feature_expr, training_pairs, unpivot_columns, unpivot_dense
 from classbins.operators.transform import (
     MAX_INLINE_BOUNDARIES,
@@ -33,9 +28,11 @@ from classbins.operators.transform import (
 FEATURE_KEY = "feature"
 
 
-def _require_rows(labels: list, what: str) -> None:
-    if not labels:
+def _fit(counts: DataFrame, keys: Sequence[str], what: str, allow_min_cut: bool) -> GreedyFit:
+    fit = greedy_fit(counts, keys, allow_min_cut=allow_min_cut)
+    if not fit.counts.n_slices:
         raise ValueError(f"{what}: no rows with both a value and a label to fit")
+    return fit
 
 
 def fit_cut_points(
@@ -47,7 +44,6 @@ def fit_cut_points(
     nulls: str = "skip",
     cast_label: bool = True,
     allow_min_cut: bool = True,
-    max_classes: int = DEFAULT_MAX_CLASSES,
 ) -> GreedyFit:
     """Fit the boundaries of ``feature`` against ``label``.
 
@@ -62,9 +58,7 @@ def fit_cut_points(
     if not keys:
         pairs = pairs.withColumn(FEATURE_KEY, F.lit(feature))
         keys = [FEATURE_KEY]
-    freq, labels = frequency_table(pairs, keys, max_classes=max_classes)
-    _require_rows(labels, feature)
-    return greedy_fit(freq, keys, len(labels), allow_min_cut=allow_min_cut, labels=labels)
+    return _fit(class_counts(pairs, keys), keys, feature, allow_min_cut)
 
 
 def discretize(
@@ -76,7 +70,6 @@ def discretize(
     cast_label: bool = True,
     allow_min_cut: bool = True,
     out_of_range: str = "error",
-    max_classes: int = DEFAULT_MAX_CLASSES,
 ) -> tuple[DataFrame, DataFrame]:
     """Fit ``feature`` against ``label`` and replace it by its bin id.
 
@@ -85,7 +78,7 @@ def discretize(
     a value and a label.
     """
     fit = fit_cut_points(
-        df, feature, label, nulls=nulls, cast_label=cast_label, allow_min_cut=allow_min_cut, max_classes=max_classes
+        df, feature, label, nulls=nulls, cast_label=cast_label, allow_min_cut=allow_min_cut
     )
     cuts = fit.cut_points.select("cut_point", "id")
     values = boundary_list(cuts)
@@ -107,7 +100,6 @@ def discretize_per_group(
     cast_label: bool = True,
     allow_min_cut: bool = True,
     out_of_range: str = "error",
-    max_classes: int = DEFAULT_MAX_CLASSES,
 ) -> tuple[DataFrame, DataFrame]:
     """Fit ``feature`` within every group of ``by`` and replace it by the bin id of its own group.
 
@@ -116,7 +108,7 @@ def discretize_per_group(
     boundaries (no row with both a value and a label) get NULL.
     """
     fit = fit_cut_points(
-        df, feature, label, by=by, nulls=nulls, cast_label=cast_label, allow_min_cut=allow_min_cut, max_classes=max_classes
+        df, feature, label, by=by, nulls=nulls, cast_label=cast_label, allow_min_cut=allow_min_cut
     )
     cuts = fit.cut_points.select(*by, "cut_point", "id")
     source = df
@@ -133,7 +125,6 @@ def fit_columns(
     by: Sequence[str] = (),
     cast_label: bool = True,
     allow_min_cut: bool = True,
-    max_classes: int = DEFAULT_MAX_CLASSES,
 ) -> GreedyFit:
     """Fit several numeric columns against one label, each on its own rows.
 
@@ -144,9 +135,7 @@ def fit_columns(
     keep = list(by)
     long = unpivot_columns(df, columns, label, keep=keep, cast_label=cast_label).where(F.col("label").isNotNull())
     keys = [*keep, FEATURE_KEY]
-    freq, labels = frequency_table(long, keys, max_classes=max_classes)
-    _require_rows(labels, ", ".join(columns))
-    return greedy_fit(freq, keys, len(labels), allow_min_cut=allow_min_cut, labels=labels)
+    return _fit(class_counts(long, keys), keys, ", ".join(columns), allow_min_cut)
 
 
 def boundaries_by_feature(cut_points: DataFrame, key: str = FEATURE_KEY) -> dict:
@@ -167,10 +156,9 @@ def discretize_columns(
     *,
     cast_label: bool = True,
     out_of_range: str = "error",
-    max_classes: int = DEFAULT_MAX_CLASSES,
 ) -> tuple[DataFrame, DataFrame]:
     """Fit and apply several columns at once; returns the table and the boundaries."""
-    fit = fit_columns(df, columns, label, cast_label=cast_label, max_classes=max_classes)
+    fit = fit_columns(df, columns, label, cast_label=cast_label)
     cuts = fit.cut_points
     per_feature = boundaries_by_feature(cuts)
     exprs = []
@@ -190,16 +178,13 @@ def fit_dense(
     label: str = "label",
     *,
     allow_min_cut: bool = True,
-    max_classes: int = DEFAULT_MAX_CLASSES,
 ) -> GreedyFit:
     """Fit every element of a dense vector column; element ``j`` is feature ``j``.
 
     NaN elements are left out of their feature only; every row counts.
     """
     long = unpivot_dense(df, vector, label, drop_nan=True).where(F.col("label").isNotNull())
-    freq, labels = frequency_table(long, [FEATURE_KEY], max_classes=max_classes)
-    _require_rows(labels, vector)
-    return greedy_fit(freq, [FEATURE_KEY], len(labels), allow_min_cut=allow_min_cut, labels=labels)
+    return _fit(class_counts(long, [FEATURE_KEY]), [FEATURE_KEY], vector, allow_min_cut)
 
 
 def _inline_model(boundaries: DataFrame, limit: int) -> dict | None:
@@ -281,15 +266,12 @@ def fit_sparse(
     values: str = "values",
     size: str = "size",
     allow_min_cut: bool = True,
-    max_classes: int = DEFAULT_MAX_CLASSES,
 ) -> GreedyFit:
     """Fit every feature ``0..size-1`` of sparse vectors, unstored entries counting as 0.0."""
-    rows = df.select(F.col(label).alias("label"), indices, values, size)
-    labels = class_labels(rows, "label", max_classes)
-    _require_rows(labels, indices)
+    stored, sizes = stored_counts(df.select(F.col(label).alias("label"), indices, values, size), indices=indices, values=values, size=size)
     # A stored NaN still counts as stored, so it is dropped only after the zeros are counted.
-    freq = sparse_frequency_table(rows, labels, indices=indices, values=values, size=size).where(~F.isnan("value"))
-    return greedy_fit(freq, [FEATURE_KEY], len(labels), allow_min_cut=allow_min_cut, labels=labels)
+    counts = with_implicit_zeros(stored, sizes).where(~F.isnan("value"))
+    return _fit(counts, [FEATURE_KEY], indices, allow_min_cut)
 
 
 def _cuts_literal(per_feature: dict) -> Column:

@@ -26,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from classbins.functions.time import MICROS_PER_DAY, utc_instant
 from classbins.operators.fit import greedy_fit
-from classbins.operators.frequencies import DEFAULT_MAX_CLASSES, class_labels, counts_by_label
 from classbins.operators.pairs import training_pairs
 from classbins.operators.transform import apply_boundary_sets
 from classbins.streaming.sinks import read_committed, write_batch_once
@@ -87,20 +86,14 @@ def refit_stream(
     *,
     output: str,
     checkpoint: str,
-    max_classes: int = DEFAULT_MAX_CLASSES,
 ) -> StreamingQuery:
     """After every batch, refit the boundaries on all rows so far and publish them under ``output``."""
     counts = _pairs(stream, feature, label).groupBy("value", "label").agg(F.count(F.lit(1)).alias("n"))
 
     def refit(batch: DataFrame, batch_id: int) -> None:
-        labels = class_labels(batch, "label", max_classes)
-        if not labels:
-            return
-        freq = batch.groupBy(F.lit(feature).alias("feature"), "value").agg(
-            counts_by_label("label", labels, weight="n").alias("counts")
-        )
-        fit = greedy_fit(freq, ["feature"], len(labels), labels=labels)
-        write_batch_once(fit.cut_points.select("cut_point", "id"), batch_id, output)
+        fit = greedy_fit(batch.withColumn("feature", F.lit(feature)), ["feature"])
+        if fit.counts.n_slices:
+            write_batch_once(fit.cut_points.select("cut_point", "id"), batch_id, output)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(refit)
     return _run(writer.trigger(availableNow=True).start())

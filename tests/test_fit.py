@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from classbins import discretize, fit_cut_points
 from classbins.operators.fit import greedy_fit
-from classbins.operators.frequencies import frequency_table
+from classbins.operators.frequencies import class_counts, label_index
 from tests.bruteforce import brute_fit
 
 
@@ -121,8 +121,7 @@ def test_matches_brute_force_on_random_tables(spark):
     cases = _random_cases(7, 120)
     rows = [(c, x, y) for c, xs, ys in cases for x, y in zip(xs, ys) if x is not None]
     df = spark.createDataFrame(rows, "case int, value double, label int")
-    freq, labels = frequency_table(df, ["case"])
-    fit = greedy_fit(freq, ["case"], len(labels))
+    fit = greedy_fit(class_counts(df, ["case"]), ["case"])
     got: dict = {}
     for r in fit.cut_points.collect():
         got.setdefault(r.case, []).append((r.id, r.cut_point))
@@ -138,8 +137,7 @@ def test_result_does_not_depend_on_partitioning_or_label_names(spark):
     df = spark.createDataFrame(rows, "case int, value double, label int")
 
     def fit_rows(frame_, n_partitions):
-        freq, labels = frequency_table(frame_, ["case"])
-        fit = greedy_fit(freq, ["case"], len(labels), n_partitions=n_partitions)
+        fit = greedy_fit(class_counts(frame_, ["case"]), ["case"], n_partitions=n_partitions)
         return sorted((r.case, r.id, r.cut_point) for r in fit.cut_points.collect())
 
     base = fit_rows(df, 1)
@@ -166,8 +164,7 @@ def test_at_most_k_bins_and_none_empty(spark):
     cases = _random_cases(23, 60)
     rows = [(c, x, y) for c, xs, ys in cases for x, y in zip(xs, ys) if x is not None]
     df = spark.createDataFrame(rows, "case int, value double, label int")
-    freq, labels = frequency_table(df, ["case"])
-    fit = greedy_fit(freq, ["case"], len(labels))
+    fit = greedy_fit(class_counts(df, ["case"]), ["case"])
     classes = {c: len(set(y for x, y in zip(xs, ys) if x is not None)) for c, xs, ys in cases}
     bins: dict = {}
     for r in fit.bins.collect():
@@ -192,3 +189,27 @@ def test_many_features_fit_like_one_fit_each(spark):
     for column in ["a", "b", "c"]:
         alone = sorted((r.id, r.cut_point) for r in fit_cut_points(df, column, "y").cut_points.collect())
         assert sorted(together[column]) == alone
+
+
+def test_large_counts_change_no_boundary(spark):
+    """Scores are compared exactly, so multiplying all counts by one number changes nothing."""
+    rnd = random.Random(31)
+    tables = [[[1, 1, 3, 2], [3, 2, 3, 0], [0, 2, 0, 3], [1, 0, 3, 1]]]
+    tables += [[[rnd.randint(0, 3) for _ in range(4)] for _ in range(rnd.randint(3, 7))] for _ in range(60)]
+    rows = [(case, m, float(v), label, n * m) for case, table in enumerate(tables) for m in (1, 1_000_000_007) for v, counts in enumerate(table) for label, n in enumerate(counts) if n]
+    fit = greedy_fit(spark.createDataFrame(rows, "case int, times bigint, value double, label int, n bigint"), ["case", "times"])
+    found: dict = {}
+    for r in fit.cut_points.orderBy("id").collect():
+        found.setdefault(r.times, {}).setdefault(r.case, []).append(r.cut_point)
+    assert found[1] == found[1_000_000_007]
+    assert found[1][0] == [0.0, 1.0, 3.0]
+
+
+def test_any_number_of_classes(spark):
+    rnd = random.Random(8)
+    rows = [(float(rnd.randint(0, 4)), f"class {i % 1200}") for i in range(2400)] + [(2.0, "class 7")] * 30 + [(4.0, "class 9")] * 20
+    fit = fit_cut_points(spark.createDataFrame(rows, "x double, y string"), "x", "y")
+    assert cuts_of(fit) == brute_fit(*zip(*rows))
+    assert fit.summary.first().n_classes == 1200
+    labels = label_index(spark.range(20_000).selectExpr("id % 5000 as label"))
+    assert [tuple(r) for r in labels.orderBy("label").collect()] == [(i, i) for i in range(5000)]

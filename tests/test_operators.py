@@ -203,3 +203,34 @@ def test_group_boundaries_give_the_same_bins_broadcast_and_salted(spark):
     # The salt must stay part of the shuffle key, or a hot group meets one task.
     salted = apply_group_cut_points(df, "value", cuts, ["grp"], out_of_range="clamp", max_broadcast_groups=0)
     assert "hashpartitioning(_row_key" in salted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bin_scores_and_best_cuts_equal_a_search_of_every_cut(spark):
+    from fractions import Fraction
+
+    from classbins.operators.fit import greedy_fit
+    from classbins.operators.frequencies import class_counts
+    from classbins.operators.scoring import best_cut_per_bin, bin_class_counts, bin_scores
+
+    rnd = random.Random(12)
+    rows = [(float(x := rnd.randint(0, 30)), min(x // 8, 3) if rnd.random() < 0.7 else rnd.randint(0, 3)) for _ in range(400)]
+    counts = class_counts(spark.createDataFrame(rows, "value double, label int").withColumn("feature", F.lit("x")), ["feature"])
+
+    def term(lo, hi):
+        own = [y for x, y in rows if lo < x <= hi]
+        return Fraction(max(own.count(y) for y in set(own)) ** 2, len(own))
+
+    fit = greedy_fit(counts, ["feature"], max_rounds=1, n_partitions=3)
+    low, cut, high = (r.cut_point for r in fit.cut_points.orderBy("id").collect())
+    bins = [(low - 1, cut), (cut, high)]
+    expected = {}
+    for i, (lo, hi) in enumerate(bins):
+        others = sum(term(*b) for b in bins if b != (lo, hi))
+        best = max(((term(lo, v) + term(v, hi) + others) / 3, -v) for v in {x for x, _ in rows if lo < x < hi})
+        expected[i + 1] = (-best[1], round(float(best[0]), 6))
+    assert {r.bin_id: (r.cut, round(r.score, 6)) for r in best_cut_per_bin(fit).collect()} == expected
+
+    scored = {r.bin_id: r for r in bin_scores(bin_class_counts(counts, [low, cut, cut, high])).collect()}
+    assert {i: r.n_rows for i, r in scored.items()} == {1: sum(x <= cut for x, _ in rows), 2: 0, 3: sum(x > cut for x, _ in rows)}
+    assert scored[2].term is None and abs(scored[1].term - term(*bins[0])) < 1e-9 and abs(scored[3].term - term(*bins[1])) < 1e-9
+    assert all(abs(r.score - (term(*bins[0]) + term(*bins[1])) / 2) < 1e-9 for r in scored.values())

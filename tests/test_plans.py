@@ -6,10 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from classbins.operators.fit import best_by_score, candidate_cuts, initial_state
-from classbins.operators.frequencies import frequency_table
+from classbins.operators.fit import advance, best_in_new_bins, candidates, initial_state, sliced_counts
+from classbins.operators.frequencies import class_counts
 from classbins.operators.pairs import training_pairs
-from classbins.operators.prefix import running_class_counts
 from classbins.plans.discretize import discretize
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -19,27 +18,35 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_round_plan_is_a_broadcast_join_without_python(spark):
-    rows = [(float(x % 37), x % 3) for x in range(500)]
-    pairs = spark.createDataFrame(rows, "value double, label int").withColumn("feature", F.lit("x"))
-    freq, labels = frequency_table(pairs, ["feature"])
-    counts = running_class_counts(freq, ["feature"], len(labels))
-    state = initial_state(counts)
-    best = best_by_score(candidate_cuts(counts, state, n_groups=counts.n_slices), ["feature"])
-    plan = plan_of(best)
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "BroadcastHashJoin" in plan
-    assert not any(node in plan for node in PYTHON_NODES)
+def pair_counts(spark, n_values: int, n_classes: int):
+    pairs = spark.createDataFrame([(float(x % n_values), x % n_classes) for x in range(500)], "value double, label int")
+    return class_counts(pairs.withColumn("feature", F.lit("x")), ["feature"])
+
+
+def test_round_plan_is_built_in_and_keeps_slices_apart(spark):
+    for n_partitions in (1, 4):
+        counts = sliced_counts(pair_counts(spark, 37, 3), ["feature"], n_partitions)
+        assert counts.n_slices == n_partitions
+        plan = plan_of(best_in_new_bins(counts, initial_state(counts, ["feature"])))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+        assert not any(node in plan for node in PYTHON_NODES)
+        # candidates are ordered within a slice, never within a whole group
+        assert "hashpartitioning(group" in plan and all("slice" in line for line in plan.splitlines() if "REPARTITION_BY_COL" in line)
 
 
-def test_running_counts_never_sort_a_group_in_one_window(spark):
-    pairs = spark.createDataFrame([(float(x), x % 2) for x in range(200)], "value double, label int").withColumn("feature", F.lit("x"))
-    freq, labels = frequency_table(pairs, ["feature"])
-    window_input = freq.repartitionByRange("feature", "value").withColumn("_part", F.spark_partition_id())
-    plan = plan_of(window_input)
-    assert "rangepartitioning" in plan.lower()
-    counts = running_class_counts(freq, ["feature"], len(labels))
-    assert counts.n_slices >= 1
+def test_later_rounds_read_only_the_bins_of_the_last_cut(spark):
+    """Four steps of one class each: after the first cut, the bin that was not split keeps its candidates."""
+    rows = [(float(x), x // 25) for x in range(100)]
+    counts = sliced_counts(class_counts(spark.createDataFrame(rows, "value double, label int").withColumn("feature", F.lit("x")), ["feature"]), ["feature"])
+    state = initial_state(counts, ["feature"])
+    for round_no in (1, 2):
+        state, _ = advance(best_in_new_bins(counts, state), round_no)
+    bins = state.first().bins
+    assert len(bins) == 3 and [b.cuts is None for b in bins].count(True) == 2
+    kept = next(b for b in bins if b.cuts is not None)
+    new = state.select("group", F.explode(F.filter("bins", lambda b: b["cuts"].isNull())).alias("b")).select("group", "b.lo", "b.hi", F.col("b.n").alias("bin_n"))
+    read = {r.value for r in candidates(counts, new).collect()}
+    assert read and all(not ((kept.lo is None or v > kept.lo) and v <= kept.hi) for v in read)
 
 
 def test_scan_reads_only_the_fitted_columns(spark, data_root):
