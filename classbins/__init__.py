@@ -17,6 +17,7 @@ from classbins.plans.discretize import (
     fit_cut_points,
     fit_dense,
     fit_sparse,
+    fit_vectors,
     transform_dense,
     transform_sparse,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "fit_cut_points",
     "fit_dense",
     "fit_sparse",
+    "fit_vectors",
     "greedy_fit",
     "transform_dense",
     "transform_sparse",

@@ -6,11 +6,13 @@ all features of a table are fitted in one keyed fit.
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from classbins.functions.scores import SCORE_DECIMALS
-from classbins.jobs.common import read_table
+from classbins.jobs.common import output_path, read_table
 from classbins.jobs.fit_sql import fit_summary_sql, greedy_fit_sql, grouped_fit_sql
 from classbins.operators import frequencies as freqs
 from classbins.operators import pairs as prs
@@ -99,6 +101,27 @@ def bin_intervals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def labelled_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The dense and the sparse points as one table (features, label) with a single ``pyspark.ml`` vector column.
+
+    The vectors are written in the form in which Spark stores them and read
+    back as vectors, so no row passes through Python.
+    """
+    none = F.lit(None)
+    dense = dense_points(spark, root).select(
+        F.struct(F.lit(1).cast("byte").alias("type"), none.cast("int").alias("size"), none.cast("array<int>").alias("indices"),
+                 F.transform("features", lambda x: F.coalesce(x, F.lit(float("nan")))).alias("values")).alias("features"), "label")
+    sparse = sparse_points(spark, root).select(F.struct(F.lit(0).cast("byte").alias("type"), "size", "indices", "values").alias("features"), "label")
+    path = output_path(spark, "labelled-vectors")
+    dense.unionByName(sparse).write.parquet(path)
+    return spark.read.schema(T.StructType([T.StructField("features", VectorUDT()), T.StructField("label", T.DoubleType())])).parquet(path)
+
+
+def fit_labelled_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The bins of every feature of the dense and sparse points taken together."""
+    return plans.fit_vectors(labelled_vectors(spark, root)).bins.select("feature", "bin_id", "lo", "hi")
+
+
 def score_cut(spark: SparkSession, root: str) -> DataFrame:
     """Left and right terms of the cut 0.0 for every dense feature."""
     dense = dense_points(spark, root)
@@ -267,3 +290,22 @@ agg AS (
 SELECT rows_.point_id, rows_.label, rows_.indices, coalesce(agg.bins, CAST([] AS INTEGER[])) AS bins
 FROM rows_ LEFT JOIN agg USING (rid)
 """
+
+FIT_LABELLED_VECTORS_SQL = f"""
+SELECT g AS feature, id AS bin_id, lo, cut_point AS hi
+FROM (SELECT *, lag(cut_point) OVER (PARTITION BY g ORDER BY id) AS lo FROM ({greedy_fit_sql(
+    """
+    WITH stored AS (
+      SELECT CAST(unnest(range(len(features))) AS INTEGER) AS f, unnest(features) + 0.0 AS v, label AS y FROM dense_points
+      UNION ALL SELECT CAST(unnest(indices) AS INTEGER), unnest("values") + 0.0, label FROM sparse_points
+    ), totals AS (
+      SELECT label AS y, count(*) AS n FROM (SELECT label FROM dense_points UNION ALL SELECT label FROM sparse_points) GROUP BY label
+    ), features AS (
+      SELECT CAST(unnest(range((SELECT greatest((SELECT max(len(features)) FROM dense_points), (SELECT max(size) FROM sparse_points))))) AS INTEGER) AS f
+    ), held AS (SELECT f, y, count(*) AS n FROM stored GROUP BY f, y)
+    SELECT f AS g, v, y, count(*) AS n FROM stored WHERE NOT isnan(v) GROUP BY f, v, y
+    UNION ALL SELECT f, 0.0, y, t.n - coalesce(h.n, 0) FROM features CROSS JOIN totals t LEFT JOIN held h USING (f, y)
+    """,
+    3,
+)})) WHERE id > 0
+"""

@@ -274,6 +274,30 @@ def fit_sparse(
     return _fit(counts, [FEATURE_KEY], indices, allow_min_cut)
 
 
+def fit_vectors(df: DataFrame, vector: str = "features", label: str = "label", *, allow_min_cut: bool = True) -> GreedyFit:
+    """Fit every feature of a ``pyspark.ml`` vector column in which some vectors are dense and others sparse.
+
+    Features run to the end of the longest vector, and whatever a vector does
+    not hold counts as 0.0, so storing a vector in the other form changes
+    nothing. NaN elements are left out of their feature only. Sparse vectors
+    are never made dense: their missing entries are counted, not written out.
+    Rows without a vector or a label take no part.
+    """
+    parts = df.where(F.col(label).isNotNull() & F.col(vector).isNotNull()).select(F.col(label).alias("label"), F.unwrap_udt(vector).alias("v"))
+    rows = parts.select(
+        "label",
+        F.coalesce("v.size", F.size("v.values")).alias("size"),
+        # a dense vector has no indices; an empty one must not count down from 0
+        F.coalesce("v.indices", F.slice(F.sequence(F.lit(0), F.size("v.values")), F.lit(1), F.size("v.values"))).alias("indices"),
+        F.col("v.values").alias("values"),
+    )
+    stored, sizes = stored_counts(rows)
+    sizes = materialize(sizes)
+    longest = sizes.agg(F.max("size")).first()[0] or 0
+    counts = with_implicit_zeros(stored, sizes.withColumn("size", F.lit(longest))).where(~F.isnan("value"))
+    return _fit(counts, [FEATURE_KEY], vector, allow_min_cut)
+
+
 def _cuts_literal(per_feature: dict) -> Column:
     """All features' boundaries as one ``array<array<double>>`` literal, indexed by feature.
 

@@ -26,6 +26,7 @@ FIT_CASES = [
     ("fit_many_embeddings", vectors.fit_many_embeddings, vectors.FIT_MANY_EMBEDDINGS_SQL),
     ("transform_many_embeddings", vectors.transform_many_embeddings, vectors.TRANSFORM_MANY_EMBEDDINGS_SQL),
     ("fit_many_sparse", vectors.fit_many_sparse, vectors.FIT_MANY_SPARSE_SQL),
+    ("fit_labelled_vectors", vectors.fit_labelled_vectors, vectors.FIT_LABELLED_VECTORS_SQL),
     ("fit_from_frequencies", counts.fit_from_frequencies, counts.FIT_FROM_FREQUENCIES_SQL),
     ("fit_event_value_by_type", warehouse.fit_event_value_by_type, warehouse.FIT_EVENT_VALUE_BY_TYPE_SQL),
     ("fit_account_balance_by_segment", warehouse.fit_account_balance_by_segment, warehouse.FIT_ACCOUNT_BALANCE_BY_SEGMENT_SQL),

@@ -234,3 +234,24 @@ def test_bin_scores_and_best_cuts_equal_a_search_of_every_cut(spark):
     assert {i: r.n_rows for i, r in scored.items()} == {1: sum(x <= cut for x, _ in rows), 2: 0, 3: sum(x > cut for x, _ in rows)}
     assert scored[2].term is None and abs(scored[1].term - term(*bins[0])) < 1e-9 and abs(scored[3].term - term(*bins[1])) < 1e-9
     assert all(abs(r.score - (term(*bins[0]) + term(*bins[1])) / 2) < 1e-9 for r in scored.values())
+
+
+def test_vectors_fit_alike_in_either_form(spark):
+    """Dense, sparse and mixed storage of the same vectors, some shorter than others, against plain arrays."""
+    from pyspark.ml.linalg import Vectors
+
+    from classbins import fit_vectors
+
+    rnd = random.Random(21)
+    rows = [([rnd.choice([0.0, -0.0, float(rnd.randint(-3, 3)), float("nan")]) for _ in range(rnd.choice([0, 2, 5]))], rnd.choice([0.0, 1.0, 2.0])) for _ in range(80)]
+
+    def sparse(vector):
+        kept = [(i, x) for i, x in enumerate(vector) if x != 0.0 or rnd.random() < 0.3]
+        return Vectors.sparse(len(vector), kept)
+
+    filled = spark.createDataFrame([(v + [0.0] * (5 - len(v)), y) for v, y in rows], "features array<double>, label double")
+    expected = by_feature(fit_dense(filled).cut_points)
+    forms = [lambda i: False, lambda i: True, lambda i: i % 2 == 0]
+    for is_sparse in forms:
+        table = spark.createDataFrame([(sparse(v) if is_sparse(i) else Vectors.dense(v), y) for i, (v, y) in enumerate(rows)] + [(None, 1.0), (Vectors.dense([9.0]), None)], ["features", "label"])
+        assert by_feature(fit_vectors(table).cut_points) == expected
