@@ -16,7 +16,7 @@ from classbins.jobs.common import output_path, read_table
 from classbins.jobs.fit_sql import fit_summary_sql, greedy_fit_sql, grouped_fit_sql
 from classbins.operators import frequencies as freqs
 from classbins.operators import pairs as prs
-from classbins.operators import scoring
+from classbins.operators import scoring, selection
 from classbins.plans import discretize as plans
 
 
@@ -122,6 +122,13 @@ def fit_labelled_vectors(spark: SparkSession, root: str) -> DataFrame:
     return plans.fit_vectors(labelled_vectors(spark, root)).bins.select("feature", "bin_id", "lo", "hi")
 
 
+def select_features(spark: SparkSession, root: str) -> DataFrame:
+    """The ten sparse features whose bins together tell most about the label while repeating each other least."""
+    sparse = sparse_points(spark, root)
+    cuts = plans.fit_sparse(sparse).cut_points
+    return selection.select_features(plans.transform_sparse(sparse, cuts), cuts)
+
+
 def score_cut(spark: SparkSession, root: str) -> DataFrame:
     """Left and right terms of the cut 0.0 for every dense feature."""
     dense = dense_points(spark, root)
