@@ -6,14 +6,17 @@ all features of a table are fitted in one keyed fit.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from classbins.functions.scores import SCORE_DECIMALS
+from classbins.functions.time import utc_instant
 from classbins.jobs.common import output_path, read_table
 from classbins.jobs.fit_sql import fit_summary_sql, greedy_fit_sql, grouped_fit_sql
+from classbins.ml import fit_bin_classifier
 from classbins.operators import frequencies as freqs
 from classbins.operators import pairs as prs
 from classbins.operators import scoring, selection
@@ -129,6 +132,20 @@ def select_features(spark: SparkSession, root: str) -> DataFrame:
     return selection.select_features(plans.transform_sparse(sparse, cuts), cuts)
 
 
+# Points captured before this moment train the classifier; later ones are predicted.
+TRAINED_BEFORE = "2026-05-01 00:00:00"
+
+
+def predict_from_bins(spark: SparkSession, root: str) -> DataFrame:
+    """The class of newer dense points, predicted from their bins by a model that was fitted on older ones, stored and loaded."""
+    dense = dense_points(spark, root)
+    older = utc_instant(dense, "captured_at") < F.expr(f"timestamp'{TRAINED_BEFORE}Z'")
+    path = output_path(spark, "bin-classifier")
+    fit_bin_classifier(dense.where(older).select("features", "label")).write().save(path)
+    held_out = dense.where(~older).select("point_id", "label", "features")
+    return PipelineModel.load(path).transform(held_out).select("point_id", "label", "bins", F.col("predicted").cast("double").alias("predicted"))
+
+
 def score_cut(spark: SparkSession, root: str) -> DataFrame:
     """Left and right terms of the cut 0.0 for every dense feature."""
     dense = dense_points(spark, root)

@@ -1,4 +1,4 @@
-"""Feature selection against mutual information counted row by row."""
+"""Feature selection against mutual information counted row by row, and prediction of held-out rows from bins."""
 
 from __future__ import annotations
 
@@ -51,3 +51,28 @@ def test_picks_equal_a_search_over_all_rows(spark, size, n_picks):
     found = [tuple(r) for r in select_features(transform_sparse(table, cuts), cuts, n_picks).orderBy("pick").collect()]
     assert [f[:2] for f in found] == [e[:2] for e in expected]
     assert all(abs(a - b) < 1e-9 for f, e in zip(found, expected) for a, b in zip(f[2:], e[2:]))
+
+
+def test_a_stored_model_predicts_held_out_rows(spark, scratch):
+    """Labels are 2, 5 and 9; values are missing, above the fitted range, or never present."""
+    from pyspark.ml import PipelineModel
+
+    from classbins.ml import fit_bin_classifier
+
+    rnd = random.Random(6)
+    rows = []
+    for i in range(900):
+        y = rnd.choice([0, 1, 2, 2])
+        vector = [y + rnd.gauss(0, 0.4), -y + rnd.gauss(0, 0.8), rnd.random(), float("nan") if rnd.random() < 0.7 else 1.0, float("nan")]
+        rows.append((i, [2.0, 5.0, 9.0][y], vector if i % 3 else vector[:4] + [rnd.random()] if i % 2 else [9e9, *vector[1:]]))
+    table = spark.createDataFrame(rows, "id int, label double, features array<double>")
+    fit_bin_classifier(table.where("id < 600").select("features", "label")).write().save(f"{scratch}/model")
+    found = PipelineModel.load(f"{scratch}/model").transform(table.where("id >= 600")).collect()
+    assert {r.predicted for r in found} <= {"2.0", "5.0", "9.0"}
+    right = sum(float(r.predicted) == r.label for r in found) / len(found)
+    assert len(found) == 300 and right >= sum(r.label == 9.0 for r in found) / 300 + 0.15
+    by_bins: dict = {}
+    for r in found:
+        by_bins.setdefault(tuple(r.bins), set()).add(r.predicted)
+        assert len(r.bins) == 5
+    assert all(len(p) == 1 for p in by_bins.values())
