@@ -22,6 +22,7 @@ from classbins.operators.fit import GreedyFit, greedy_fit
 from classbins.operators.prefix import running_class_counts
 from classbins.operators.transform import apply_boundary_sets, boundary_list
 from classbins.plans import discretize as plans
+from classbins.plans import history
 from classbins.sources import cut_points as text
 from classbins.sources import delimited
 
@@ -275,6 +276,18 @@ def apply_cut_points_to_null(spark: SparkSession, root: str) -> DataFrame:
     return _apply_sets(spark, root, None, "null")
 
 
+def bin_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's readings binned with boundaries fitted only on what was loaded before that month."""
+    df = observations(spark, root)
+    df = df.select("obs_id", FEATURE, LABEL, utc_month(df, "observed_at").alias("month"), utc_month(df, "loaded_at").alias("load_month"))
+    return history.bin_as_known(df, FEATURE, LABEL, "month", "load_month").select("obs_id", "month", "bin_id")
+
+
+def review_cut_sets(spark: SparkSession, root: str) -> DataFrame:
+    """How well every stored boundary set still separates the outcomes, beside a fresh fit of its column."""
+    return history.review_boundary_sets(observations(spark, root), _stored_sets(spark, root), LABEL)
+
+
 # Columns written to delimited text, in this order.
 TEXT_COLUMNS = ["obs_id", "source_id", "observed_at", "outcome", "outcome_name", "reading", "qty", "price", "volume", "note"]
 
@@ -573,3 +586,48 @@ FIT_SUMMARY_SQL = fit_summary_sql(
     3,
     "feature",
 )
+
+# Every row that was loaded before a month, once for that month.
+_KNOWN_FIT_SQL = grouped_fit_sql(
+    f"SELECT m.month AS g, {_CLEAN_READING} AS v, outcome AS y FROM observations "
+    "JOIN (SELECT DISTINCT strftime(observed_at, '%Y-%m') AS month FROM observations) m ON strftime(loaded_at, '%Y-%m') < m.month "
+    f"WHERE {_CLEAN_READING} IS NOT NULL AND outcome IS NOT NULL",
+    3,
+    "month",
+)
+
+BIN_POINT_IN_TIME_SQL = f"""
+WITH cuts AS MATERIALIZED ({_KNOWN_FIT_SQL}),
+last AS (SELECT month, max(id) AS last_id FROM cuts GROUP BY month),
+o AS (SELECT obs_id, strftime(observed_at, '%Y-%m') AS month, reading FROM observations)
+SELECT obs_id, o.month, CASE WHEN reading IS NULL OR isnan(reading) OR last_id IS NULL THEN NULL
+       ELSE CAST(least(last_id, 1 + (SELECT count(*) FROM cuts c WHERE c.month = o.month AND c.id >= 1 AND c.cut_point < o.reading)) AS INTEGER) END AS bin_id
+FROM o LEFT JOIN last USING (month)
+"""
+
+# The columns that have stored boundary sets.
+_REVIEWED_COLUMNS = [*NUMERIC_COLUMNS, "grade"]
+
+REVIEW_CUT_SETS_SQL = f"""
+WITH fresh AS MATERIALIZED ({fit_summary_sql(
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS g, CAST({c} AS DOUBLE) + 0.0 AS v, outcome AS y FROM observations "
+        f"WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE)) AND outcome IS NOT NULL"
+        for c in _REVIEWED_COLUMNS
+    ),
+    3,
+    "feature",
+)}),
+long AS (UNPIVOT (SELECT outcome, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _REVIEWED_COLUMNS)} FROM observations) ON {", ".join(_REVIEWED_COLUMNS)} INTO NAME feature VALUE v),
+bounds AS (SELECT set_id, feature, min(cut_point) AS low, max(cut_point) AS high, max(id) AS last_id FROM cut_sets GROUP BY ALL),
+tagged AS (
+  SELECT b.set_id, outcome, v < low OR v > high AS outside,
+         least(last_id, 1 + (SELECT count(*) FROM cut_sets c WHERE c.set_id = b.set_id AND c.id >= 1 AND c.cut_point < long.v)) AS bin
+  FROM long JOIN bounds b USING (feature) WHERE outcome IS NOT NULL AND NOT isnan(v)
+),
+per_class AS (SELECT set_id, bin, outcome, count(*) AS n, count(*) FILTER (outside) AS n_outside FROM tagged GROUP BY ALL),
+per_bin AS (SELECT set_id, bin, sum(n) AS n, sum(n_outside) AS n_outside, CAST(max(n) AS DOUBLE) * max(n) / sum(n) AS term FROM per_class GROUP BY ALL),
+per_set AS (SELECT set_id, CAST(sum(n) AS BIGINT) AS n_rows, CAST(sum(n_outside) AS BIGINT) AS n_outside, list_sum(list(term ORDER BY bin)) / count(*) AS score FROM per_bin GROUP BY set_id)
+SELECT set_id, feature, p.n_rows, n_outside, p.score, fresh.score AS fresh_score, round(fresh.score, 9) > round(p.score, 9) AS replace
+FROM bounds JOIN per_set p USING (set_id) JOIN fresh USING (feature)
+"""

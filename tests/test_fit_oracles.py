@@ -20,6 +20,8 @@ FIT_CASES = [
     ("fit_per_source", observations.fit_per_source, observations.FIT_PER_SOURCE_SQL),
     ("discretize_per_source", observations.discretize_per_source, observations.DISCRETIZE_PER_SOURCE_SQL),
     ("fit_per_month", observations.fit_per_month, observations.FIT_PER_MONTH_SQL),
+    ("bin_point_in_time", observations.bin_point_in_time, observations.BIN_POINT_IN_TIME_SQL),
+    ("review_cut_sets", observations.review_cut_sets, observations.REVIEW_CUT_SETS_SQL),
     ("fit_each_column", observations.fit_each_column, observations.FIT_EACH_COLUMN_SQL),
     ("fit_many_columns_per_source", observations.fit_many_columns_per_source, observations.FIT_MANY_COLUMNS_PER_SOURCE_SQL),
     ("fit_many_dense", vectors.fit_many_dense, vectors.FIT_MANY_DENSE_SQL),
@@ -53,6 +55,8 @@ def test_fit_matches_sql(spark, data_root, name, job, sql):
 # Per-group and vector transforms on the tables with NULL groups, NULL
 # vectors, unlabelled rows and repeated keys.
 ODD_CASES = [
+    ("bin_point_in_time", observations.bin_point_in_time, observations.BIN_POINT_IN_TIME_SQL),
+    ("review_cut_sets", observations.review_cut_sets, observations.REVIEW_CUT_SETS_SQL),
     ("discretize_per_source", observations.discretize_per_source, observations.DISCRETIZE_PER_SOURCE_SQL),
     ("fit_many_columns_per_source", observations.fit_many_columns_per_source, observations.FIT_MANY_COLUMNS_PER_SOURCE_SQL),
     ("transform_many_embeddings", vectors.transform_many_embeddings, vectors.TRANSFORM_MANY_EMBEDDINGS_SQL),
