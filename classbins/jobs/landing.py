@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classbins.jobs.common import output_path, read_table
+from classbins.operators.transform import apply_cut_points, boundary_list
+from classbins.plans.discretize import fit_cut_points
 from classbins.plans.files import discretize_files
-from classbins.sources.cut_points import read_cut_point_lines
-from classbins.sources.delimited import read_delimited, validate_lines
+from classbins.sources.cut_points import read_cut_point_lines, read_cut_points, write_cut_points
+from classbins.sources.delimited import read_delimited, read_written, validate_lines, write_delimited
 
 # Delimiter of each feed folder.
 FEED_DELIMITERS = {
@@ -69,6 +71,25 @@ def discretize_feed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     return binned, read_cut_point_lines(spark, f"{out}/cut_points")
 
 
+def bin_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Bin the files of the newer feeds with the boundary file saved from the semicolon feed.
+
+    The old feed is fitted and its boundaries are written as text; the other
+    feeds are binned with what that file says, written with a header and their
+    own delimiters, and returned. Readings above the range go to the last bin.
+    """
+    out = output_path(spark, "new-files")
+    records = {feed: read_delimited(spark, f"{folder.rstrip('/')}/{feed}", sep, RECORD_SCHEMA) for feed, sep in FEED_DELIMITERS.items()}
+    write_cut_points(fit_cut_points(records.pop("feed_semicolon"), "reading", "outcome").cut_points, f"{out}/cut_points")
+    saved = boundary_list(read_cut_points(spark, f"{out}/cut_points"))
+    written = []
+    for feed, rows in records.items():
+        binned = apply_cut_points(rows, "reading", saved, out_of_range="clamp")
+        write_delimited(binned, f"{out}/{feed}", FEED_DELIMITERS[feed])
+        written.append(read_written(spark, f"{out}/{feed}", FEED_DELIMITERS[feed], binned.schema).select(F.lit(feed).alias("feed"), "*"))
+    return reduce(DataFrame.unionByName, written)
+
+
 # Reference SQL (DuckDB) for validate_delimited over the landed lines.
 VALIDATE_DELIMITED_SQL = """
 WITH l AS (

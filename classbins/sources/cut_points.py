@@ -35,3 +35,9 @@ def read_cut_point_lines(spark: SparkSession, path: str) -> DataFrame:
     return whole.select(F.posexplode(lines).alias("pos", "line")).select(
         (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
+
+
+def read_cut_points(spark: SparkSession, path: str) -> DataFrame:
+    """The boundaries ``(cut_point, id)`` of a written file, as exact as they were."""
+    parts = [F.regexp_extract("value", "^cutPoint (.+), ID = ([0-9]+)$", i) for i in (1, 2)]
+    return spark.read.text(path).select(parts[0].cast("double").alias("cut_point"), parts[1].cast("int").alias("id"))

@@ -30,6 +30,9 @@ TEXT_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Column for the text of lines whose field count differs from the schema's.
+SHORT_LINE = "_short_line"
+
 
 def parse_text(col: Column, data_type: T.DataType) -> Column:
     """Convert a text field: numbers after trimming (else NULL); text stays exact."""
@@ -54,8 +57,9 @@ def read_delimited(
     """Read every delimited file under ``path``, each starting with a header line.
 
     With a ``schema``, fields are read as text and converted by ``parse_text``:
-    missing trailing fields and unparseable numbers give NULL, blank lines are
-    skipped, and a byte-order mark or carriage return never reaches the data.
+    missing trailing fields and unparseable numbers give NULL, a text field that
+    is present but empty stays empty, blank lines are skipped, and a byte-order
+    mark or carriage return never reaches the data.
     Without one, column types are inferred from the data. Folders named like
     ``day=2026-01-01`` are read as plain folders, not as partition columns.
     """
@@ -64,9 +68,16 @@ def read_delimited(
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     struct = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
-    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in struct.fields])
-    raw = reader.schema(as_text).csv(path)
-    return raw.select(*[parse_text(F.col(f.name), f.dataType).alias(f.name) for f in struct.fields])
+    as_text = T.StructType([T.StructField(name, T.StringType(), True) for name in [*struct.names, SHORT_LINE]])
+    raw = reader.schema(as_text).option("columnNameOfCorruptRecord", SHORT_LINE).csv(path)
+    # The reader gives NULL for empty and for missing fields, and keeps the text of lines with another field count.
+    present = F.when(F.col(SHORT_LINE).isNull(), len(struct)).otherwise(count_fields(F.col(SHORT_LINE), F.lit(delimiter)))
+
+    def field(i: int, f: T.StructField) -> Column:
+        text = F.when(F.col(f.name).isNull() & (F.lit(i) < present), F.lit("")).otherwise(F.col(f.name))
+        return parse_text(text if isinstance(f.dataType, T.StringType) else F.col(f.name), f.dataType).alias(f.name)
+
+    return raw.select(*[field(i, f) for i, f in enumerate(struct.fields)])
 
 
 def write_delimited(df: DataFrame, path: str, delimiter: str) -> None:

@@ -114,3 +114,13 @@ def test_validate_lines_reports_blank_and_short_lines(spark):
     delimiter = F.when(F.col("file_name").startswith("f_semi"), F.lit(";")).otherwise(F.lit("|"))
     got = sorted((r.file_name, r.line_no, r.reason, r.n_fields) for r in validate_lines(lines, delimiter).collect())
     assert got == [("f_pipe/b.csv", 3, "fields", 4), ("f_semi/a.csv", 3, "blank", 0), ("f_semi/a.csv", 4, "fields", 2)]
+
+
+def test_an_empty_text_field_is_not_a_missing_one(spark, scratch):
+    """Made-up lines: an empty field, a quoted empty one, a short line, a long line, quotes around a delimiter."""
+    lines = ["id;note;n;last", "1;;5;", '2;"";6;x', "3", "4;a", "", '5;"b;c"', "6;;;y;z", "7;;"]
+    spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(f"{scratch}/lines")
+    rows = read_delimited(spark, f"{scratch}/lines", ";", "id int, note string, n int, last string").collect()
+    assert sorted(tuple(r) for r in rows) == [
+        (1, "", 5, ""), (2, "", 6, "x"), (3, None, None, None), (4, "a", None, None), (5, "b;c", None, None), (6, "", None, "y"), (7, "", None, None),
+    ]
