@@ -131,6 +131,19 @@ def test_matches_brute_force_on_random_tables(spark):
         assert [v for _, v in sorted(got.get(c, []))] == expected, (c, xs, ys)
 
 
+def test_groups_too_many_to_broadcast_fit_alike(spark, monkeypatch):
+    """Bins, and what lies around each slice, then meet the counts in shuffles by group and slice."""
+    cases = _random_cases(19, 60)
+    df = spark.createDataFrame([(c, x, y) for c, xs, ys in cases for x, y in zip(xs, ys) if x is not None], "case int, value double, label int")
+    monkeypatch.setattr("classbins.operators.fit.DEFAULT_MAX_BROADCAST_ROWS", 0)
+    fit = greedy_fit(class_counts(df, ["case"]), ["case"], n_partitions=9)
+    got: dict = {}
+    for r in fit.cut_points.orderBy("id").collect():
+        got.setdefault(r.case, []).append(r.cut_point)
+    assert fit.counts.n_slices > fit.counts.n_groups
+    assert got == {c: brute_fit(xs, ys) for c, xs, ys in cases if any(x is not None for x in xs)}
+
+
 def test_result_does_not_depend_on_partitioning_or_label_names(spark):
     cases = _random_cases(11, 40)
     rows = [(c, x, y) for c, xs, ys in cases for x, y in zip(xs, ys) if x is not None]
