@@ -24,6 +24,12 @@ MAX_INLINE_BOUNDARIES = 10_000
 MAX_BROADCAST_BOUNDARIES = 2_000_000
 
 
+def row_bucket(df: DataFrame, buckets: int) -> Column:
+    """A bucket from 0 that depends on the row's content alone, so a task that runs again deals its rows alike."""
+    hashed = [F.col(f"`{name}`") for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.pmod(F.xxhash64(*hashed), F.lit(buckets)).cast("int")
+
+
 def boundary_list(boundaries: DataFrame | Sequence[float]) -> list[float]:
     """Boundaries of one feature as a list in id order.
 
@@ -101,9 +107,9 @@ def apply_boundary_sets(
     else:
         # Every row of a feature meets every set of that feature, so a plain
         # shuffle join would send a whole feature to one task. Rows are spread
-        # over random buckets and each set is copied into every bucket.
+        # over buckets by content and each set is copied into every bucket.
         buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salted_rows = rows.withColumn("_bucket", (F.rand() * buckets).cast("int"))
+        salted_rows = rows.withColumn("_bucket", row_bucket(rows, buckets))
         salted_sets = sets.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
         joined = salted_rows.join(salted_sets, ["feature", "_bucket"])
     return joined.select(set_key, *keep, bin_id_from_array(F.col("value"), F.col("cuts"), out_of_range).alias("bin_id"))
@@ -138,7 +144,7 @@ def apply_group_cut_points(
     the rows are joined on the group key in a shuffle, except for hot groups
     (more than a partition's fair share of rows, so at most as many groups as
     shuffle partitions): their arrays are broadcast, and their rows carry a
-    random salt so they spread over all partitions of the shuffle instead of
+    salt so they spread over all partitions of the shuffle instead of
     landing in one task.
     """
     keys = list(keys)
@@ -174,7 +180,7 @@ def apply_group_cut_points(
         on_names = [sets[n].eqNullSafe(hot_keys[n]) for n in names]
         hot = sets.join(hot_keys, on_names, "left_semi").withColumnRenamed("_cuts", "_hot")
         tagged = df.join(F.broadcast(hot), same_group(df, hot), "left").select(*[df[c] for c in df.columns], "_hot")
-        salt = F.when(F.col("_hot").isNotNull(), (F.rand() * buckets).cast("int") + 1).otherwise(F.lit(0))
+        salt = F.when(F.col("_hot").isNotNull(), row_bucket(df, buckets) + 1).otherwise(F.lit(0))
         # The group keys and the salt form one struct key. Compared field by
         # field, the constant salt of the boundary side would be folded into
         # a filter and the shuffle would partition on the group keys alone,
