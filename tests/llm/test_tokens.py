@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from classbins.jobs.common import output_path
+from classbins.llm import token_ids
 from classbins.llm.packing import completed, pack
 from classbins.llm.token_files import read_token_places, write_token_files
-from classbins.llm.token_ids import default_tokenizer
+from classbins.llm.token_ids import default_tokenizer, encoded
 from tests.llm.rows import documents, random_docs
 
 
@@ -19,6 +24,20 @@ def ids_of(text, end):
     return np.array([*ids, end], "<u4")
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_of_kept_words_equal_plain_encoding(file, monkeypatch):
+    monkeypatch.setattr(token_ids, "KEPT_WORDS", 50)
+    path = os.path.join(os.path.dirname(default_tokenizer()), file)
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    rng = random.Random(0)
+    parts = [*"ab'sdtl12.,  \n\t\r\x1c\x0b\x85\xa0\u2003\u3000\u200b\ufeffñÖ×ɏ½é漢٣<|>", "'ll", " 's", "<|endoftext|>", "word", "long" * 20]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(3000)]
+    for at in range(0, len(texts), 100):
+        for text, ids in zip(texts[at : at + 100], encoded(pa.array(texts[at : at + 100]), path, 7), strict=True):
+            assert ids.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 7]
+
+
 def test_packed_pieces_cover_every_document_without_overlap(spark):
     rows = random_docs(5, 60)
     packed = pack(documents(spark, rows)).collect()
