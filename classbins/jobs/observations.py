@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classbins.functions.binning import bin_id
 from classbins.functions.time import utc_month
 from classbins.jobs.common import output_path, read_table
 from classbins.jobs.fit_sql import fit_summary_sql, greedy_fit_sql, grouped_fit_sql, single_fit_sql
@@ -20,9 +21,10 @@ from classbins.operators import pairs as prs
 from classbins.operators import scoring
 from classbins.operators.fit import GreedyFit, greedy_fit
 from classbins.operators.prefix import running_class_counts
+from classbins.operators.rules import class_rules
 from classbins.operators.transform import apply_boundary_sets, boundary_list
 from classbins.plans import discretize as plans
-from classbins.plans import history
+from classbins.plans import history, monitoring
 from classbins.sources import cut_points as text
 from classbins.sources import delimited
 
@@ -289,6 +291,43 @@ def review_cut_sets(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Columns written to delimited text, in this order.
+def cross_validate_bins(spark: SparkSession, root: str) -> DataFrame:
+    """How well each column's bins tell the classes apart on sources that took no part in the fit; five folds of sources."""
+    df = observations(spark, root).withColumn("fold", F.pmod("source_id", F.lit(5)).cast("int"))
+    return monitoring.cross_validate(df, FIT_COLUMNS, LABEL, "fold", 5)
+
+
+def monitor_bin_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each column's spread over its bins has moved, month by month, from the rows observed before April 2026."""
+    df = observations(spark, root)
+    df = df.withColumn("month", utc_month(df, "observed_at"))
+    return monitoring.bin_drift(df, FIT_COLUMNS, LABEL, F.col("month") < "2026-04", "month")
+
+
+def find_suspect_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Observations whose class contradicts nearly all others with the same bins in every column."""
+    return monitoring.suspect_labels(observations(spark, root), FIT_COLUMNS, LABEL, "obs_id")
+
+
+def find_reading_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """When each source's readings moved from one bin to another: one row for every stay in a bin."""
+    df = observations(spark, root)
+    rows = df.withColumn("bin_id", monitoring.clamped_bins(df, [FEATURE], LABEL)[FEATURE]).where("bin_id is not null").dropDuplicates(["obs_id"])
+    found = monitoring.bin_episodes(rows, "source_id", "observed_at", "obs_id", "bin_id")
+    return found.select("source_id", "episode", "bin_id", "started_at", "ended_at", "n_rows")
+
+
+def mine_class_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Short combinations of value ranges that predict an outcome in at least four of five rows; 0 where a column is free."""
+    df = observations(spark, root)
+    # a column in one bin tells nothing
+    cuts = {c: b for c, b in monitoring.fitted_boundaries(df, FIT_COLUMNS, LABEL).items() if len(b) > 2}
+    binned = df.select(LABEL, *[bin_id(F.col(c), b, "clamp").alias(c) for c, b in cuts.items()])
+    rules = class_rules(binned, list(cuts), LABEL)
+    columns = [F.col(c) if c in cuts else F.lit(0).alias(c) for c in FIT_COLUMNS]
+    return rules.select(*columns, LABEL, "n_rows", "n_hits", "confidence")
+
+
 TEXT_COLUMNS = ["obs_id", "source_id", "observed_at", "outcome", "outcome_name", "reading", "qty", "price", "volume", "note"]
 
 
@@ -473,6 +512,36 @@ FROM ({greedy_fit_sql(
 )})
 """
 
+_CLEAN_COLUMNS = {c: f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END" for c in FIT_COLUMNS}
+
+
+def _clamped_sql(cuts: str, feature: str, value: str, where: str = "true") -> str:
+    """The smallest id from 1 whose boundary reaches the value, or the last id."""
+    kept = f"c.feature = {feature} AND {where}"
+    return f"""CASE WHEN {value} IS NULL THEN NULL ELSE coalesce(
+        (SELECT min(c.id) FROM {cuts} c WHERE {kept} AND c.id >= 1 AND c.cut_point >= {value}), (SELECT max(c.id) FROM {cuts} c WHERE {kept})) END"""
+
+
+FIND_READING_EPISODES_SQL = f"""
+WITH cuts AS (SELECT 'reading' AS feature, * FROM ({FIT_CUT_POINTS_SQL})),
+r AS (SELECT DISTINCT source_id, obs_id, observed_at, {_CLEAN_COLUMNS["reading"]} AS v FROM observations),
+b AS (SELECT source_id, obs_id, observed_at, {_clamped_sql("cuts", "'reading'", "r.v")} AS bin_id FROM r WHERE v IS NOT NULL),
+m AS (SELECT *, CASE WHEN lag(bin_id) OVER w = bin_id THEN 0 ELSE 1 END AS opens FROM b WINDOW w AS (PARTITION BY source_id ORDER BY observed_at, obs_id)),
+e AS (SELECT *, sum(opens) OVER (PARTITION BY source_id ORDER BY observed_at, obs_id) AS episode FROM m)
+SELECT source_id, CAST(episode AS BIGINT), CAST(any_value(bin_id) AS INTEGER), min(observed_at), max(observed_at), count(*)
+FROM e GROUP BY source_id, episode
+"""
+
+FIND_SUSPECT_LABELS_SQL = f"""
+WITH cuts AS MATERIALIZED ({FIT_EACH_COLUMN_SQL}),
+r AS (SELECT DISTINCT ON (obs_id) obs_id, outcome, {", ".join(f"{v} AS {c}" for c, v in _CLEAN_COLUMNS.items())} FROM observations WHERE outcome IS NOT NULL),
+b AS (SELECT obs_id, outcome, concat_ws('|', {", ".join(f"coalesce({_clamped_sql('cuts', repr(c), f'r.{c}')}, 0)" for c in FIT_COLUMNS)}) AS cell FROM r),
+n AS (SELECT cell, outcome, count(*) AS n_same FROM b GROUP BY cell, outcome),
+t AS (SELECT *, CAST(sum(n_same) OVER (PARTITION BY cell) AS BIGINT) AS n_cell,
+      first_value(outcome) OVER (PARTITION BY cell ORDER BY n_same DESC, outcome) AS expected FROM n)
+SELECT obs_id, outcome, expected, n_cell, n_same FROM b JOIN t USING (cell, outcome) WHERE n_same * 20 < n_cell
+"""
+
 _FIRST_ROUND_SQL = f"""
 WITH p AS ({KEPT_READINGS_SQL}),
 labels AS (SELECT DISTINCT y FROM p),

@@ -21,6 +21,8 @@ CASES = [
     ("apply_cut_points", observations.apply_cut_points, observations.APPLY_CUT_POINTS_SQL),
     ("apply_cut_points_clamped", observations.apply_cut_points_clamped, observations.APPLY_CUT_POINTS_CLAMPED_SQL),
     ("apply_cut_points_to_null", observations.apply_cut_points_to_null, observations.APPLY_CUT_POINTS_TO_NULL_SQL),
+    ("find_reading_episodes", observations.find_reading_episodes, observations.FIND_READING_EPISODES_SQL),
+    ("find_suspect_labels", observations.find_suspect_labels, observations.FIND_SUSPECT_LABELS_SQL),
     ("class_distribution", vectors.class_distribution, vectors.CLASS_DISTRIBUTION_SQL),
     ("unpivot_dense", vectors.unpivot_dense, vectors.UNPIVOT_DENSE_SQL),
     ("unpivot_sparse", vectors.unpivot_sparse, vectors.UNPIVOT_SPARSE_SQL),
