@@ -14,7 +14,8 @@ from classbins.llm.quality import THRESHOLD, fit_quality, score_quality
 
 
 def _keyed_rows(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("doc_key", F.xxhash64("doc_id", "text"))
+    """Each whole row as one column, so that no column name of the documents matters, beside its key."""
+    return docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc_key"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,22 +25,31 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; repeated rows count as one document."""
+    """One document of each group of near duplicates.
+
+    Rows with one id are one document: all its different texts stay or go together, each once. Rows
+    without id, text or words are like no other and stay.
+    """
     kept = group_near_duplicates(docs).where("kept").select("doc_key").distinct()
     rows = _keyed_rows(docs)
-    single = rows.where("doc_id is not null").dropDuplicates(["doc_id"]).unionAll(rows.where("doc_id is null"))
-    return single.join(kept, "doc_key", "left_semi").select(docs.columns)
+    single = rows.where("row.doc_id is not null").dropDuplicates(["doc_key"]).unionAll(rows.where("row.doc_id is null"))
+    return single.join(kept, "doc_key", "left_semi").select("row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without passages that an earlier one holds; all other text stays as it is, line breaks included."""
+    """The documents without passages that an earlier one holds; all other text stays as it is, line breaks included.
+
+    Documents of which nothing is left go; those that had no text before stay.
+    """
     found = remove_repeated_passages(docs).where(F.size("starts") > 0)
     changed = found.select("doc_key", "byte_starts", "byte_ends", (F.col("kept") == "").alias("emptied")).dropDuplicates(["doc_key"])
-    edges = F.concat(F.array(F.lit(0).cast("long")), "byte_ends"), F.concat("byte_starts", F.array(F.octet_length("text").cast("long")))
-    parts = F.zip_with(*edges, lambda a, b: F.substring(F.col("text").cast("binary"), (a + 1).cast("int"), (b - a).cast("int")).cast("string"))
-    text = F.when(F.col("emptied").isNull(), F.col("text")).otherwise(F.array_join(parts, ""))
-    rows = _keyed_rows(docs).join(changed, "doc_key", "left").where("emptied is null or not emptied").withColumn("text", text)
-    return rows.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    whole = F.col("row.text")
+    edges = F.concat(F.array(F.lit(0).cast("long")), "byte_ends"), F.concat("byte_starts", F.array(F.octet_length(whole).cast("long")))
+    parts = F.zip_with(*edges, lambda a, b: F.substring(whole.cast("binary"), (a + 1).cast("int"), (b - a).cast("int")).cast("string"))
+    text = F.when(F.col("emptied").isNull(), whole).otherwise(F.array_join(parts, ""))
+    rows = _keyed_rows(docs).join(changed, "doc_key", "left").where("emptied is null or not emptied")
+    rows = rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return rows.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
