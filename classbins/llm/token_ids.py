@@ -17,7 +17,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 BATCH_BYTES = 1 << 20
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 LONGEST_KEPT = 40
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
