@@ -38,6 +38,18 @@ def test_fold_applies_each_batch_once_across_restarts(spark, scratch):
     assert restarted.log().count() == 3
 
 
+def test_many_batches_share_a_folder_and_keep_the_state_after_each(spark, scratch):
+    rows = [(b, "a", float(v), [b, 1]) for b in range(1, 31) for v in (0, b % 4)]
+    batches = spark.createDataFrame(rows, updates(spark).schema)
+    store = VersionedTable(spark, f"{scratch}/store")
+    fold_batches(store, batches.where("batch_id <= 10"))
+    fold_batches(store, batches)
+    assert store.log().count() == 30
+    assert store.log().select("version").distinct().count() == 2
+    for seq in (1, 10, 11, 29, 30):
+        assert as_dict(store.read(seq)) == as_dict(merge_frequency_tables(batches.where(f"batch_id <= {seq}")))
+
+
 def test_upsert_replaces_refitted_features_only(spark, scratch):
     store = VersionedTable(spark, f"{scratch}/sets")
     stored = spark.createDataFrame(
