@@ -35,12 +35,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classbins.execution import DEFAULT_MAX_BROADCAST_ROWS, materialize
 from classbins.functions.scores import PARTS, SCORE_DECIMALS, exact_term, mean_term, score_key
 
+# Most rows in a partition, on average, where their number is chosen by the number of rows.
+SLICE_ROWS = 200_000
+
 # Relative room for the rounding of doubles when candidates are preselected.
 ROUNDING = 1e-13
 
@@ -53,27 +56,48 @@ CUTS = "array<struct<gain: decimal(38,0), cut: double, left_n: bigint, left_top:
 
 @dataclass
 class SlicedCounts:
-    """Counts ``(group, slice, value, label, n, upto)``: ``upto`` counts the class up to this value within the slice.
+    """Counts ``(group, slice, value, label, n, upto, opens)``: ``upto`` counts the class up to this value within the slice.
 
-    ``group`` is a struct of the group keys, in which NULL equals NULL. ``n_slices``
-    and ``n_pieces`` are the numbers of (group, slice) and (group, slice, label).
+    ``opens`` marks one row of every value. ``group`` is a struct of the group keys, in which NULL equals NULL.
+    ``n_slices`` is the number of (group, slice). ``spread`` lists the groups with more than one slice, fewer
+    than there are slice numbers, and ``n_pieces`` is their number of (group, slice, label).
     """
 
     rows: DataFrame
     n_groups: int
     n_slices: int
     n_pieces: int
+    spread: DataFrame | None
+    n_partitions: int | None = None
+
+    def by_slice(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """``rows`` dealt by ``keys``, over as many partitions as their number asks for."""
+        return rows.repartition(*([self.n_partitions] if self.n_partitions else []), *keys)
 
 
 def sliced_counts(counts: DataFrame, keys: Sequence[str], n_partitions: int | None = None) -> SlicedCounts:
     """Deal ``(keys..., value, label, n)`` into slices by range of (group, value), so no group is sorted in one task."""
     rows = counts.select(F.struct(*keys).alias("group"), "value", "label", "n")
     ranged = rows.repartitionByRange(*([n_partitions] if n_partitions else []), "group", "value")
+    ranged = ranged.withColumn("slice", F.spark_partition_id()).repartition(*([n_partitions] if n_partitions else []), "group", "slice")
+    # Both windows keep to that one shuffle by slice.
+    ordered = Window.partitionBy("group", "slice").orderBy("value")
     own = Window.partitionBy("group", "slice", "label").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    opens = F.coalesce(F.lag("value").over(ordered) != F.col("value"), F.col("value").isNotNull())
     # the slice number comes from the partitioning, so it is written before anything reads it
-    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()).withColumn("upto", F.sum("n").over(own)))
-    sizes = sliced.select("group", "slice", "label").distinct().groupBy("group").agg(F.count_distinct("slice").alias("slices"), F.count("*").alias("pieces"))
-    return SlicedCounts(sliced, *sizes.agg(F.count("*"), F.coalesce(F.sum("slices"), F.lit(0)), F.coalesce(F.sum("pieces"), F.lit(0))).first())
+    sliced = materialize(ranged.withColumn("opens", opens).withColumn("upto", F.sum("n").over(own)))
+    per_piece = sliced.groupBy("group", "slice", "label").agg(F.count("*").alias("rows"))
+    sizes = per_piece.groupBy("group").agg(F.count_distinct("slice").alias("slices"), F.count("*").alias("pieces"), F.sum("rows").alias("rows"))
+    pieces = F.coalesce(F.sum(F.when(F.col("slices") > 1, F.col("pieces"))), F.lit(0))
+    n_groups, n_slices, n_pieces, n_rows = sizes.agg(F.count("*"), F.coalesce(F.sum("slices"), F.lit(0)), pieces, F.coalesce(F.sum("rows"), F.lit(0))).first()
+    spread = materialize(sizes.where("slices > 1").select("group")) if n_slices > n_groups else None
+    return SlicedCounts(sliced, n_groups, n_slices, n_pieces, spread, n_partitions or slices_for(counts.sparkSession, n_rows))
+
+
+def slices_for(spark: SparkSession, n_rows: int) -> int | None:
+    """How many partitions keep a task at ``SLICE_ROWS`` rows, or None where the session's own number does."""
+    n = -(-n_rows // SLICE_ROWS)
+    return n if n > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
 
 
 def _bin(lo: Column, hi: Column, n: Column, top: Column) -> Column:
@@ -91,7 +115,7 @@ def initial_state(counts: SlicedCounts, keys: Sequence[str], classes: DataFrame
     """
     per_class = counts.rows.groupBy("group", "label").agg(F.sum("n").alias("n"))
     totals = per_class.groupBy("group").agg(F.sum("n").alias("n"), F.max("n").alias("top"), F.count("*").alias("k"))
-    values = counts.rows.groupBy("group").agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.count_distinct("value").alias("n_values"))
+    values = counts.rows.groupBy("group").agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.sum(F.col("opens").cast("int")).alias("n_values"))
     state = totals.join(values, "group")
     if classes is not None:
         given = classes.select(F.struct(*keys).alias("group"), F.col("n_classes").alias("given"))
@@ -110,31 +134,33 @@ def _may_split() -> Column:
 def candidates(counts: SlicedCounts, new_bins: DataFrame) -> DataFrame:
     """Every candidate of ``new_bins`` (group, lo, hi, bin_n, ...) with the rows and largest class count on either side.
 
-    Columns: group, hi, slice, value, left_n, left_top, right_n, right_top and the other columns of ``new_bins``.
+    ``bin`` numbers the new bins of a group, as Spark would deal the rows anew for every step keyed by a double such as ``hi``.
+    Columns: group, bin, slice, value, left_n, left_top, right_n, right_top and the other columns of ``new_bins``.
     """
-    columns = [c for c in new_bins.columns if c not in ("group", "hi")]
+    columns = [c for c in new_bins.columns if c != "group"]
+    new_bins = new_bins.withColumn("bin", F.row_number().over(Window.partitionBy("group").orderBy("hi")))
     inside = (F.col("lo").isNull() | (F.col("value") > F.col("lo"))) & (F.col("value") <= F.col("hi"))
     if counts.n_slices <= DEFAULT_MAX_BROADCAST_ROWS:  # at most two new bins a group, and every group has a slice
         rows = counts.rows.join(F.broadcast(new_bins), "group").where(inside)
+        rows = counts.by_slice(rows, "group", "bin", "slice")
     else:
         # joined by slice as well, so that no group meets its bins in one task
         spans = counts.rows.groupBy("group", "slice").agg(F.min("value").alias("from"), F.max("value").alias("to"))
         parts = spans.join(new_bins, "group").where((F.col("lo").isNull() | (F.col("to") > F.col("lo"))) & (F.col("from") <= F.col("hi"))).drop("from", "to")
-        rows = counts.rows.join(parts, ["group", "slice"]).where(inside)
+        rows = counts.by_slice(counts.rows, "group", "slice").join(parts, ["group", "slice"]).where(inside)
 
-    # One shuffle puts every slice in order; all windows and sums below keep to it.
-    rows = rows.repartition("group", "hi", "slice")
-    own = Window.partitionBy("group", "hi", "slice", "label")
+    # One shuffle puts every slice in one place; all windows and sums below keep to it.
+    own = Window.partitionBy("group", "bin", "slice", "label")
     rows = rows.withColumn("first", F.min(F.col("upto") - F.col("n")).over(own)).withColumn("last", F.max("upto").over(own))
     edges = None
-    if counts.n_slices > counts.n_groups:  # else no group goes on in another slice
-        pieces, edges = _around_slices(rows)
+    if counts.spread is None:
+        rows = rows.withColumn("before", F.lit(0)).withColumn("after", F.lit(0))
+    else:  # only groups that go on in another slice have rows around a slice
+        pieces, edges = _around_slices(rows.join(F.broadcast(counts.spread), "group"))
         if 2 * counts.n_pieces <= DEFAULT_MAX_BROADCAST_ROWS:
             pieces, edges = F.broadcast(pieces), F.broadcast(edges)
-        rows = rows.join(pieces, ["group", "hi", "slice", "label"])
-    else:
-        rows = rows.withColumn("before", F.lit(0)).withColumn("after", F.lit(0))
-    by_value = rows.groupBy("group", "hi", "slice", "value").agg(
+        rows = rows.join(pieces, ["group", "bin", "slice", "label"], "left").fillna(0, ["before", "after"])
+    by_value = rows.groupBy("group", "bin", "slice", "value").agg(
         F.sum("n").alias("own"),
         F.max(F.col("before") + F.col("upto") - F.col("first")).alias("left"),
         F.max(F.col("after") + F.col("last") - F.col("upto") + F.col("n")).alias("right"),
@@ -143,12 +169,12 @@ def candidates(counts: SlicedCounts, new_bins: DataFrame) -> DataFrame:
     if edges is None:
         by_value = by_value.withColumns({c: F.lit(0) for c in ("n_before", "top_before", "top_after")})
     else:
-        by_value = by_value.join(edges, ["group", "hi", "slice"])
-    order = Window.partitionBy("group", "hi", "slice")
+        by_value = by_value.join(edges, ["group", "bin", "slice"], "left").fillna(0, ["n_before", "top_before", "top_after"])
+    order = Window.partitionBy("group", "bin", "slice")
     upto, beyond = order.orderBy("value").rowsBetween(Window.unboundedPreceding, 0), order.orderBy(F.desc("value")).rowsBetween(*EARLIER)
     left_n = F.col("n_before") + F.sum("own").over(upto)
     sides = by_value.select(
-        "group", "hi", "slice", "value", *columns, left_n.alias("left_n"), F.greatest("top_before", F.max("left").over(upto)).alias("left_top"),
+        "group", "bin", "slice", "value", *columns, left_n.alias("left_n"), F.greatest("top_before", F.max("left").over(upto)).alias("left_top"),
         (F.col("bin_n") - left_n).alias("right_n"), F.greatest("top_after", F.max("right").over(beyond)).alias("right_top"),
     )
     return sides.where(F.col("value") < F.col("hi"))
@@ -160,15 +186,15 @@ def _around_slices(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     Per class the rows ``before`` and ``after`` the slice, and per slice the
     rows ``n_before`` it and the largest class counts on either side.
     """
-    pieces = rows.groupBy("group", "hi", "slice", "label").agg(F.max(F.col("last") - F.col("first")).alias("own"))
-    per_class = Window.partitionBy("group", "hi", "label")
+    pieces = rows.groupBy("group", "bin", "slice", "label").agg(F.max(F.col("last") - F.col("first")).alias("own"))
+    per_class = Window.partitionBy("group", "bin", "label")
     before = F.coalesce(F.sum("own").over(per_class.orderBy("slice").rowsBetween(*EARLIER)), F.lit(0))
     pieces = pieces.withColumn("before", before).withColumn("after", F.sum("own").over(per_class) - F.col("before") - F.col("own"))
-    edges = pieces.groupBy("group", "hi", "slice").agg(F.sum("own").alias("own"), F.max(F.col("before") + F.col("own")).alias("left"), F.max(F.col("after") + F.col("own")).alias("right"))
-    slices = Window.partitionBy("group", "hi")
+    edges = pieces.groupBy("group", "bin", "slice").agg(F.sum("own").alias("own"), F.max(F.col("before") + F.col("own")).alias("left"), F.max(F.col("after") + F.col("own")).alias("right"))
+    slices = Window.partitionBy("group", "bin")
     earlier, later = slices.orderBy("slice").rowsBetween(*EARLIER), slices.orderBy(F.desc("slice")).rowsBetween(*EARLIER)
     around = {"n_before": F.sum("own").over(earlier), "top_before": F.max("left").over(earlier), "top_after": F.max("right").over(later)}
-    return pieces.drop("own"), edges.select("group", "hi", "slice", *[F.coalesce(c, F.lit(0)).alias(name) for name, c in around.items()])
+    return pieces.drop("own"), edges.select("group", "bin", "slice", *[F.coalesce(c, F.lit(0)).alias(name) for name, c in around.items()])
 
 
 def best_in_new_bins(counts: SlicedCounts, state: DataFrame, allow_min_cut: bool = True) -> DataFrame:
@@ -188,11 +214,11 @@ def best_in_new_bins(counts: SlicedCounts, state: DataFrame, allow_min_cut: bool
 
     # Doubles find the few candidates near the best of a slice, and only those are scored exactly.
     close = (F.col("k") + 1) / F.lit(10.0**SCORE_DECIMALS)
-    most = F.max("rough").over(Window.partitionBy("group", "hi", "slice"))
+    most = F.max("rough").over(Window.partitionBy("group", "bin", "slice"))
     near = found.withColumn("rough", term("left") + term("right")).withColumn("most", most).where(F.col("rough") >= F.col("most") * (1 - ROUNDING) - close)
     gain = (exact_term(F.col("left_top"), F.col("left_n")) + exact_term(F.col("right_top"), F.col("right_n"))).cast("decimal(38,0)")
     sides = F.struct("left_n", "left_top", "right_n", "right_top")
-    distinct = near.withColumn("gain", gain).groupBy("group", "hi", "slice", "gain").agg(F.min("value").alias("cut"), F.min_by(sides, "value").alias("s"))
+    distinct = near.withColumn("gain", gain).groupBy("group", "bin", "slice", "gain").agg(F.first("hi").alias("hi"), F.min("value").alias("cut"), F.min_by(sides, "value").alias("s"))
     known = distinct.groupBy("group").agg(F.collect_list(F.struct("hi", F.struct("gain", "cut", "s.*").alias("c"))).alias("known"))
     joined = state.join(F.broadcast(known) if counts.n_groups <= DEFAULT_MAX_BROADCAST_ROWS else known, "group", "left")
     room = (F.col("k") + 1).cast("decimal(10,0)") * F.lit(PARTS // 10**SCORE_DECIMALS).cast("decimal(7,0)")

@@ -34,6 +34,14 @@ def test_round_plan_is_built_in_and_keeps_slices_apart(spark):
         assert "hashpartitioning(group" in plan and all("slice" in line for line in plan.splitlines() if "REPARTITION_BY_COL" in line)
 
 
+def test_a_round_shuffles_the_rows_once(spark):
+    rows = [(g, float(x), x % 3) for g in range(20) for x in range(30)]
+    counts = sliced_counts(class_counts(spark.createDataFrame(rows, "g int, value double, label int"), ["g"]), ["g"])
+    assert counts.n_slices == 20
+    plan = plan_of(best_in_new_bins(counts, initial_state(counts, ["g"])))
+    assert sum("Exchange hashpartitioning" in line and "slice" in line for line in plan.splitlines()) == 1
+
+
 def test_later_rounds_read_only_the_bins_of_the_last_cut(spark):
     """Four steps of one class each: after the first cut, the bin that was not split keeps its candidates."""
     rows = [(float(x), x // 25) for x in range(100)]
