@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from classbins.execution import broadcast_if_small, materialize
 from classbins.functions.binning import bin_id
-from classbins.operators.fit import greedy_fit
+from classbins.operators.fit import greedy_fit, slices_for
 from classbins.operators.frequencies import class_counts
 from classbins.operators.pairs import unpivot_columns
 from classbins.operators.transform import apply_group_cut_points
@@ -45,7 +45,10 @@ def cross_validate(df: DataFrame, columns: Sequence[str], label: str, fold: str,
     spread = counts.groupBy("feature", "value", "label").agg(F.sum("n").alias("total"), F.array(*own).alias("own"))
     spread = spread.select("feature", "value", "label", "total", F.posexplode("own").alias("fold", "n_test"))
     split = materialize(spread.withColumn("n_train", F.col("total") - F.col("n_test")).drop("total"))
-    fit = greedy_fit(split.where("n_train > 0").select("fold", "feature", "value", "label", F.col("n_train").alias("n")), ["fold", "feature"])
+    # few groups share all rows, so the slices are made more as the rows do, and a task's memory stays the same
+    slices = slices_for(df.sparkSession, split.count())
+    training = split.where("n_train > 0").select("fold", "feature", "value", "label", F.col("n_train").alias("n"))
+    fit = greedy_fit(training, ["fold", "feature"], n_partitions=slices)
     binned = apply_group_cut_points(split, "value", fit.cut_points, ["fold", "feature"], out_of_range="clamp", output="bin_id")
     sums = [F.sum(c).alias(c) for c in ("n_train", "n_test")]
     per_bin = materialize(binned.groupBy("fold", "feature", "bin_id", "label").agg(*sums))

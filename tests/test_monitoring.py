@@ -11,7 +11,9 @@ from itertools import combinations, product
 from pyspark.sql import functions as F
 
 from classbins.jobs.customers import segment_customers
+from classbins.operators import fit
 from classbins.operators.rules import class_rules
+from classbins.plans import monitoring
 from classbins.plans.monitoring import bin_drift, bin_episodes, cross_validate, suspect_labels
 from tests.bruteforce import brute_fit
 
@@ -56,6 +58,16 @@ def test_cross_validation_matches_brute_force(spark):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_more_rows_make_more_slices_not_larger_ones(spark, monkeypatch):
+    df = table(spark, made_up(3))
+    usual = sorted(map(tuple, cross_validate(df, COLUMNS, "y", "part", 3).collect()))
+    given = []
+    monkeypatch.setattr(fit, "SLICE_ROWS", 10)
+    monkeypatch.setattr(monitoring, "greedy_fit", lambda *args, n_partitions: given.append(n_partitions) or fit.greedy_fit(*args, n_partitions=n_partitions))
+    assert sorted(map(tuple, cross_validate(df, COLUMNS, "y", "part", 3).collect())) == usual
+    assert given[0] > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_drift_matches_its_formula(spark):
     rows, expected = made_up(2), {}
     base = [r for r in rows if r[1] == 0]
