@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from classbins.execution import materialize
 from classbins.llm.rows import keyed, merged, with_spans
 from classbins.llm.words import lowest_in_window, mixed, text_blocks
 
@@ -228,6 +229,7 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
         F.collect_list(F.when(F.col("one") & F.col("others"), F.struct("start", "n", "anchor", "whole"))).alias("marks"),
         F.collect_set(F.when(F.col("whole"), F.shiftleft(F.col("start").cast("long"), 32) + F.col("start") + F.col("n") + (window - 1))).alias("spans"),
     )
+    gathered = materialize(gathered)  # each of the two uses below would cut and shuffle all segments anew
     compared = (
         rows.dropDuplicates(["doc_key"]).join(gathered.where(F.size("marks") > 0).select("doc_key", "marks"), "doc_key")
         .select("doc_key", "text", "marks")

@@ -71,3 +71,8 @@ def test_text_around_a_removed_passage_keeps_its_layout(spark):
     got = {r.doc_id: (r.text, r.n_chars) for r in without_repeated_passages(spark, docs, "").collect()}
     left = texts[1].replace(passage, "")
     assert got == {0: (passage, len(passage)), 1: (left, len(left)), 3: (texts[3], len(texts[3]))}
+
+
+def test_texts_are_cut_into_segments_once(spark):
+    found = remove_repeated_strings(documents(spark, random_docs(3, 5)), window=60)
+    assert "gram" not in found._jdf.queryExecution().executedPlan().toString()
