@@ -23,6 +23,7 @@ from classbins.execution import broadcast_if_small, materialize
 
 SAMPLE_PAGES = 8
 LEAST_PAGES = 4
+SENT_BYTES = 64 << 20  # most that the wrappers of all hosts may take to be sent to every executor
 MOST_WITHOUT = 0.01  # share of a host's pages, such as error pages, that may lack a template text
 # elements that hold no main text, and words that name such places in class and id attributes
 ASIDE = {"head", "title", "nav", "footer", "aside", "form", "button", "select", "textarea", "script", "style", "noscript", "template", "svg", "iframe", "dialog"}
@@ -172,8 +173,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     order = Window.partitionBy("host").orderBy("content")
     drawn = drawn.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_PAGES)
     enough = drawn.groupBy("host").agg(F.collect_list("content").alias("contents")).where(F.size("contents") >= LEAST_PAGES)
+    enough = broadcast_if_small(materialize(enough))
     sample = rows.join(enough, "host").where(F.array_contains("contents", F.xxhash64("html"))).select("host", "html").distinct()
     wrappers = materialize(sample.groupBy("host").applyInArrow(_infer, "host string, fixed array<string>")).where(F.size("fixed") > 0)
+    size = wrappers.agg(F.sum(F.octet_length("host") + F.octet_length(F.array_join("fixed", "")) + 16 * F.size("fixed"))).first()[0]
+    if (size or 0) <= SENT_BYTES:
+        wrappers = F.broadcast(wrappers)
     content = F.when(F.col("html") != "", F.xxhash64("html")).alias("content")
     pages = rows.join(wrappers, "host", "left").select("page_id", "url", "host", content, "html", "fixed")
     pages = materialize(pages.mapInArrow(_read, "page_id long, url string, host string, content long, parts array<string>, items array<int>, lacking array<int>"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
+from classbins.execution import materialize
+from classbins.llm import main_text
 from classbins.llm.main_text import extract_main_text
 
 
@@ -41,3 +45,19 @@ def test_common_headings_stay(spark):
     """One page in twenty lacks the heading, which many samples of a host's pages do not show."""
     pages = [(f"h{host}", f"<h2>Site {host}</h2>{'<h3>Summary</h3>' if i else ''}<p>Text {host} {i}</p>") for host in range(30) for i in range(20)]
     assert _texts(spark, pages) == [("Summary\n" if i else "") + f"Text {host} {i}" for host in range(30) for i in range(20)]
+
+
+@pytest.mark.parametrize("sent", [True, False])
+def test_pages_are_shuffled_only_if_the_templates_are_large(spark, monkeypatch, sent):
+    plans = []
+
+    def planned(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(main_text, "materialize", planned)
+    if not sent:
+        monkeypatch.setattr(main_text, "SENT_BYTES", 0)
+    assert _texts(spark, [("a", f"<p>Text {i}</p><p>All rights reserved</p>") for i in range(6)]) == [f"Text {i}" for i in range(6)]
+    if sent:
+        assert "Exchange hashpartitioning" not in plans[-1]
