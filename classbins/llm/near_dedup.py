@@ -2,10 +2,10 @@
 
 1. Documents with equal shingle sets are one node. Its signature has 128 minima; bands of four
    bring nodes together that may be alike.
-2. In every band bucket, nodes are compared with one leader instead of with each other. Links
-   join nodes to components, and only buckets that still hold several components go on, with
-   other leaders. The last pass compares what is left across components, so no link between
-   components is lost.
+2. In every band bucket, nodes are compared with one leader instead of with each other, and links
+   join nodes to components. The nodes of buckets that still hold several components are then
+   paired by their rarest shingles, which every two sets alike enough have in common, so no link
+   between components is lost.
 3. A comparison reads the signatures in batches, and stops once the posterior probability that
    the similarity reaches the threshold falls below the chosen miss probability. Survivors are
    verified on their full shingle sets.
@@ -19,7 +19,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classbins.execution import materialize
@@ -33,7 +33,6 @@ HASHES = 128
 BAND = 4
 BATCH = 32
 MISS = 1e-6
-LEADER_PASSES = 2
 SLICE = 500
 _SEEDS = (mixed(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -149,16 +148,48 @@ def _compared(pairs: DataFrame, contents: DataFrame, percent: int, exact: bool)
     )
 
 
-def _candidates(buckets: DataFrame, round_: int) -> DataFrame:
-    """Pairs across components in one bucket: with the bucket's leader, or, in the last pass, all of them."""
-    if round_ < LEADER_PASSES:
-        order = F.struct(F.xxhash64("node", F.lit(round_)), "node", "component")
-        leaders = buckets.groupBy("band").agg(F.min(order).alias("leader"))
-        pairs = buckets.join(leaders, "band").where("component != leader.component").select(F.col("leader.node").alias("a"), F.col("node").alias("b"))
-    else:
-        other = buckets.select("band", F.col("node").alias("a"), F.col("component").alias("other"))
-        pairs = buckets.join(other, "band").where("component > other").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
-    return pairs.distinct()
+def _with_leader(buckets: DataFrame) -> DataFrame:
+    """Each bucket's leader paired with its other nodes.
+
+    The leader meets the most nodes over all its buckets: of many edited copies, the one most like the others.
+    """
+    met = buckets.groupBy("node").agg(F.sum("n").alias("met"))
+    leaders = buckets.join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node")).alias("leader"))
+    pairs = buckets.join(leaders, "band").select(F.col("leader.node").alias("a"), F.col("node").alias("b"))
+    return pairs.where("a != b").distinct()
+
+
+def _whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = pa.array([s.view(np.int64) for s in shingle_sets(batch["content"])], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch["node"], batch["component"], sets], ["node", "component", "shingles"])
+
+
+def _by_rare_shingles(nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components that may share ``percent`` of their union, and few others.
+
+    Every set is put in one order, rarest shingles first. What two sets share starts at the first
+    shingle they have in common, so its place in each set bounds how much that can be. A passage
+    that many texts hold comes last in them and brings together only those that hold little else.
+    """
+    own = texts.join(nodes, "node").dropDuplicates(["node"])
+    sets = materialize(own.select("node", "component", "content").mapInArrow(_whole_sets, "node long, component long, shingles array<long>"))
+    each = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = each.join(each.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1"), "shingle")
+    own_set = Window.partitionBy("node")
+    single = F.col("size") - F.count("*").over(own_set)
+    place = single + F.row_number().over(own_set.orderBy("n_sets", "shingle")) - 1
+    early = shared.select("shingle", "node", "component", "size", (F.col("size") - place).alias("rest"))
+    early = materialize(early.where(F.col("rest") * 100 >= F.col("size") * percent))
+    # Of two components that meet in a shingle, one is not its most frequent one: only those rows look for partners.
+    held = early.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+    held = held.agg(F.max_by("component", "n").alias("main"), F.count("*").alias("n")).where("n > 1").select("shingle", "main")
+    met = early.join(held, "shingle")
+    others = met.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "rest")])
+    once = "component < other_component or (component != other_component and other_component = main)"
+    enough = F.least("rest", "other_rest") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
+    pairs = met.where("component != main").join(others, "shingle").where(once).where(enough)
+    return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -181,21 +212,22 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     one_id = able.join(one_id.select("doc_id", "a"), "doc_id").select("a", F.col("doc_key").alias("b"))
     found = copies.unionAll(one_id).where("a != b").distinct()
     bands = nodes.select(F.col("doc_key").alias("node"), "signature").mapInArrow(_bands, "node long, band long")
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    buckets = materialize(bands.join(shared, "band").select("band", "node", F.col("node").alias("component")))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = materialize(bands.join(shared, "band").select("band", "node", "n"))
     signatures = nodes.select(F.col("doc_key").alias("node"), F.col("signature").alias("content"))
     texts = rows.select(F.col("doc_key").alias("node"), F.col("text").cast("binary").alias("content"))
-    for round_ in range(LEADER_PASSES + 1):
-        likely = materialize(_compared(materialize(_candidates(buckets, round_)), signatures, percent, exact=False))
-        found = found.unionAll(materialize(_compared(likely, texts, percent, exact=True)))
-        groups = components(found)
-        if round_ == LEADER_PASSES:
-            break
-        merged = buckets.select("band", "node").join(groups, "node", "left").select("band", "node", F.coalesce("component_id", "node").alias("component"))
-        several = merged.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-        buckets = materialize(merged.join(several, "band"))
-        if buckets.isEmpty():
-            break
+
+    def links(pairs: DataFrame) -> DataFrame:
+        likely = materialize(_compared(materialize(pairs), signatures, percent, exact=False))
+        return materialize(_compared(likely, texts, percent, exact=True))
+
+    groups = components(found.unionAll(links(_with_leader(buckets))))
+    placed = buckets.join(groups, "node", "left").select("band", "node", F.coalesce("component_id", "node").alias("component"))
+    several = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
+    left = materialize(placed.join(several, "band").select("node", "component").distinct())
+    if not left.isEmpty():
+        joined = groups.select(F.col("node").alias("a"), F.col("component_id").alias("b"))
+        groups = components(joined.unionAll(links(_by_rare_shingles(left, texts, percent))))
     grouped = signed.select("doc_key", "doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_key"), "doc_key", "left")
     grouped = grouped.withColumn("group", F.coalesce("component_id", "doc_key")).drop("component_id")
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
