@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 # group and range partition), so this bounds their size at a few tens of MB.
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
+# Spark's setting to remove the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; fails if none is set."""
@@ -37,9 +40,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` with a reliable checkpoint and return the cut-lineage copy."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` with a reliable checkpoint and return the cut-lineage copy.
+
+    Nothing reads the shuffle files of ``df`` again, so they go at once. By default they stay until
+    the driver collects its garbage, and operators of many steps would hold those of all steps.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # the setting holds for queries made after it
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:

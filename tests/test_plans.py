@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import tempfile
+import time
 
 from pyspark.sql import functions as F
 
+from classbins.execution import materialize
 from classbins.operators.fit import advance, best_in_new_bins, candidates, initial_state, sliced_counts
 from classbins.operators.frequencies import class_counts
 from classbins.operators.pairs import training_pairs
@@ -72,3 +76,20 @@ def test_transform_is_a_projection(spark):
     plan = plan_of(table)
     assert "Exchange" not in plan and "Join" not in plan
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_materialized_tables_leave_no_shuffle_files(spark):
+    folder = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir())
+
+    def shuffled():
+        return {f for inner in ("", "spark-*/") for f in glob.glob(f"{folder}/{inner}blockmgr-*/*/shuffle_*")}
+
+    before = shuffled()
+    table = materialize(spark.range(1000).groupBy((F.col("id") % 100).alias("k")).count())
+    until = time.time() + 5
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert table.count() == 100
+    table.groupBy("count").count().collect()
+    assert shuffled() - before  # other queries keep theirs
