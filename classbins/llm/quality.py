@@ -110,19 +110,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", limi
     return QualityModel(weights[:-1], float(weights[-1]))
 
 
-def _scored(batches: Iterable[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch["row"], pa.array(model.scores(batch["text"]), pa.float64())], ["row", "score"])
-
-
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
     """(row, score): all columns of each document, and its probability of good quality.
 
-    NULL and empty texts get the score that the model gives to no words.
+    NULL and empty texts get the score that the model gives to no words. Only the texts go to
+    Python and only the scores come back, so other columns take no memory there.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    schema = docs.select(row, F.lit(0.0).alias("score")).schema
-    return docs.select(row, F.col(text_column).alias("text")).mapInArrow(lambda b: _scored(b, model), schema)
+
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in texts:
+            yield pa.array(model.scores(part), pa.float64())
+
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), score(F.col(text_column)).alias("score"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
